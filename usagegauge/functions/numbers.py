@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _WS = r"[\s\x1c-\x1f]*"
-_DIGITS = r"\d(?:_?\d)*"
+_DIGITS = r"[0-9](?:_?[0-9])*"
 # Decimal literal: digits[.digits][exp] | .digits[exp]
 NUMBER_PATTERN = (
     r"(?U)^" + _WS + r"[+-]?(?:(?:" + _DIGITS + r"(?:\.(?:" + _DIGITS + r")?)?|\."

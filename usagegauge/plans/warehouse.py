@@ -20,7 +20,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
-from pyspark.errors import AnalysisException
 
 from usagegauge.config import ALL_TABLES, DEFAULT_EVENT_PREFIX, FACT_TABLES
 from usagegauge.operators.extraction import not_loadable, required_null
@@ -28,6 +27,7 @@ from usagegauge.operators.validation import enforce, quarantined
 from usagegauge.operators.sessions import (
     merge_session_states, session_state, sessions_from_state)
 from usagegauge.plans.pipeline import FACT_KEYS, LogExport, TelemetryTables
+from usagegauge.session import path_exists
 from usagegauge.schemas import COLUMN_DEFAULTS, TABLE_SCHEMAS, TIME_COLUMNS
 from usagegauge.sources.roster import load_employee_roster
 
@@ -87,12 +87,16 @@ def write_table(df: DataFrame, table: str, path: str, mode: str = "append") -> D
                                  "table_name string, mode string, rows_written bigint")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing was written there."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A typed table folder, or an empty table when it does not exist."""
     schema = TABLE_SCHEMAS[table]
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_exists(spark, path)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -108,10 +112,7 @@ class Warehouse:
         return f"{self.root}/snapshots/{snapshot}"
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_snapshots")
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, f"{self.root}/_snapshots")
 
     def current_snapshot(self) -> str | None:
         c = self.commits()
@@ -235,10 +236,10 @@ class IncrementalWarehouse:
         return f"{self.root}/runs/{table}/run_id={run_id}"
 
     def loaded_files(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame(
+        df = read_if_exists(self.spark, self.log_path)
+        if df is not None:
+            return df
+        return self.spark.createDataFrame(
                 [], "run_id string, committed_at timestamp, file_path string")
 
     def committed_runs(self) -> DataFrame:
@@ -249,9 +250,8 @@ class IncrementalWarehouse:
         return row["r"] if row else None
 
     def _read_runs(self, table: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/runs/{table}")
-        except AnalysisException:
+        df = read_if_exists(self.spark, f"{self.root}/runs/{table}")
+        if df is None:
             return None
         return df.withColumn("run_id", F.col("run_id").cast("string"))
 
@@ -261,10 +261,9 @@ class IncrementalWarehouse:
         latest = self.latest_run()
         if latest is None:
             return self.spark.createDataFrame([], schema)
-        if table in ("employees", "sessions"):
-            state = self.session_state() if table == "sessions" else None
-            if table == "sessions":
-                return conform(sessions_from_state(state), "sessions")
+        if table == "sessions":
+            return conform(sessions_from_state(self.session_state()), "sessions")
+        if table == "employees":
             return read_table(self.spark, self.run_dir("employees", latest), "employees")
         runs = self._read_runs(table)
         if runs is None:
@@ -276,10 +275,7 @@ class IncrementalWarehouse:
         latest = self.latest_run()
         if latest is None:
             return None
-        try:
-            return self.spark.read.parquet(self.run_dir("session_state", latest))
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, self.run_dir("session_state", latest))
 
     def tables(self) -> TelemetryTables:
         return TelemetryTables(**{t: self.read(t) for t in ALL_TABLES})

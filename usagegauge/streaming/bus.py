@@ -26,7 +26,6 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.errors import AnalysisException
 
 from usagegauge.config import DEFAULT_EVENT_PREFIX, FACT_TABLES
 from usagegauge.functions.dates import utc_date
@@ -34,6 +33,7 @@ from usagegauge.operators.extraction import (
     event_time, extract_rows, extract_session_info, loadable)
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
+from usagegauge.plans.warehouse import read_if_exists
 from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, strict_json_object
 
 BUS_SCHEMA = T.StructType([
@@ -122,10 +122,10 @@ class BusWarehouse:
         return f"{self.root}/_commits/{name}"
 
     def _committed(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._log(name))
-        except AnalysisException:
+        df = read_if_exists(self.spark, self._log(name))
+        if df is None:
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
+        return df
 
     def _is_committed(self, name: str, batch_id: int) -> bool:
         return self._committed(name).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -135,9 +135,8 @@ class BusWarehouse:
          .coalesce(1).write.mode("append").parquet(self._log(name)))
 
     def _read_committed(self, name: str, path: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
+        df = read_if_exists(self.spark, path)
+        if df is None:
             return None
         df = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
             "attempt", F.col("attempt").cast("string"))
