@@ -46,7 +46,7 @@ def _tables(spark, source_dir):
 @job
 def scan_log_batches(spark, source_dir):
     """Each non-blank log line as a batch or a parse error."""
-    return L.scan_log_batches(log_export(spark, source_dir).log_lines)
+    return log_export(spark, source_dir).scan()
 
 
 @job
@@ -81,7 +81,7 @@ def event_type_distribution(spark, source_dir):
 @job
 def parse_report(spark, source_dir):
     """Batches parsed, events decoded and parse errors, in one row."""
-    return L.parse_report(log_export(spark, source_dir).log_lines)
+    return log_export(spark, source_dir).report()
 
 
 @job

@@ -21,7 +21,8 @@ from usagegauge.operators.extraction import (
     event_time, extract_rows, extract_session_info, loadable)
 from usagegauge.operators.sessions import build_sessions
 from usagegauge.operators.validation import enforce, with_validation
-from usagegauge.sources.log_lines import decode_all, errors_of, parse_lines, read_log_lines
+from usagegauge.sources.log_lines import (
+    decode_all, errors_of, items_of, parse_lines, read_log_lines, report_of, scan_of)
 from usagegauge.sources.roster import load_employee_roster, read_staff_roster
 
 FACT_KEYS = ["line_id", "item_pos"]
@@ -86,7 +87,15 @@ class LogExport:
     @property
     def decoded_items(self) -> DataFrame:
         """Items with a message: decoded events and undecodable messages."""
-        return self.decoded.filter(F.col("kind") != "line_error")
+        return items_of(self.decoded)
+
+    def scan(self) -> DataFrame:
+        """Each non-blank line as a batch or a parse error."""
+        return scan_of(self.decoded)
+
+    def report(self) -> DataFrame:
+        """Batches parsed, events decoded and parse errors, in one row."""
+        return report_of(self.decoded)
 
     @property
     def events(self) -> DataFrame:

@@ -151,7 +151,15 @@ class Warehouse:
 
 
 def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> int:
+    """Writes new files at ``path`` and returns the rows written.
+
+    A date-partitioned write is rebalanced on the partition column first:
+    adaptive execution then coalesces small dates and splits a heavy date
+    across tasks, so files are neither tiny nor one task's worth of a skew.
+    """
     obs = Observation(f"w_{uuid.uuid4().hex[:8]}")
+    if partition:
+        df = df.hint("rebalance", partition)
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition:
         w = w.partitionBy(partition)

@@ -82,23 +82,6 @@ def parse_lines(log_lines: DataFrame) -> DataFrame:
             .withColumn("batch", strict_json_object(F.col("line"), BATCH_TYPE)))
 
 
-def scan_log_batches(log_lines: DataFrame) -> DataFrame:
-    """One row per non-blank line: ``status`` batch or parse_error.
-
-    For batches, ``log_stream`` is the collector and ``n_items`` the length of
-    ``logEvents`` (NULL when absent or not an array).
-    """
-    p = parse_lines(log_lines)
-    is_batch = F.col("batch").isNotNull()
-    events = F.col("batch.logEvents")
-    return p.select(
-        "line_id", "file_path", "line_no",
-        F.when(is_batch, F.lit("batch")).otherwise(F.lit("parse_error")).alias("status"),
-        F.col("batch.logStream").alias("log_stream"),
-        F.when(events.isNotNull(), F.size(events)).cast("int").alias("n_items"),
-    )
-
-
 def _message_text(message: Column) -> Column:
     # A text message gives its text; an inline object gives its JSON.
     return F.variant_get(message, "$", "string")
@@ -109,84 +92,42 @@ def _is_object(message: Column) -> Column:
     return F.try_variant_get(message, "$", "struct<probe:int>").isNotNull()
 
 
-def log_items(parsed_lines: DataFrame) -> DataFrame:
-    """Every log event item of the batch lines that carries a message.
-
-    Keeps ``line_id, file_path, item_pos, log_event_id, log_ts, inline`` and
-    ``message_text``; items whose message is absent, null or empty are skipped.
-    """
-    items = (parsed_lines
-             .filter(F.col("batch").isNotNull())
-             .select("line_id", "file_path",
-                     F.posexplode("batch.logEvents").alias("item_pos", "it")))
-    msg = F.col("it.message")
-    text = _message_text(msg)
-    return (items
-            .select("line_id", "file_path", F.col("item_pos").cast("int").alias("item_pos"),
-                    F.col("it.id").alias("log_event_id"),
-                    F.col("it.timestamp").alias("log_ts"),
-                    _is_object(msg).alias("inline"),
-                    text.alias("message_text"))
-            .filter(F.col("message_text").isNotNull() & (F.col("message_text") != "")))
-
-
-def explode_log_events(log_lines: DataFrame) -> DataFrame:
-    """One row per log event item with a message (contract columns)."""
-    return log_items(parse_lines(log_lines)).select(
-        "line_id", "item_pos", "log_event_id", "log_ts", "inline")
-
-
-def decode_items(items: DataFrame) -> DataFrame:
-    """Items with ``event`` (NULL when the message is not one JSON object)."""
-    return items.withColumn("event", strict_json_object(F.col("message_text"), EVENT_TYPE))
-
-
-def events_of(decoded_items: DataFrame) -> DataFrame:
-    """Decoded events: body and the three maps (empty when absent)."""
-    empty = F.create_map().cast(TEXT_MAP)
-    return (decoded_items
-            .filter(F.col("event").isNotNull())
-            .select("line_id", "item_pos", "file_path", "log_event_id",
-                    F.col("event.body").alias("body"),
-                    F.coalesce("event.attributes", empty).alias("attributes"),
-                    F.coalesce("event.scope", empty).alias("scope"),
-                    F.coalesce("event.resource", empty).alias("resource")))
-
-
-def decode_messages(log_lines: DataFrame) -> DataFrame:
-    """One row per decoded event: ``line_id, item_pos, body`` and the maps."""
-    return events_of(decode_items(log_items(parse_lines(log_lines)))).select(
-        "line_id", "item_pos", "body", "attributes", "scope", "resource")
-
-
 def decode_all(parsed_lines: DataFrame) -> DataFrame:
     """Lines and items in one pass, each row tagged by ``kind``.
 
     ``kind`` is ``event`` (a decoded event with ``body`` and its maps),
-    ``message_error`` (an item whose message is not one JSON object) or
-    ``line_error`` (a line that is not one JSON object; ``item_pos`` NULL).
-    ``raw`` holds the offending text of error rows.  Lines without items and
-    items without a message give no row.  Decoding every line exactly once is
-    what lets one persisted or staged frame feed events, errors and counts.
+    ``message_error`` (an item whose message is not one JSON object),
+    ``skipped`` (an item without a message), ``line_error`` (a line that is
+    not one JSON object) or ``batch`` (a batch line without items).  Every
+    row repeats its line's ``line_no, log_stream, n_items``, and
+    ``line_head`` marks exactly one row per line.  ``raw`` holds the
+    offending text of error rows.  Decoding every line exactly once lets one
+    persisted or staged frame feed events, errors, line scans and counts.
     """
+    events_col = F.col("batch.logEvents")
     rows = parsed_lines.select(
-        "line_id", "file_path", "line", F.col("batch").isNull().alias("_bad_line"),
-        F.posexplode_outer(F.when(F.col("batch").isNotNull(), F.col("batch.logEvents"))
-                           ).alias("_pos", "it"))
+        "line_id", "file_path", "line_no", "line", F.col("batch").isNull().alias("_bad_line"),
+        F.col("batch.logStream").alias("log_stream"),
+        F.when(events_col.isNotNull(), F.size(events_col)).cast("int").alias("n_items"),
+        F.posexplode_outer(F.when(F.col("batch").isNotNull(), events_col)).alias("_pos", "it"))
     text = _message_text(F.col("it.message"))
-    has_message = text.isNotNull() & (text != "")
-    rows = (rows.filter(F.col("_bad_line") | has_message)
-            .withColumn("_text", F.when(~F.col("_bad_line"), text))
+    has_message = F.coalesce(text.isNotNull() & (text != ""), F.lit(False))
+    rows = (rows.withColumn("_text", F.when(~F.col("_bad_line") & has_message, text))
             .withColumn("event", strict_json_object(F.col("_text"), EVENT_TYPE)))
     kind = (F.when(F.col("_bad_line"), F.lit("line_error"))
+            .when(F.col("_pos").isNull(), F.lit("batch"))
+            .when(F.col("_text").isNull(), F.lit("skipped"))
             .when(F.col("event").isNull(), F.lit("message_error"))
             .otherwise(F.lit("event")))
     empty = F.create_map().cast(TEXT_MAP)
     is_event = F.col("event").isNotNull()
     return rows.select(
-        "line_id", F.col("_pos").cast("int").alias("item_pos"), "file_path",
+        "line_id", F.col("_pos").cast("int").alias("item_pos"), "file_path", "line_no",
+        "log_stream", "n_items",
+        (F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("line_head"),
         kind.alias("kind"),
-        F.when(F.col("_bad_line"), F.col("line")).when(~is_event, F.col("_text")).alias("raw"),
+        F.when(F.col("_bad_line"), F.col("line"))
+         .when(F.col("_text").isNotNull() & ~is_event, F.col("_text")).alias("raw"),
         F.col("it.id").alias("log_event_id"), F.col("it.timestamp").alias("log_ts"),
         _is_object(F.col("it.message")).alias("inline"),
         F.col("event.body").alias("body"),
@@ -195,53 +136,80 @@ def decode_all(parsed_lines: DataFrame) -> DataFrame:
         F.when(is_event, F.coalesce("event.resource", empty)).alias("resource"))
 
 
+def scan_of(decoded: DataFrame) -> DataFrame:
+    """The line scan of a :func:`decode_all` frame."""
+    return (decoded.filter(F.col("line_head"))
+            .select("line_id", "file_path", "line_no",
+                    F.when(F.col("kind") == "line_error", F.lit("parse_error"))
+                    .otherwise(F.lit("batch")).alias("status"),
+                    "log_stream", "n_items"))
+
+
+def items_of(decoded: DataFrame) -> DataFrame:
+    """Items with a message: decoded events and undecodable messages."""
+    return decoded.filter(F.col("kind").isin("event", "message_error"))
+
+
+def report_of(decoded: DataFrame) -> DataFrame:
+    """``batches_parsed, events_parsed, parse_errors`` of a :func:`decode_all` frame.
+
+    One global aggregate: partial counts per partition, one tiny final merge.
+    """
+    kind = F.col("kind")
+    head = F.col("line_head")
+    agg = decoded.agg(
+        F.count_if(head & (kind != "line_error")).alias("batches_parsed"),
+        F.count_if(kind == "event").alias("events_parsed"),
+        F.count_if(kind.isin("line_error", "message_error")).alias("parse_errors"))
+    return agg.select(*[F.col(c).cast("bigint") for c in agg.columns])
+
+
 def errors_of(decoded: DataFrame) -> DataFrame:
     """Parse errors of a :func:`decode_all` frame: ``file_path, stage, raw``."""
-    return (decoded.filter(F.col("kind") != "event")
+    return (decoded.filter(F.col("kind").isin("line_error", "message_error"))
             .select("line_id", "item_pos", "file_path",
                     F.when(F.col("kind") == "line_error", F.lit("line"))
                     .otherwise(F.lit("message")).alias("stage"), "raw"))
 
 
-def parse_errors(parsed_lines: DataFrame, decoded_items: DataFrame) -> DataFrame:
-    """Every parse error: ``file_path, stage`` (line or message), ``raw`` text.
+def decode_log_lines(log_lines: DataFrame) -> DataFrame:
+    """The :func:`decode_all` frame of a raw log line table."""
+    return decode_all(parse_lines(log_lines))
 
-    ``line_id`` and ``item_pos`` locate the error (``item_pos`` NULL for lines).
-    """
-    bad_lines = (parsed_lines.filter(F.col("batch").isNull())
-                 .select("line_id", F.lit(None).cast("int").alias("item_pos"),
-                         "file_path", F.lit("line").alias("stage"),
-                         F.col("line").alias("raw")))
-    bad_messages = (decoded_items.filter(F.col("event").isNull())
-                    .select("line_id", "item_pos", "file_path",
-                            F.lit("message").alias("stage"),
-                            F.col("message_text").alias("raw")))
-    return bad_lines.unionByName(bad_messages)
 
+def events_of(decoded: DataFrame) -> DataFrame:
+    """Decoded events: location, log event id, body and the three maps."""
+    return (decoded.filter(F.col("kind") == "event")
+            .select("line_id", "item_pos", "file_path", "log_event_id", "body",
+                    "attributes", "scope", "resource"))
 
-def parse_report(log_lines: DataFrame) -> DataFrame:
-    """One row: ``batches_parsed, events_parsed, parse_errors``.
 
-    A single pass: lines are exploded with ``posexplode_outer`` so a line
-    without items still gives one row, and one global aggregate (partial per
-    partition, then one tiny final merge) counts lines and items.
+def scan_log_batches(log_lines: DataFrame) -> DataFrame:
+    """One row per non-blank line: ``status`` batch or parse_error.
+
+    For batches, ``log_stream`` is the collector and ``n_items`` the length of
+    ``logEvents`` (NULL when absent or not an array).
     """
-    p = parse_lines(log_lines)
-    rows = p.select(
-        F.col("batch").isNotNull().alias("is_batch"),
-        F.posexplode_outer(
-            F.when(F.col("batch").isNotNull(), F.col("batch.logEvents"))
-        ).alias("item_pos", "it"))
-    first_of_line = F.col("item_pos").isNull() | (F.col("item_pos") == 0)
-    text = _message_text(F.col("it.message"))
-    has_message = text.isNotNull() & (text != "")
-    decoded = strict_json_object(text, EVENT_TYPE).isNotNull()
-    agg = rows.agg(
-        F.count_if(first_of_line & F.col("is_batch")).alias("batches_parsed"),
-        F.count_if(has_message & decoded).alias("events_parsed"),
-        F.count_if(first_of_line & ~F.col("is_batch")).alias("line_errors"),
-        F.count_if(has_message & ~decoded).alias("message_errors"))
-    return agg.select(
-        F.col("batches_parsed").cast("bigint"),
-        F.col("events_parsed").cast("bigint"),
-        (F.col("line_errors") + F.col("message_errors")).cast("bigint").alias("parse_errors"))
+    return scan_of(decode_log_lines(log_lines))
+
+
+def explode_log_events(log_lines: DataFrame) -> DataFrame:
+    """One row per log event item with a message."""
+    return items_of(decode_log_lines(log_lines)).select(
+        "line_id", "item_pos", "log_event_id", "log_ts", "inline")
+
+
+def decode_messages(log_lines: DataFrame) -> DataFrame:
+    """One row per decoded event: ``line_id, item_pos, body`` and the maps."""
+    return events_of(decode_log_lines(log_lines)).select(
+        "line_id", "item_pos", "body", "attributes", "scope", "resource")
+
+
+def parse_errors(log_lines: DataFrame) -> DataFrame:
+    """Every parse error with ``file_path``, ``stage`` (line or message) and ``raw``."""
+    return errors_of(decode_log_lines(log_lines))
+
+
+def parse_report(log_lines: DataFrame) -> DataFrame:
+    """One row: ``batches_parsed, events_parsed, parse_errors``."""
+    return report_of(decode_log_lines(log_lines))
