@@ -166,9 +166,16 @@ extract_api_errors = _extract("api_errors")
 
 
 @job
-def load_employee_roster(spark, source_dir, loaded_at=None):
-    """The employees table from the staff roster, stamped with ``loaded_at``."""
-    return employees_of(spark, source_dir, loaded_at)
+def load_employee_roster(spark, source_dir, loaded_at=None, warehouse_dir=None):
+    """Replaces the employees table by the staff roster, stamped with ``loaded_at``.
+
+    A roster with a duplicate or NULL e-mail, or a NULL required value, fails
+    before anything is written, so the table keeps its old contents.
+    """
+    employees = employees_of(spark, source_dir, loaded_at)
+    root = warehouse_dir or output_dir(spark, "roster")
+    W.replace_table(employees, "employees", root)
+    return W.read_current(spark, "employees", root)
 
 
 # --- reports ----------------------------------------------------------------

@@ -63,6 +63,30 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def replace_table(df: DataFrame, table: str, root: str) -> int:
+    """Replaces a standalone table folder by a new version; returns its rows.
+
+    The version is written first and becomes current only when its row is
+    appended to ``_versions``; until then, and if the write fails, readers
+    keep seeing the old contents.
+    """
+    spark = df.sparkSession
+    version = new_id()
+    n = _write_counted(conform(df, table), f"{root}/{table}/version={version}")
+    (spark.createDataFrame([(version, n)], "version string, row_count bigint")
+     .coalesce(1).write.mode("append").parquet(f"{root}/{table}/_versions"))
+    return n
+
+
+def read_current(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """The current version of a table written by :func:`replace_table`."""
+    versions = read_if_exists(spark, f"{root}/{table}/_versions")
+    latest = None if versions is None else versions.agg(F.max("version")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], TABLE_SCHEMAS[table])
+    return read_table(spark, f"{root}/{table}/version={latest}", table)
+
+
 def with_date_partition(df: DataFrame, table: str) -> DataFrame:
     col = TIME_COLUMNS.get(table)
     return df.withColumn("event_date", F.to_date(F.col(col))) if col else df
