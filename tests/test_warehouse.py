@@ -47,8 +47,10 @@ def test_full_refresh_rows(spark, raw, full):
     ex = LogExport(raw[0])
     wh = W.Warehouse(spark, root)
     for t in FACT_TABLES:
-        assert_same_rows(spark_rows(wh.read(t)), spark_rows(W.conform(ex.loaded(t), t)))
-    assert_same_rows(spark_rows(wh.read("sessions")), spark_rows(W.conform(ex.sessions(), "sessions")))
+        assert_same_rows(spark_rows(W.conform(wh.read(t).drop("event_date"), t)),
+                         spark_rows(W.conform(ex.loaded(t), t)))
+    assert_same_rows(spark_rows(wh.read("sessions").drop("event_date")),
+                     spark_rows(W.conform(ex.sessions(), "sessions")))
 
 
 def test_rerun_replaces(spark, raw, full):
@@ -102,8 +104,9 @@ def test_incremental_equals_full_refresh(spark, raw, full, tmp_path):
     assert loaded + per_run == n_files
     full_wh = W.Warehouse(spark, full[0])
     for t in FACT_TABLES:
-        assert_same_rows(spark_rows(wh.read(t)), spark_rows(full_wh.read(t)))
-    assert_same_rows(spark_rows(wh.read("sessions")), spark_rows(full_wh.read("sessions")))
+        assert_same_rows(spark_rows(wh.read(t)), spark_rows(full_wh.read(t).drop("event_date")))
+    assert_same_rows(spark_rows(wh.read("sessions")),
+                     spark_rows(full_wh.read("sessions").drop("event_date")))
     assert wh.read("employees").count() == full_wh.read("employees").count()
 
 

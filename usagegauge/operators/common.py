@@ -44,15 +44,22 @@ def filter_date_range(df: DataFrame, start_date=None, end_date=None,
 
     Both bounds are inclusive and optional.  The bounds become a half-open
     timestamp range (``>= start 00:00``, ``< end + 1 day 00:00``), which
-    Parquet receives as pushed filters and date partitions prune on.
+    Parquet receives as pushed filters.  A table read from the warehouse also
+    carries its ``event_date`` partition column (the UTC date of the same
+    time column); the bounds then prune whole date folders as well.
     """
     start, end = _as_date(start_date), _as_date(end_date)
     ts = F.col(column)
+    partitioned = "event_date" in df.columns
     if start is not None:
         df = df.filter(ts >= _utc_literal(dt.datetime.combine(start, dt.time())))
+        if partitioned:
+            df = df.filter(F.col("event_date") >= F.lit(start))
     if end is not None:
         upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
         df = df.filter(ts < _utc_literal(upper))
+        if partitioned:
+            df = df.filter(F.col("event_date") <= F.lit(end))
     return df
 
 

@@ -117,12 +117,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A typed table folder, or an empty table when it does not exist."""
+    """A typed table folder, or an empty table when it does not exist.
+
+    A date-partitioned table keeps its ``event_date`` column, so date filters
+    prune partitions.
+    """
     schema = TABLE_SCHEMAS[table]
     df = read_if_exists(spark, path)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+    if "event_date" in df.columns:
+        cols.append(F.col("event_date"))
+    return df.select(*cols)
 
 
 class Warehouse:
