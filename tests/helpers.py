@@ -37,3 +37,52 @@ def same_rows(actual, expected):
 def assert_same_rows(actual, expected):
     ok, extra, missing = same_rows(actual, expected)
     assert ok, f"extra rows {extra}; missing rows {missing}; {len(actual)} vs {len(expected)}"
+
+
+def _skeleton(value):
+    """The row without its doubles, for grouping rows that should pair up."""
+    if isinstance(value, float):
+        return "<float>"
+    if isinstance(value, tuple):
+        return tuple(_skeleton(v) for v in value)
+    return value
+
+
+def _floats(value):
+    if isinstance(value, float):
+        return [value]
+    if isinstance(value, tuple):
+        return [f for v in value for f in _floats(v)]
+    return []
+
+
+def _close(a, b, rel=1e-9):
+    if a == "nan" or b == "nan":
+        return a == b
+    return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+
+
+def assert_close_rows(actual, expected):
+    """Same multiset of rows, doubles equal to a relative 1e-9."""
+    def exact(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else v
+        return norm(v) if not isinstance(v, (list, tuple)) else tuple(exact(x) for x in v)
+
+    def groups(rows):
+        out = {}
+        for r in rows:
+            r = exact(tuple(r))
+            out.setdefault(repr(_skeleton(r)), []).append(_floats(r))
+        for v in out.values():
+            v.sort(key=lambda fs: [(-1e308 if f == "nan" else f) for f in fs])
+        return out
+
+    a, e = groups(actual), groups(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)}"
+    assert a.keys() == e.keys(), (
+        f"unmatched rows {sorted(a.keys() - e.keys())[:3]} vs {sorted(e.keys() - a.keys())[:3]}")
+    for k in a:
+        assert len(a[k]) == len(e[k]), f"{k}: {len(a[k])} rows vs {len(e[k])}"
+        for fa, fe in zip(a[k], e[k]):
+            assert all(_close(x, y) for x, y in zip(fa, fe)), f"{k}: {fa} vs {fe}"

@@ -1,0 +1,51 @@
+"""Each job against its independent DuckDB statement, over whole tables.
+
+The statements (``usagegauge/plans/sql``) decode, validate and aggregate
+with DuckDB's own JSON, regular expression and list functions, so agreement
+checks the Spark jobs against a second reading of their definitions.  Rows
+are compared as multisets; doubles to six decimals.
+"""
+
+import os
+
+import duckdb
+import pytest
+
+from usagegauge.plans import jobs
+from usagegauge.plans.reference_sql import STATEMENTS, statement
+
+from tests.helpers import assert_close_rows, spark_rows
+
+RAW_TABLES = ("log_lines", "bus_messages", "staff_roster")
+FOLDERS = ("sf0.01", "odd")
+JOB_NAMES = {"filter_date_range": "filter_date_range_job"}
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    connections = {}
+
+    def connect(folder):
+        if folder not in connections:
+            con = duckdb.connect()
+            for t in RAW_TABLES:
+                path = os.path.join(data_root, folder, f"{t}.parquet").replace("'", "''")
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            connections[folder] = con
+        return connections[folder]
+
+    yield connect
+    for con in connections.values():
+        con.close()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_statement(spark, duck, data_root, folder, name):
+    source = os.path.join(data_root, folder)
+    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, source)
+    cur = duck(folder).execute(statement(name))
+    columns = [d[0] for d in cur.description]
+    expected = cur.fetchall()
+    assert df.columns == columns
+    assert_close_rows(spark_rows(df), expected)
