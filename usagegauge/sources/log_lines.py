@@ -46,13 +46,21 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
 
-def strict_json_object(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``text`` when it is exactly one JSON object, else NULL."""
+def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Adds column ``name``: the struct of ``text`` when it is exactly one JSON object, else NULL.
+
+    The text is parsed once per row, inside a one-row generator.  Were the
+    parse an ordinary projection, the optimizer would copy it into every
+    filter that reads the result when it pushes filters down through
+    projections, so one row could be parsed hundreds of times; generator
+    output is opaque to that rewrite.
+    """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")),
                           T.ArrayType(schema), JSON_OPTIONS)
-    ok = (wrapped.isNotNull() & (F.size(wrapped) == 2)
-          & wrapped[1].isNull() & wrapped[0].isNotNull())
-    return F.when(ok, wrapped[0])
+    parsed = df.select("*", F.inline(F.array(F.struct(wrapped.alias("_parsed")))))
+    w = F.col("_parsed")
+    ok = w.isNotNull() & (F.size(w) == 2) & w[1].isNull() & w[0].isNotNull()
+    return parsed.withColumn(name, F.when(ok, w[0])).drop("_parsed")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -77,9 +85,8 @@ def read_log_lines(spark: SparkSession, path: str, min_partitions: int | None =
 
 def parse_lines(log_lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed batch (``batch`` NULL on parse error)."""
-    return (log_lines
-            .filter(~F.col("line").rlike(BLANK_PATTERN))
-            .withColumn("batch", strict_json_object(F.col("line"), BATCH_TYPE)))
+    return with_json_object(log_lines.filter(~F.col("line").rlike(BLANK_PATTERN)),
+                            F.col("line"), BATCH_TYPE, "batch")
 
 
 def _message_text(message: Column) -> Column:
@@ -112,8 +119,8 @@ def decode_all(parsed_lines: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(F.col("batch").isNotNull(), events_col)).alias("_pos", "it"))
     text = _message_text(F.col("it.message"))
     has_message = F.coalesce(text.isNotNull() & (text != ""), F.lit(False))
-    rows = (rows.withColumn("_text", F.when(~F.col("_bad_line") & has_message, text))
-            .withColumn("event", strict_json_object(F.col("_text"), EVENT_TYPE)))
+    rows = with_json_object(rows.withColumn("_text", F.when(~F.col("_bad_line") & has_message, text)),
+                            F.col("_text"), EVENT_TYPE, "event")
     kind = (F.when(F.col("_bad_line"), F.lit("line_error"))
             .when(F.col("_pos").isNull(), F.lit("batch"))
             .when(F.col("_text").isNull(), F.lit("skipped"))

@@ -34,7 +34,7 @@ from usagegauge.operators.extraction import (
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
 from usagegauge.plans.warehouse import read_if_exists
-from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, strict_json_object
+from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, with_json_object
 
 BUS_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
@@ -75,8 +75,7 @@ def decode_payloads(messages: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) ->
     Stateless, so it serves batch and streaming frames alike.
     """
     p = F.col("payload")
-    m = (messages.filter(p.isNotNull() & (p != ""))
-         .withColumn("event", strict_json_object(p, EVENT_TYPE)))
+    m = with_json_object(messages.filter(p.isNotNull() & (p != "")), p, EVENT_TYPE, "event")
     is_event = F.col("event").isNotNull()
     empty = F.create_map().cast(TEXT_MAP)
     d = m.select(
