@@ -66,8 +66,9 @@ DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday",
 # Percentiles reported by the percentile helpers, as fractions.
 DEFAULT_PERCENTILES = [0.50, 0.75, 0.90, 0.95, 0.99]
 
-# Largest employees table joined by broadcast; larger rosters shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest employees table joined by broadcast (at about 200 bytes a row,
+# some 50 MB); larger rosters shuffle.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def body_of(event_type: str, prefix: str = DEFAULT_EVENT_PREFIX) -> str:

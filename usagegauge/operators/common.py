@@ -67,22 +67,56 @@ def _utc_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
 
 
+_BROADCAST_DECISIONS: dict = {}
+
+
 def roster_fits_broadcast(employees: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether the roster is small enough to broadcast (a bounded count)."""
-    return employees.limit(max_rows + 1).count() <= max_rows
+    """Whether the roster is small enough to broadcast (a bounded count).
+
+    The count reads at most ``max_rows + 1`` rows, and its answer is kept
+    for the lifetime of the DataFrame, so a batch of reports over the same
+    roster runs it once.
+    """
+    key = (id(employees), max_rows)
+    known = _BROADCAST_DECISIONS.get(key)
+    if known is None or known[0] is not employees:
+        known = (employees, employees.limit(max_rows + 1).count() <= max_rows)
+        _BROADCAST_DECISIONS[key] = known
+    return known[1]
 
 
 def match_employees(facts: DataFrame, employees: DataFrame,
                     columns: tuple = ("full_name", "practice", "level", "location"),
                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join of fact rows to the roster on exact e-mail equality.
+    """Left join of rows to the roster on exact e-mail equality.
 
     Adds ``emp_email`` (the roster's e-mail, NULL when unmatched) and the
-    requested roster columns.  The roster is broadcast only after a bounded
-    count proves it small; a larger roster falls back to a shuffle join that
-    adaptive execution may still convert.
+    requested roster columns.  Callers join per-e-mail aggregates, not raw
+    fact rows: partial aggregation shrinks a hot account to one row per
+    task before any shuffle, and the join then meets one row per user (and
+    report key).  The roster is broadcast only after a bounded count proves
+    it small; a larger roster falls back to a shuffle join of those
+    aggregates, which adaptive execution may still convert.
     """
     emp = employees.select(F.col("email").alias("emp_email"), *columns)
     if roster_fits_broadcast(employees, max_broadcast_rows):
         emp = F.broadcast(emp)
     return facts.join(emp, facts["email"] == emp["emp_email"], "left")
+
+
+def usage_per_email(api_requests: DataFrame, *keys) -> DataFrame:
+    """Per request e-mail (and ``keys``): summed tokens, cost and requests.
+
+    The partial sums re-add exactly: ``total_tokens``, ``total_cost`` and
+    ``request_count`` of a group are the sums of these columns over its rows.
+    """
+    return (api_requests.groupBy("email", *keys)
+            .agg(total_tokens().alias("_tokens"), total_cost().alias("_cost"),
+                 request_count().alias("_requests")))
+
+
+def resum_usage() -> list:
+    """Aggregates that combine :func:`usage_per_email` rows."""
+    return [F.sum("_tokens").cast("bigint").alias("total_tokens"),
+            F.sum("_cost").cast("double").alias("total_cost"),
+            F.sum("_requests").cast("bigint").alias("request_count")]

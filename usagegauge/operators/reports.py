@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, functions as F
 from usagegauge.config import DAY_NAMES
 from usagegauge.functions.dates import day_of_week, minutes_between, utc_date, utc_hour
 from usagegauge.operators.common import (
-    avg_latency, filter_date_range, match_employees, request_count, total_cost, total_tokens)
+    avg_latency, filter_date_range, match_employees, request_count, resum_usage, total_cost,
+    total_tokens, usage_per_email)
 
 
 def _zero_if_null(df: DataFrame, columns: dict) -> DataFrame:
@@ -44,23 +45,22 @@ def overview_metrics(api_requests: DataFrame, start_date=None, end_date=None) ->
 def tokens_by_practice(api_requests: DataFrame, employees: DataFrame,
                        start_date=None, end_date=None) -> DataFrame:
     """Tokens, cost and requests per practice (unmatched requests: NULL)."""
-    r = match_employees(filter_date_range(api_requests, start_date, end_date), employees,
-                        ("practice",))
+    per_email = usage_per_email(filter_date_range(api_requests, start_date, end_date))
+    r = match_employees(per_email, employees, ("practice",))
     return (r.groupBy("practice")
-            .agg(total_tokens().alias("total_tokens"), total_cost().alias("total_cost"),
-                 request_count().alias("request_count"))
+            .agg(*resum_usage())
             .withColumn("avg_tokens_per_request",
                         F.col("total_tokens") / F.col("request_count"))
             .orderBy(F.desc("total_tokens"), F.asc_nulls_last("practice")))
 
 
 def _by_roster_column(api_requests, employees, column, start_date, end_date):
-    r = match_employees(filter_date_range(api_requests, start_date, end_date), employees,
-                        (column,))
+    # One pre-aggregated row per request e-mail, so counting the non-NULL
+    # e-mails of a group counts its distinct request e-mails.
+    per_email = usage_per_email(filter_date_range(api_requests, start_date, end_date))
+    r = match_employees(per_email, employees, (column,))
     return r.groupBy(column).agg(
-        total_tokens().alias("total_tokens"), total_cost().alias("total_cost"),
-        request_count().alias("request_count"),
-        F.count_distinct("email").cast("bigint").alias("user_count"))
+        *resum_usage(), F.count("email").cast("bigint").alias("user_count"))
 
 
 def tokens_by_level(api_requests: DataFrame, employees: DataFrame,
@@ -164,11 +164,13 @@ def _top(df: DataFrame, measure: str, top_n: int, key: str = "email") -> DataFra
 def sessions_per_user(sessions: DataFrame, employees: DataFrame, top_n: int = 20,
                       start_date=None, end_date=None) -> DataFrame:
     """Users with the most sessions; all unmatched sessions form one NULL group."""
-    s = filter_date_range(sessions, start_date, end_date, column="started_at")
+    s = (filter_date_range(sessions, start_date, end_date, column="started_at")
+         .groupBy("email").agg(F.count(F.lit(1)).alias("_sessions"),
+                               F.sum("event_count").alias("_events")))
     s = match_employees(s, employees, ("full_name", "practice", "level"))
     g = (s.groupBy(F.col("emp_email").alias("email"), "full_name", "practice", "level")
-         .agg(F.count(F.lit(1)).cast("bigint").alias("session_count"),
-              F.sum("event_count").cast("bigint").alias("total_events")))
+         .agg(F.sum("_sessions").cast("bigint").alias("session_count"),
+              F.sum("_events").cast("bigint").alias("total_events")))
     return _top(g, "session_count", top_n)
 
 
@@ -201,23 +203,35 @@ def tool_usage_summary(tool_decisions: DataFrame, tool_results: DataFrame,
 def tool_usage_by_practice(tool_results: DataFrame, employees: DataFrame,
                            start_date=None, end_date=None) -> DataFrame:
     """Per (practice, tool): executions and mean duration."""
-    r = match_employees(filter_date_range(tool_results, start_date, end_date), employees,
-                        ("practice",))
+    r = match_employees(tool_use_per_email(filter_date_range(tool_results, start_date, end_date)),
+                        employees, ("practice",))
     return (r.groupBy("practice", "tool_name")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("usage_count"),
-                 F.avg("duration_ms").cast("double").alias("avg_duration_ms"))
+            .agg(*resum_tool_use())
             .orderBy(F.asc_nulls_last("practice"), F.desc("usage_count"),
                      F.asc_nulls_last("tool_name")))
 
 
+def tool_use_per_email(tool_results: DataFrame) -> DataFrame:
+    """Per e-mail and tool: executions and summed duration (re-addable)."""
+    return (tool_results.groupBy("email", "tool_name")
+            .agg(F.count(F.lit(1)).alias("_uses"), F.sum("duration_ms").alias("_duration")))
+
+
+def resum_tool_use() -> list:
+    """``usage_count`` and mean ``avg_duration_ms`` from :func:`tool_use_per_email` rows."""
+    return [F.sum("_uses").cast("bigint").alias("usage_count"),
+            (F.sum("_duration") / F.sum("_uses")).cast("double").alias("avg_duration_ms")]
+
+
 def top_users_by_tokens(api_requests: DataFrame, employees: DataFrame, top_n: int = 10,
                         start_date=None, end_date=None) -> DataFrame:
     """Users with the most tokens, grouped on the matched roster row."""
-    r = match_employees(filter_date_range(api_requests, start_date, end_date), employees)
+    per_session = usage_per_email(filter_date_range(api_requests, start_date, end_date),
+                                  "session_id")
+    r = match_employees(per_session, employees)
     g = (r.groupBy(F.col("emp_email").alias("email"), "full_name", "practice", "level",
                    "location")
-         .agg(total_tokens().alias("total_tokens"), total_cost().alias("total_cost"),
-              request_count().alias("request_count"),
+         .agg(*resum_usage(),
               F.count_distinct("session_id").cast("bigint").alias("session_count")))
     return _top(g, "total_tokens", top_n)
 
@@ -225,11 +239,12 @@ def top_users_by_tokens(api_requests: DataFrame, employees: DataFrame, top_n: in
 def top_users_by_cost(api_requests: DataFrame, employees: DataFrame, top_n: int = 10,
                       start_date=None, end_date=None) -> DataFrame:
     """Users with the highest cost, grouped on the matched roster row."""
-    r = match_employees(filter_date_range(api_requests, start_date, end_date), employees,
-                        ("full_name", "practice", "level"))
+    per_email = usage_per_email(filter_date_range(api_requests, start_date, end_date))
+    r = match_employees(per_email, employees, ("full_name", "practice", "level"))
     g = (r.groupBy(F.col("emp_email").alias("email"), "full_name", "practice", "level")
-         .agg(total_cost().alias("total_cost"), total_tokens().alias("total_tokens"),
-              request_count().alias("request_count")))
+         .agg(*resum_usage())
+         .select("email", "full_name", "practice", "level", "total_cost", "total_tokens",
+                 "request_count"))
     return _top(g, "total_cost", top_n)
 
 

@@ -57,12 +57,19 @@ def practice_tool_rollup(tool_results_matched: DataFrame) -> DataFrame:
     """Executions per (practice, tool), per practice and in total.
 
     ``rollup`` computes all three levels in one aggregation; ``grouping_id``
-    tells a subtotal from a NULL practice.
+    tells a subtotal from a NULL practice.  The input is either tool result
+    rows (``practice, tool_name, duration_ms``) or, better at scale, their
+    per-e-mail aggregates (``practice, tool_name, _uses, _duration``), whose
+    sums re-add to the same counts and usage-weighted means.
     """
-    g = (tool_results_matched.rollup("practice", "tool_name")
+    df = tool_results_matched
+    if "_uses" not in df.columns:
+        df = df.select("practice", "tool_name", F.lit(1).alias("_uses"),
+                       F.col("duration_ms").alias("_duration"))
+    g = (df.rollup("practice", "tool_name")
          .agg(F.grouping_id().alias("_gid"),
-              F.count(F.lit(1)).cast("bigint").alias("usage_count"),
-              F.avg("duration_ms").cast("double").alias("avg_duration_ms")))
+              F.sum("_uses").cast("bigint").alias("usage_count"),
+              (F.sum("_duration") / F.sum("_uses")).cast("double").alias("avg_duration_ms")))
     kind = (F.when(F.col("_gid") == 0, F.lit("detail"))
             .when(F.col("_gid") == 1, F.lit("practice")).otherwise(F.lit("total")))
     return (g.select(kind.alias("kind"), "practice", "tool_name", "usage_count",

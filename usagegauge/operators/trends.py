@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from usagegauge.config import DEFAULT_PERCENTILES
 from usagegauge.functions.dates import utc_date, week_start
 from usagegauge.operators.common import (
-    avg_latency, match_employees, request_count, total_cost, total_tokens)
+    avg_latency, match_employees, request_count, resum_usage, total_cost, total_tokens,
+    usage_per_email)
 from usagegauge.operators.reports import timed_sessions
 from usagegauge.operators.series import (
     approx_percentiles, detect_anomalies, growth_rate, moving_average, percentiles)
@@ -42,10 +43,11 @@ def tool_success_rates(tool_results: DataFrame) -> DataFrame:
 
 def weekly_cost_by_practice(api_requests: DataFrame, employees: DataFrame) -> DataFrame:
     """Per practice and Monday-started week: cost, requests, tokens, growth."""
-    r = match_employees(api_requests, employees, ("practice",))
-    g = (r.groupBy("practice", week_start("timestamp").alias("week_start"))
-         .agg(total_cost().alias("total_cost"), request_count().alias("request_count"),
-              total_tokens().alias("total_tokens")))
+    per_email = usage_per_email(api_requests.withColumn("week_start", week_start("timestamp")),
+                                "week_start")
+    r = match_employees(per_email, employees, ("practice",))
+    g = (r.groupBy("practice", "week_start").agg(*resum_usage())
+         .select("practice", "week_start", "total_cost", "request_count", "total_tokens"))
     return (growth_rate(g, "total_cost", "week_start", keys=("practice",))
             .orderBy(F.asc_nulls_last("practice"), "week_start"))
 

@@ -412,7 +412,8 @@ def token_share_by_practice(spark, source_dir):
 @job
 def practice_tool_rollup(spark, source_dir):
     t = _tables(spark, source_dir)
-    return D.practice_tool_rollup(match_employees(t.tool_results, t.employees, ("practice",)))
+    per_email = R.tool_use_per_email(t.tool_results)
+    return D.practice_tool_rollup(match_employees(per_email, t.employees, ("practice",)))
 
 
 @job
