@@ -84,3 +84,32 @@ def test_anomalies_per_key(spark):
     rows = S.detect_anomalies(df, "v", 2.5, keys=("k",)).collect()
     flagged = [(r["k"], r["t"]) for r in rows if r["is_anomaly"]]
     assert flagged == [("a", 9)]
+
+
+def test_ranked_percentiles_match_spark_percentile(spark):
+    # Made-up values: a hot key with a third of the rows, a NULL key, NaN,
+    # NULL and repeated values, a one-value group and an all-NULL group.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(6000):
+        key = "hot" if i % 3 == 0 else [None, "a", "b"][int(rng.integers(0, 3))]
+        pick = int(rng.integers(0, 5))
+        value = [float(rng.random() * 1000), float(rng.integers(0, 20)), None, math.nan, 5.0][pick]
+        rows.append((key, i, value))
+    rows += [("single", 0, 3.5), ("empty", 0, None)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    for keys in ((), ("k",)):
+        want = {r[0] if keys else None: tuple(r)[len(keys):] for r in
+                S.percentiles(df, "v", keys=keys, count_name="n").collect()}
+        got = {r[0] if keys else None: tuple(r)[len(keys):] for r in
+               S.ranked_percentiles(df, "v", keys=keys, count_name="n", ranges=8).collect()}
+        assert want.keys() == got.keys()
+        for k in want:
+            assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+def test_ranked_percentiles_hand_case(spark):
+    r = S.ranked_percentiles(frame(spark, [1, 2, 3, 10, None]), "v", [0.5, 0.95]).first()
+    assert r["p50"] == pytest.approx(2.5) and r["p95"] == pytest.approx(8.95)
+    empty = S.ranked_percentiles(frame(spark, [None]), "v", [0.5], count_name="n").first()
+    assert (empty["n"], empty["p50"]) == (0, 0.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from usagegauge.functions.dates import minutes_between
+from usagegauge.operators.series import ranked_percentiles
 
 
 def token_metrics(api_requests: DataFrame, keys=()) -> DataFrame:
@@ -40,9 +41,13 @@ def session_metrics(sessions: DataFrame) -> DataFrame:
     agg = sessions.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_sessions"),
         F.avg(F.when(positive, F.col("event_count"))).alias("avg_events_per_session"),
-        F.avg(F.when(positive, minutes)).alias("avg_duration_minutes"),
-        F.percentile(F.when(positive, minutes), 0.5).alias("median_duration_minutes"))
-    return agg.select("total_sessions", *[
+        F.avg(F.when(positive, minutes)).alias("avg_duration_minutes"))
+    # Minutes are nearly all distinct: the median uses distributed selection.
+    median = ranked_percentiles(sessions.select(F.when(positive, minutes).alias("minutes")),
+                                "minutes", (0.5,)).select(
+        F.lit(1).alias("_one"), F.col("p50").alias("median_duration_minutes"))
+    joined = agg.withColumn("_one", F.lit(1)).join(F.broadcast(median), "_one")
+    return joined.select("total_sessions", *[
         F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c)
         for c in ("avg_events_per_session", "avg_duration_minutes", "median_duration_minutes")])
 

@@ -45,6 +45,82 @@ def percentiles(df: DataFrame, value: str, qs=DEFAULT_PERCENTILES, keys=(),
     return g.select(*out)
 
 
+def ranked_percentiles(df: DataFrame, value: str, qs=DEFAULT_PERCENTILES, keys=(),
+                       count_name: str | None = None, ranges: int = 256,
+                       accuracy: int = 100_000) -> DataFrame:
+    """Exact percentiles as :func:`percentiles`, by distributed selection.
+
+    For values with as many distinct values as rows (durations in
+    fractional minutes), where one task could not hold a group's value
+    counts.  Steps, each parallel and none holding a whole group:
+
+    1. distinct values with their multiplicity (repeats collapse map-side);
+    2. per key, ``ranges`` - 1 cut points from a fixed-size quantile sketch
+       of the distinct values, so each range holds a small share of them;
+    3. rows per range and the number of rows before it (at most ``ranges``
+       rows per key);
+    4. the ranges holding the ranks floor(q*(n-1)) and ceil(q*(n-1)); only
+       their values are ranked, by a window per (key, range);
+    5. linear interpolation between the two ranked values.
+
+    Same output as :func:`percentiles`: keys, optional count, ``p50`` ...;
+    0 for a group without values.
+    """
+    keys = list(keys)
+    # One never-NULL join key: a struct of the keys compares NULL fields as
+    # equal, so the NULL group joins like any other.
+    link = ["_key"]
+    base = df.withColumn("_key", F.struct(*[F.col(k) for k in keys]) if keys
+                         else F.struct(F.lit(0).alias("_all")))
+    v = _clean(F.col(value).cast("double"))
+    vals = base.select(*link, v.alias("_v"))
+    groups = vals.groupBy(*link).agg(F.count("_v").cast("bigint").alias("_n"))
+    counts = (vals.filter(F.col("_v").isNotNull())
+              .groupBy(*link, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    cuts = [F.lit(i / ranges) for i in range(1, ranges)]
+    bounds = counts.groupBy(*link).agg(
+        F.percentile_approx("_v", F.array(*cuts), accuracy).alias("_cuts"))
+    ranged = (counts.join(bounds, link)
+              .select(*link, "_v", "_c",
+                      F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_r")))
+    per_range = ranged.groupBy(*link, "_r").agg(F.sum("_c").alias("_rc"))
+    w_keys = Window.partitionBy(*link).orderBy("_r")
+    per_range = per_range.withColumn("_start", F.sum("_rc").over(w_keys) - F.col("_rc"))
+    targets = (groups.filter(F.col("_n") > 0)
+               .select(*link, "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs]))
+                       .alias("_qi", "_q"))
+               .withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
+               .withColumn("_lo", F.floor("_pos").cast("bigint"))
+               .withColumn("_hi", F.ceil("_pos").cast("bigint")))
+    ranks = (targets.select(*link, F.explode(F.array("_lo", "_hi")).alias("_rank"))
+             .distinct())
+    rank_range = ranks.join(per_range, link).filter(
+        (F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_start") + F.col("_rc")))
+    needed = rank_range.select(*link, "_r", "_start").distinct()
+    w_range = (Window.partitionBy(*link, "_r").orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    located = (ranged.join(needed, link + ["_r"])
+               .withColumn("_end", F.col("_start") + F.sum("_c").over(w_range)))
+    at_rank = (located.join(rank_range.select(*link, "_r", "_rank"), link + ["_r"])
+               .filter((F.col("_end") - F.col("_c") <= F.col("_rank"))
+                       & (F.col("_rank") < F.col("_end")))
+               .select(*link, "_rank", "_v"))
+    lo = at_rank.select(*link, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at_rank.select(*link, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    valued = (targets.join(lo, link + ["_lo"]).join(hi, link + ["_hi"])
+              .withColumn("_p", F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
+                          * (F.col("_vhi") - F.col("_vlo"))))
+    per_key = valued.groupBy(*link).agg(
+        F.sort_array(F.collect_list(F.struct("_qi", "_p"))).alias("_ps"))
+    out = groups.join(per_key, link, "left")
+    cols = [F.col("_key")[k].alias(k) for k in keys]
+    if count_name:
+        cols.append(F.col("_n").alias(count_name))
+    cols += [F.coalesce(F.col("_ps")[i]["_p"], F.lit(0.0)).alias(percentile_name(q))
+             for i, q in enumerate(qs)]
+    return out.select(*cols)
+
+
 def approx_percentiles(df: DataFrame, value: str, qs=(0.5, 0.9, 0.99), keys=(),
                        accuracy: int = 10000, count_name: str = "request_count") -> DataFrame:
     """Approximate percentiles: each is one of the group's values, rank error

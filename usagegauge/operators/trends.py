@@ -11,7 +11,8 @@ from usagegauge.operators.common import (
     usage_per_email)
 from usagegauge.operators.reports import timed_sessions
 from usagegauge.operators.series import (
-    approx_percentiles, detect_anomalies, growth_rate, moving_average, percentiles)
+    approx_percentiles, detect_anomalies, growth_rate, moving_average, percentiles,
+    ranked_percentiles)
 
 
 def daily_cost_growth(daily: DataFrame) -> DataFrame:
@@ -107,9 +108,13 @@ def latency_percentiles(api_requests: DataFrame, qs=DEFAULT_PERCENTILES) -> Data
 
 
 def session_duration_percentiles(sessions: DataFrame, qs=DEFAULT_PERCENTILES) -> DataFrame:
-    """Exact percentiles of session minutes over sessions with both times."""
-    return percentiles(timed_sessions(sessions), "duration_minutes", qs,
-                       count_name="session_count")
+    """Exact percentiles of session minutes over sessions with both times.
+
+    Minutes keep fractions of seconds, so nearly every session is its own
+    value; the distributed selection keeps that out of a single task.
+    """
+    return ranked_percentiles(timed_sessions(sessions), "duration_minutes", qs,
+                              count_name="session_count")
 
 
 def prompt_length_percentiles(user_prompts: DataFrame, qs=DEFAULT_PERCENTILES) -> DataFrame:

@@ -346,6 +346,9 @@ class IncrementalWarehouse:
         pending.select("file_path").write.mode("errorifexists").parquet(files_dir)
         files = self.spark.read.parquet(files_dir)
         n_files = files.count()
+        if n_files == 0:
+            # Nothing landed since the last commit: the tables stay as they are.
+            return 0
         lines = log_lines.join(files, "file_path", "left_semi")
         export = LogExport(lines, prefix, persist=False)
         staged = LogExport.from_decoded(
