@@ -128,6 +128,14 @@ def test_fractional_tokens_valid_but_not_loaded(spark):
     assert ex.loaded("api_requests").first()["input_tokens"] == 1000
 
 
+@pytest.mark.parametrize("value", ["1e400", "NaN", "-inf"])
+def test_cost_that_is_not_finite_is_not_loaded(spark, value):
+    ex, r = one_event(spark, event(cost_usd=value))
+    assert r["is_valid"]
+    assert ex.fact_rows("api_requests").first()["cost_usd"] is None
+    assert ex.loaded("api_requests").count() == 0
+
+
 def test_negative_values(spark):
     _, r = one_event(spark, event(duration_ms="-5"))
     assert list(r["warnings"]) == ["Negative value for duration_ms: -5"] and r["is_valid"]

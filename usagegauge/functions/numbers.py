@@ -49,10 +49,11 @@ def number_value(text) -> Column:
 
 
 def finite_number(text) -> Column:
-    """The value of finite number text, else NULL (NaN and infinities too)."""
+    """The value of finite number text, else NULL (NaN and infinities too,
+    including digits too large for a double, such as 1e400)."""
     t = _col(text)
-    return F.when(t.rlike(NUMBER_PATTERN),
-                  F.regexp_replace(t, _STRIP, "").try_cast("double"))
+    value = F.regexp_replace(t, _STRIP, "").try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def whole_number(text) -> Column:

@@ -290,6 +290,19 @@ def date_range(spark, source_dir):
     return R.date_range(_tables(spark, source_dir).api_requests)
 
 
+@job
+def adhoc_sql(spark, source_dir, query=None, args=("2026-01-01",)):
+    """User Spark SQL over the seven typed tables, with positional parameters.
+
+    The tables are registered as temporary views under their own names.  By
+    default it runs the daily active users and cost question from the given
+    date on.
+    """
+    from usagegauge.plans.adhoc import DAILY_USERS_AND_COST_SQL, adhoc_sql as run_sql
+    return run_sql(spark, _tables(spark, source_dir), query or DAILY_USERS_AND_COST_SQL,
+                   list(args) if args else None)
+
+
 # --- metrics and series -----------------------------------------------------
 
 @job

@@ -10,7 +10,8 @@ A statement is three parts from ``sql/``: the source (``log_events.sql`` over
 the view ``log_lines``, or ``bus_events.sql`` over ``bus_messages``), the
 shared validation and typed tables (``typed_tables.sql``, which also reads
 ``staff_roster``), and the query's own file.  Jobs with parameters are stated
-at their defaults (``filter_date_range`` at 2026-02-01 to 2026-02-28).
+at their defaults (``filter_date_range`` at 2026-02-01 to 2026-02-28,
+``adhoc_sql`` with its daily users and cost question from 2026-01-01).
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ STATEMENTS = {
     "error_summary": ("log_events", "error_summary"),
     "error_rate_by_day": ("log_events", "error_rate_by_day"),
     "date_range": ("log_events", "date_range"),
+    "adhoc_sql": ("log_events", "daily_users_and_cost"),
     "token_metrics": ("log_events", "token_metrics"),
     "session_metrics": ("log_events", "session_metrics"),
     "tool_metrics": ("log_events", "tool_metrics"),

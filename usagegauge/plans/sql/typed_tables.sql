@@ -138,7 +138,8 @@ x_api_requests AS (
            CASE WHEN map_contains(attributes, 'cache_read_tokens') THEN whole['cache_read_tokens'] ELSE 0 END AS cache_read_tokens,
            CASE WHEN NOT map_contains(attributes, 'cost_usd') THEN CAST(0 AS DOUBLE)
                 WHEN regexp_full_match(attributes['cost_usd'], '[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*[+-]?([0-9](_?[0-9])*(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')
-                THEN TRY_CAST(regexp_replace(attributes['cost_usd'], '[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}_]', '', 'g') AS DOUBLE)
+                THEN CASE WHEN isfinite(TRY_CAST(regexp_replace(attributes['cost_usd'], '[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}_]', '', 'g') AS DOUBLE))
+                          THEN TRY_CAST(regexp_replace(attributes['cost_usd'], '[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}_]', '', 'g') AS DOUBLE) END
            END AS cost_usd,
            CASE WHEN map_contains(attributes, 'duration_ms') THEN whole['duration_ms'] ELSE 0 END AS duration_ms
     FROM typed WHERE body = 'code_assistant.api_request'
