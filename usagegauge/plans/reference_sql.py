@@ -97,6 +97,14 @@ STATEMENTS = {
     "prompt_length_percentiles": ("log_events", "prompt_length_percentiles"),
 }
 
+# Approximate jobs have no fixed result; these exact statements give what
+# their bounds are checked against: the latency values per model, and the
+# exact event and distinct user counts per day.
+EXACT_COUNTERPARTS = {
+    "approx_latency_percentiles": ("log_events", "latency_values"),
+    "approx_daily_active_users": ("log_events", "exact_daily_active_users"),
+}
+
 
 @lru_cache(maxsize=None)
 def _part(name: str) -> str:
@@ -112,7 +120,7 @@ def _strip_comments(text: str) -> str:
 
 def statement(name: str) -> str:
     """The full DuckDB statement of a job (raw tables as views by name)."""
-    source, final = STATEMENTS[name]
+    source, final = STATEMENTS[name] if name in STATEMENTS else EXACT_COUNTERPARTS[name]
     head = _part(source).rstrip() + "\n" + _part("typed_tables").rstrip()
     tail = _strip_comments(_part(final))
     if tail[:4].upper() == "WITH":
