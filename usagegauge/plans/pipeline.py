@@ -123,7 +123,11 @@ class LogExport:
 
     def fact_rows(self, table: str, on_invalid: str = "quarantine") -> DataFrame:
         """Typed rows (with ``line_id, item_pos``) before the NOT NULL check."""
-        return extract_rows(self.passed(on_invalid), table, self.prefix, keys=FACT_KEYS)
+        passed = self.passed(on_invalid)
+        if "route" in passed.columns:
+            # Staged frames are partitioned by route: read only this table's folder.
+            passed = passed.filter(F.col("route") == F.lit(table))
+        return extract_rows(passed, table, self.prefix, keys=FACT_KEYS)
 
     def loaded(self, table: str, on_invalid: str = "quarantine") -> DataFrame:
         """Typed rows that satisfy the table's NOT NULL columns (keys dropped)."""

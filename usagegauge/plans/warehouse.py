@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from usagegauge.config import ALL_TABLES, DEFAULT_EVENT_PREFIX, FACT_TABLES
-from usagegauge.operators.extraction import not_loadable, required_null
+from usagegauge.operators.extraction import not_loadable, required_null, target_table
 from usagegauge.operators.validation import enforce, quarantined
 from usagegauge.operators.sessions import (
     merge_session_states, session_state, sessions_from_state)
@@ -198,13 +198,21 @@ def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> in
     return int(obs.get.get("rows", 0))
 
 
-def stage(decoded: DataFrame, path: str) -> DataFrame:
+# Route folder of staged rows that load into no fact table.
+OTHER_ROUTE = "other"
+
+
+def stage(decoded: DataFrame, path: str, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
     """Writes the decoded, validated frame once and reads it back.
 
     This cuts the lineage: every later output reads the staged files instead
     of decoding the JSON again, and a lost executor recomputes from them.
+    The files are partitioned by ``route``, the fact table of the event's
+    body (``other`` for any other row), so each fact table reads only its
+    own folder rather than every staged attribute map.
     """
-    decoded.write.mode("errorifexists").parquet(path)
+    routed = decoded.withColumn("route", F.coalesce(target_table(prefix), F.lit(OTHER_ROUTE)))
+    routed.write.mode("errorifexists").partitionBy("route").parquet(path)
     return decoded.sparkSession.read.parquet(path)
 
 
@@ -223,7 +231,8 @@ def ingest_telemetry(spark: SparkSession, log_lines: DataFrame, roster: DataFram
     snapshot = new_id()
     base = wh.snapshot_dir(snapshot)
     export = LogExport(log_lines, prefix, persist=False)
-    staged = LogExport.from_decoded(stage(export.decoded, f"{root}/_staging/{snapshot}"), prefix)
+    staged = LogExport.from_decoded(
+        stage(export.decoded, f"{root}/_staging/{snapshot}", prefix), prefix)
     if on_invalid == "fail":
         enforce(staged.validated, "fail")
     counts = {"employees": _write_counted(conform(employees, "employees"), f"{base}/employees")}
@@ -352,7 +361,7 @@ class IncrementalWarehouse:
         lines = log_lines.join(files, "file_path", "left_semi")
         export = LogExport(lines, prefix, persist=False)
         staged = LogExport.from_decoded(
-            stage(export.decoded, f"{self.root}/_staging/{run_id}/decoded"), prefix)
+            stage(export.decoded, f"{self.root}/_staging/{run_id}/decoded", prefix), prefix)
         for table in FACT_TABLES:
             rows = staged.fact_rows(table, "quarantine")
             _write_counted(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
