@@ -190,6 +190,55 @@ def test_error_rate_by_model(spark):
     assert rows[None]["error_count"] == 2
 
 
+def test_error_retry_profile_by_hand(spark):
+    rows = [("s1", "500", 1), ("s1", "500", 2), ("s2", "500", 1), ("s3", "429", 3), ("s3", "429", None)]
+    err = spark.createDataFrame([(s, "u", "a", T0, "m", "e", code, attempt, 1)
+                                 for s, code, attempt in rows], TABLE_SCHEMAS["api_errors"])
+    got = {(r["status_code"], r["attempt"]): r for r in R.error_retry_profile(err).collect()}
+    assert (got[("500", 1)]["error_count"], got[("500", 1)]["affected_sessions"]) == (2, 2)
+    assert got[("500", 1)]["status_share"] == pytest.approx(2 / 3)
+    assert got[("429", None)]["status_share"] == pytest.approx(0.5)
+    order = [k for k in (tuple(r[:2]) for r in R.error_retry_profile(err).collect())]
+    assert order == [("429", 3), ("429", None), ("500", 1), ("500", 2)]
+
+
+def test_cache_token_share_by_hand(spark):
+    out = [("s", "u", "a", T0, "m", 100, 5, 50, 50, 0.4, 1),
+           ("s", "u", "a", T0, "m", 100, 5, 0, 100, 0.0, 1),
+           ("s", "u", "a", T0, "z", 0, 5, 0, 0, 0.1, 1)]
+    req = spark.createDataFrame(out, TABLE_SCHEMAS["api_requests"])
+    got = {r["model"]: r for r in R.cache_token_share(req).collect()}
+    assert got["m"]["cache_read_share"] == pytest.approx(150 / 400)
+    assert got["m"]["cache_creation_share"] == pytest.approx(50 / 400)
+    assert got["m"]["cost_per_1k_prompt_tokens"] == pytest.approx(1.0)
+    assert got["z"]["cache_read_share"] is None
+
+
+def test_session_length_by_practice_by_hand(spark):
+    emp = employees(spark, [("a@x", "A", "P", "L1", "X")])
+    rows = [("a@x", 2, 5), ("a@x", None, 3), ("b@x", 4, 2), (None, 6, 8)]
+    sess = spark.createDataFrame(
+        [(f"s{i}", "u", email, None, None, None, None, None, None, None, T0,
+          None if minutes is None else T0 + dt.timedelta(minutes=minutes), events)
+         for i, (email, minutes, events) in enumerate(rows)], TABLE_SCHEMAS["sessions"])
+    got = {r["practice"]: r for r in R.session_length_by_practice(sess, emp).collect()}
+    assert (got["P"]["session_count"], got["P"]["avg_events_per_session"]) == (2, 4.0)
+    assert got["P"]["avg_duration_minutes"] == pytest.approx(2.0)
+    assert got[None]["session_count"] == 2
+    assert got[None]["avg_duration_minutes"] == pytest.approx(5.0)
+
+
+def test_weekday_report_monday_first(spark):
+    days = [T0 + dt.timedelta(days=i) for i in range(7)]
+    req = requests(spark, [("a", "m", 1, 1, 0.0, 1, d) for d in days])
+    ordered = D.ordinal_order(R.weekday_usage_pattern(req), "day_name",
+                              ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday",
+                               "Saturday", "Sunday"], "day_rank").collect()
+    assert [r["day_name"] for r in ordered][:2] == ["Monday", "Tuesday"]
+    assert (ordered[-1]["day_name"], ordered[-1]["day_rank"], ordered[-1]["day_of_week"]) == (
+        "Sunday", 7, 0)
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     return telemetry_tables(spark, os.path.join(data_root, "sf0.01"))

@@ -63,6 +63,10 @@ LEVEL_ORDER = ["L1", "L2", "L3", "L4", "L5", "L6", "L7", "L8", "L9", "L10"]
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday",
              "Friday", "Saturday"]
 
+# Day names in the dashboard's order, Monday first.
+WEEK_ORDER = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
+              "Sunday"]
+
 # Percentiles reported by the percentile helpers, as fractions.
 DEFAULT_PERCENTILES = [0.50, 0.75, 0.90, 0.95, 0.99]
 

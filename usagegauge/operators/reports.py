@@ -9,7 +9,7 @@ the UTC date of the report's time column, both inclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from usagegauge.config import DAY_NAMES
 from usagegauge.functions.dates import day_of_week, minutes_between, utc_date, utc_hour
@@ -299,3 +299,69 @@ def date_range(api_requests: DataFrame) -> DataFrame:
     """One row: earliest and latest UTC request date (NULL when empty)."""
     return api_requests.agg(F.min(utc_date("timestamp")).alias("min_date"),
                             F.max(utc_date("timestamp")).alias("max_date"))
+
+
+def error_retry_profile(api_errors: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Per status code and attempt number: errors, sessions affected and the
+    share of the status code's errors made at that attempt.
+
+    The status totals are a window over the small per-(status, attempt)
+    aggregate, not over the error rows.
+    """
+    e = filter_date_range(api_errors, start_date, end_date)
+    g = (e.groupBy("status_code", "attempt")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("error_count"),
+              F.count_distinct("session_id").cast("bigint").alias("affected_sessions")))
+    status_total = F.sum("error_count").over(Window.partitionBy("status_code"))
+    return (g.withColumn("status_share", F.col("error_count") / status_total)
+            .orderBy(F.asc_nulls_last("status_code"), F.asc_nulls_last("attempt")))
+
+
+def cache_token_share(api_requests: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Per model: input, cache creation and cache read tokens, the share of
+    prompt-side tokens (the three summed) read from or written to the cache,
+    and cost per thousand prompt-side tokens; NULL shares when none."""
+    r = filter_date_range(api_requests, start_date, end_date)
+    g = r.groupBy("model").agg(
+        request_count().alias("request_count"),
+        F.sum("input_tokens").cast("bigint").alias("input_tokens"),
+        F.sum("cache_creation_tokens").cast("bigint").alias("cache_creation_tokens"),
+        F.sum("cache_read_tokens").cast("bigint").alias("cache_read_tokens"),
+        total_cost().alias("total_cost"))
+    prompt = F.nullif(F.col("input_tokens") + F.col("cache_creation_tokens")
+                      + F.col("cache_read_tokens"), F.lit(0)).cast("double")
+    return (g.select("model", "request_count", "input_tokens", "cache_creation_tokens",
+                     "cache_read_tokens",
+                     F.try_divide(F.col("cache_read_tokens").cast("double"), prompt)
+                     .alias("cache_read_share"),
+                     F.try_divide(F.col("cache_creation_tokens").cast("double"), prompt)
+                     .alias("cache_creation_share"),
+                     (F.try_divide(F.col("total_cost"), prompt) * 1000)
+                     .alias("cost_per_1k_prompt_tokens"))
+            .orderBy(F.desc("request_count"), F.asc_nulls_last("model")))
+
+
+def session_length_by_practice(sessions: DataFrame, employees: DataFrame,
+                               start_date=None, end_date=None) -> DataFrame:
+    """Per practice of the matched employee (NULL when unmatched): sessions,
+    mean events per session, and mean minutes over sessions with both times.
+
+    Sessions are summed per e-mail before the roster join.
+    """
+    s = filter_date_range(sessions, start_date, end_date, column="started_at")
+    timed = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    per_email = s.groupBy("email").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("event_count").alias("_events"),
+        F.count_if(timed).alias("_timed"),
+        F.sum(F.when(timed, minutes_between("started_at", "ended_at"))).alias("_minutes"))
+    g = (match_employees(per_email, employees, ("practice",))
+         .groupBy("practice")
+         .agg(F.sum("_sessions").cast("bigint").alias("session_count"),
+              F.sum("_events").alias("_events"), F.sum("_timed").alias("_timed"),
+              F.sum("_minutes").alias("_minutes")))
+    return (g.select("practice", "session_count",
+                     (F.col("_events") / F.col("session_count")).cast("double")
+                     .alias("avg_events_per_session"),
+                     F.try_divide(F.col("_minutes"), F.nullif(F.col("_timed"), F.lit(0)))
+                     .cast("double").alias("avg_duration_minutes"))
+            .orderBy(F.desc("session_count"), F.asc_nulls_last("practice")))

@@ -303,6 +303,22 @@ def adhoc_sql(spark, source_dir, query=None, args=("2026-01-01",)):
                    list(args) if args else None)
 
 
+@job
+def error_retry_profile(spark, source_dir, start_date=None, end_date=None):
+    return R.error_retry_profile(_tables(spark, source_dir).api_errors, start_date, end_date)
+
+
+@job
+def cache_token_share(spark, source_dir, start_date=None, end_date=None):
+    return R.cache_token_share(_tables(spark, source_dir).api_requests, start_date, end_date)
+
+
+@job
+def session_length_by_practice(spark, source_dir, start_date=None, end_date=None):
+    t = _tables(spark, source_dir)
+    return R.session_length_by_practice(t.sessions, t.employees, start_date, end_date)
+
+
 # --- metrics and series -----------------------------------------------------
 
 @job
@@ -416,6 +432,14 @@ def ordinal_order(spark, source_dir):
     return D.ordinal_order(R.tokens_by_level(t.api_requests, t.employees))
 
 
+@job
+def weekday_usage_ordered(spark, source_dir):
+    """The weekday report ordered Monday first, with its ``day_rank``."""
+    from usagegauge.config import WEEK_ORDER
+    return D.ordinal_order(R.weekday_usage_pattern(_tables(spark, source_dir).api_requests),
+                           "day_name", WEEK_ORDER, "day_rank")
+
+
 @job
 def token_share_by_practice(spark, source_dir):
     t = _tables(spark, source_dir)

@@ -95,6 +95,10 @@ STATEMENTS = {
     "model_daily_growth": ("log_events", "model_daily_growth"),
     "session_duration_percentiles": ("log_events", "session_duration_percentiles"),
     "prompt_length_percentiles": ("log_events", "prompt_length_percentiles"),
+    "weekday_usage_ordered": ("log_events", "weekday_usage_ordered"),
+    "error_retry_profile": ("log_events", "error_retry_profile"),
+    "cache_token_share": ("log_events", "cache_token_share"),
+    "session_length_by_practice": ("log_events", "session_length_by_practice"),
 }
 
 # Approximate jobs have no fixed result; these exact statements give what
