@@ -239,6 +239,19 @@ def test_weekday_report_monday_first(spark):
         "Sunday", 7, 0)
 
 
+def test_weekly_adoption_by_hand(spark):
+    emp = employees(spark, [("a@x", "A", "P", "L1", "X"), ("b@x", "B", "P", "L1", "X")])
+    mon = dt.datetime(2026, 1, 5, 9)
+    req = requests(spark, [("a@x", "m", 1, 1, 0.0, 1, mon),
+                           ("a@x", "m", 1, 1, 0.0, 1, mon + dt.timedelta(days=7)),
+                           ("b@x", "m", 1, 1, 0.0, 1, mon + dt.timedelta(days=8)),
+                           ("c@x", "m", 1, 1, 0.0, 1, mon + dt.timedelta(days=6)),
+                           (None, "m", 1, 1, 0.0, 1, mon)])
+    got = [tuple(r) for r in X.weekly_adoption_by_practice(req, emp).collect()]
+    assert got == [("P", dt.date(2026, 1, 5), 1, 1, 1), ("P", dt.date(2026, 1, 12), 2, 1, 2),
+                   (None, dt.date(2026, 1, 5), 1, 1, 1)]
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     return telemetry_tables(spark, os.path.join(data_root, "sf0.01"))

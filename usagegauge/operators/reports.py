@@ -365,3 +365,17 @@ def session_length_by_practice(sessions: DataFrame, employees: DataFrame,
                      F.try_divide(F.col("_minutes"), F.nullif(F.col("_timed"), F.lit(0)))
                      .cast("double").alias("avg_duration_minutes"))
             .orderBy(F.desc("session_count"), F.asc_nulls_last("practice")))
+
+
+def tool_rejections_by_source(tool_decisions: DataFrame, start_date=None,
+                              end_date=None) -> DataFrame:
+    """Per tool and decision source: decisions, rejections (decision exactly
+    ``reject``) and the reject rate, showing which permission settings users
+    override."""
+    d = filter_date_range(tool_decisions, start_date, end_date)
+    g = (d.groupBy("tool_name", "source")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("decisions"),
+              F.count_if(F.col("decision") == "reject").cast("bigint").alias("rejections")))
+    return (g.withColumn("reject_rate", F.col("rejections") / F.col("decisions"))
+            .orderBy(F.desc("decisions"), F.asc_nulls_last("tool_name"),
+                     F.asc_nulls_last("source")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from usagegauge.config import DEFAULT_PERCENTILES
 from usagegauge.functions.dates import utc_date, week_start
@@ -143,3 +143,25 @@ def approx_daily_active_users(events_with_time: DataFrame, rsd: float = 0.01) ->
             .agg(F.count(F.lit(1)).cast("bigint").alias("event_count"),
                  F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users"))
             .orderBy("date"))
+
+
+def weekly_adoption_by_practice(api_requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """Adoption curve: per practice and Monday-started week, request e-mails
+    active that week, those active for the first time, and the running total.
+
+    Users are request e-mails (NULL e-mails are not users); the practice is
+    the matched employee's (NULL when unmatched).  The data is reduced to
+    distinct (e-mail, week) pairs before any join.
+    """
+    weeks = (api_requests.filter(F.col("email").isNotNull())
+             .select("email", week_start("timestamp").alias("week_start")).distinct())
+    first = weeks.groupBy("email").agg(F.min("week_start").alias("_first"))
+    matched = match_employees(weeks.join(first, "email"), employees, ("practice",))
+    g = (matched.groupBy("practice", "week_start")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("active_users"),
+              F.count_if(F.col("week_start") == F.col("_first")).cast("bigint")
+              .alias("new_users")))
+    w = (Window.partitionBy("practice").orderBy("week_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (g.withColumn("cumulative_users", F.sum("new_users").over(w).cast("bigint"))
+            .orderBy(F.asc_nulls_last("practice"), "week_start"))

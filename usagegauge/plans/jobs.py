@@ -319,6 +319,18 @@ def session_length_by_practice(spark, source_dir, start_date=None, end_date=None
     return R.session_length_by_practice(t.sessions, t.employees, start_date, end_date)
 
 
+@job
+def tool_rejections_by_source(spark, source_dir, start_date=None, end_date=None):
+    return R.tool_rejections_by_source(_tables(spark, source_dir).tool_decisions,
+                                       start_date, end_date)
+
+
+@job
+def weekly_adoption_by_practice(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return X.weekly_adoption_by_practice(t.api_requests, t.employees)
+
+
 # --- metrics and series -----------------------------------------------------
 
 @job

@@ -99,6 +99,8 @@ STATEMENTS = {
     "error_retry_profile": ("log_events", "error_retry_profile"),
     "cache_token_share": ("log_events", "cache_token_share"),
     "session_length_by_practice": ("log_events", "session_length_by_practice"),
+    "tool_rejections_by_source": ("log_events", "tool_rejections_by_source"),
+    "weekly_adoption_by_practice": ("log_events", "weekly_adoption_by_practice"),
 }
 
 # Approximate jobs have no fixed result; these exact statements give what
