@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
@@ -202,6 +203,26 @@ def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> in
 OTHER_ROUTE = "other"
 
 
+# Independent writes of one load that run as concurrent Spark jobs.
+MAX_CONCURRENT_WRITES = 8
+
+
+def write_all(writes: dict) -> dict:
+    """Runs independent writes as concurrent Spark jobs; rows written per key.
+
+    ``writes`` maps a key to ``(df, path)`` or ``(df, path, partition)``.
+    Each write is its own job, submitted from its own thread, so small
+    outputs overlap their fixed costs and large ones share the executors.
+    The first failure is raised after all writes have ended; nothing is
+    committed by this function, so a failed load stays invisible.
+    """
+    if not writes:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(len(writes), MAX_CONCURRENT_WRITES)) as pool:
+        futures = {k: pool.submit(_write_counted, *args) for k, args in writes.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def stage(decoded: DataFrame, path: str, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
     """Writes the decoded, validated frame once and reads it back.
 
@@ -235,22 +256,25 @@ def ingest_telemetry(spark: SparkSession, log_lines: DataFrame, roster: DataFram
         stage(export.decoded, f"{root}/_staging/{snapshot}", prefix), prefix)
     if on_invalid == "fail":
         enforce(staged.validated, "fail")
-    counts = {"employees": _write_counted(conform(employees, "employees"), f"{base}/employees")}
-    _write_counted(staged.parse_errors(), f"{base}/_parse_errors")
+    writes = {"employees": (conform(employees, "employees"), f"{base}/employees"),
+              "_parse_errors": (staged.parse_errors(), f"{base}/_parse_errors")}
     if on_invalid == "quarantine":
-        _write_counted(quarantined(staged.validated).select(
+        writes["_quarantine_events"] = (quarantined(staged.validated).select(
             "line_id", "item_pos", "file_path", "body", "errors", "warnings"),
             f"{base}/_quarantine_events")
     for table in FACT_TABLES:
         rows = staged.fact_rows(table, on_invalid)
-        counts[table] = _write_counted(
+        writes[table] = (
             with_date_partition(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS),
                                         table), table),
             f"{base}/{table}", "event_date")
-        _write_counted(not_loadable(rows, table), f"{base}/_quarantine_rows/{table}")
-    counts["sessions"] = _write_counted(
+        writes[f"_quarantine_rows/{table}"] = (not_loadable(rows, table),
+                                               f"{base}/_quarantine_rows/{table}")
+    writes["sessions"] = (
         with_date_partition(conform(staged.sessions(on_invalid), "sessions"), "sessions"),
         f"{base}/sessions", "event_date")
+    written = write_all(writes)
+    counts = {t: written[t] for t in ALL_TABLES}
     wh.commit(snapshot, counts)
     return spark.createDataFrame([(t, counts[t]) for t in ALL_TABLES], COUNT_SCHEMA)
 
@@ -303,14 +327,14 @@ class IncrementalWarehouse:
             return None
         return df.withColumn("run_id", F.col("run_id").cast("string"))
 
-    def read(self, table: str) -> DataFrame:
-        """A table as of the latest committed run."""
+    def read(self, table: str, latest: str | None = None) -> DataFrame:
+        """A table as of the latest committed run (``latest`` if already known)."""
         schema = TABLE_SCHEMAS[table]
-        latest = self.latest_run()
+        latest = latest or self.latest_run()
         if latest is None:
             return self.spark.createDataFrame([], schema)
         if table == "sessions":
-            return conform(sessions_from_state(self.session_state()), "sessions")
+            return conform(sessions_from_state(self.session_state(latest)), "sessions")
         if table == "employees":
             return read_table(self.spark, self.run_dir("employees", latest), "employees")
         runs = self._read_runs(table)
@@ -319,17 +343,19 @@ class IncrementalWarehouse:
         kept = runs.join(self.committed_runs(), "run_id", "left_semi")
         return kept.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def session_state(self) -> DataFrame | None:
-        latest = self.latest_run()
+    def session_state(self, latest: str | None = None) -> DataFrame | None:
+        latest = latest or self.latest_run()
         if latest is None:
             return None
         return read_if_exists(self.spark, self.run_dir("session_state", latest))
 
     def tables(self) -> TelemetryTables:
-        return TelemetryTables(**{t: self.read(t) for t in ALL_TABLES})
+        latest = self.latest_run()
+        return TelemetryTables(**{t: self.read(t, latest) for t in ALL_TABLES})
 
     def table_stats(self) -> DataFrame:
-        parts = [self.read(t).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        latest = self.latest_run()
+        parts = [self.read(t, latest).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                  .select(F.lit(t).alias("table_name"), "row_count") for t in ALL_TABLES]
         out = parts[0]
         for p in parts[1:]:
@@ -362,22 +388,25 @@ class IncrementalWarehouse:
         export = LogExport(lines, prefix, persist=False)
         staged = LogExport.from_decoded(
             stage(export.decoded, f"{self.root}/_staging/{run_id}/decoded", prefix), prefix)
+        writes = {}
         for table in FACT_TABLES:
             rows = staged.fact_rows(table, "quarantine")
-            _write_counted(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
-                           self.run_dir(table, run_id))
-            _write_counted(not_loadable(rows, table),
-                           f"{self.root}/_quarantine_rows/{table}/run_id={run_id}")
-        _write_counted(quarantined(staged.validated).select(
+            writes[table] = (conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
+                             self.run_dir(table, run_id))
+            writes[f"_quarantine_rows/{table}"] = (
+                not_loadable(rows, table), f"{self.root}/_quarantine_rows/{table}/run_id={run_id}")
+        writes["_quarantine_events"] = (quarantined(staged.validated).select(
             "line_id", "item_pos", "file_path", "body", "errors", "warnings"),
             f"{self.root}/_quarantine_events/run_id={run_id}")
-        _write_counted(staged.parse_errors(), f"{self.root}/_parse_errors/run_id={run_id}")
+        writes["_parse_errors"] = (staged.parse_errors(),
+                                   f"{self.root}/_parse_errors/run_id={run_id}")
         new_state = session_state(staged.session_info("quarantine"))
         previous = self.session_state()
         merged = new_state if previous is None else merge_session_states(
             previous.unionByName(new_state))
-        _write_counted(merged, self.run_dir("session_state", run_id))
-        _write_counted(conform(employees, "employees"), self.run_dir("employees", run_id))
+        writes["session_state"] = (merged, self.run_dir("session_state", run_id))
+        writes["employees"] = (conform(employees, "employees"), self.run_dir("employees", run_id))
+        write_all(writes)
         if stop_before_commit:
             return 0
         now = dt.datetime.now(dt.timezone.utc)

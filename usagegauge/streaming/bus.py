@@ -33,7 +33,7 @@ from usagegauge.operators.extraction import (
     event_time, extract_rows, extract_session_info, loadable)
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
-from usagegauge.plans.warehouse import read_if_exists
+from usagegauge.plans.warehouse import read_if_exists, write_all
 from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, with_json_object
 
 BUS_SCHEMA = T.StructType([
@@ -151,13 +151,14 @@ class BusWarehouse:
         attempt = uuid.uuid4().hex
         batch = batch.persist()
         passed = passed_events(batch)
-        for table in FACT_TABLES:
-            rows = extract_rows(passed, table, self.prefix, keys=BUS_KEYS)
-            loadable(rows, table).write.parquet(
-                self._batch_dir(f"facts/{table}", batch_id, attempt))
-        (batch.filter((F.col("kind") != "event") | ~F.col("is_valid"))
-         .select("record_id", "kind", "raw", "body", "errors")
-         .write.parquet(self._batch_dir("quarantine", batch_id, attempt)))
+        writes = {table: (loadable(extract_rows(passed, table, self.prefix, keys=BUS_KEYS), table),
+                          self._batch_dir(f"facts/{table}", batch_id, attempt))
+                  for table in FACT_TABLES}
+        writes["quarantine"] = (
+            batch.filter((F.col("kind") != "event") | ~F.col("is_valid"))
+            .select("record_id", "kind", "raw", "body", "errors"),
+            self._batch_dir("quarantine", batch_id, attempt))
+        write_all(writes)
         self._commit("facts", batch_id, attempt)
         batch.unpersist()
 
