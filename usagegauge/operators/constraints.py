@@ -10,9 +10,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from usagegauge.config import FACT_TABLES, REQUIRED_COLUMNS
-from usagegauge.config import MAX_BROADCAST_ROWS
+from usagegauge.config import (
+    DEFAULT_EVENT_PREFIX, EVENT_TABLES, FACT_TABLES, MAX_BROADCAST_ROWS, REQUIRED_COLUMNS, body_of)
 from usagegauge.operators.common import roster_fits_broadcast
+from usagegauge.operators.extraction import typed_columns
+
+EVENT_TYPES = {table: event_type for event_type, table in EVENT_TABLES.items()}
 
 PRIMARY_KEYS = {"employees": "email", "sessions": "session_id"}
 
@@ -37,13 +40,36 @@ def _not_null_counts(df: DataFrame, table: str) -> DataFrame:
                     for c in REQUIRED_COLUMNS[table]])
 
 
-def check_constraints(fact_rows: dict, sessions: DataFrame, employees: DataFrame,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def fact_not_null_counts(passed: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
+    """Required-column NULL counts of all five fact tables in one pass.
+
+    Counts over the passed events with each table's typed expressions, so
+    the events are scanned once rather than once per table.  Output rows as
+    :func:`check_constraints` gives them for the fact tables.
+    """
+    counts = []
+    for table in FACT_TABLES:
+        body = F.col("body") == F.lit(body_of(EVENT_TYPES[table], prefix))
+        exprs = typed_columns(table)
+        counts += [F.count_if(body & exprs[c].isNull()).alias(f"{table}/not_null:{c}")
+                   for c in REQUIRED_COLUMNS[table]]
+    one = passed.agg(*counts)
+    return reduce(DataFrame.unionByName, [
+        _rule_rows(table, one.select(*[F.col(f"`{table}/not_null:{c}`").alias(f"not_null:{c}")
+                                       for c in REQUIRED_COLUMNS[table]]),
+                   [f"not_null:{c}" for c in REQUIRED_COLUMNS[table]])
+        for table in FACT_TABLES])
+
+
+def check_constraints(fact_rows, sessions: DataFrame, employees: DataFrame,
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                      prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
     """``table_name, rule, violations`` for every table and rule, zeros included.
 
     ``fact_rows`` maps each fact table to its typed rows before the NOT NULL
-    check; ``sessions`` and ``employees`` are the derived sessions and the
-    roster rows.
+    check, or is the passed events themselves, whose NULL counts for all
+    five tables then come from one pass; ``sessions`` and ``employees`` are
+    the derived sessions and the roster rows.
     """
     parts = []
     for table, df in (("employees", employees), ("sessions", sessions)):
@@ -59,7 +85,11 @@ def check_constraints(fact_rows: dict, sessions: DataFrame, employees: DataFrame
                .join(emails, F.col("email") == F.col("emp_email"), "left_anti")
                .agg(F.count(F.lit(1)).alias("foreign_key")))
     parts.append(_rule_rows("sessions", orphans, ["foreign_key"]))
-    for table in FACT_TABLES:
-        nn = _not_null_counts(fact_rows[table], table)
-        parts.append(_rule_rows(table, nn, [f"not_null:{c}" for c in REQUIRED_COLUMNS[table]]))
+    if isinstance(fact_rows, DataFrame):
+        parts.append(fact_not_null_counts(fact_rows, prefix))
+    else:
+        for table in FACT_TABLES:
+            nn = _not_null_counts(fact_rows[table], table)
+            parts.append(_rule_rows(table, nn,
+                                    [f"not_null:{c}" for c in REQUIRED_COLUMNS[table]]))
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "rule")

@@ -62,43 +62,50 @@ def route_events(passed: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -> DataF
 
 
 def _common() -> list:
-    return [_attr("session.id").alias("session_id"), _attr("user.id").alias("user_id"),
-            _attr("user.email").alias("email"), event_time().alias("timestamp")]
+    return [("session_id", _attr("session.id")), ("user_id", _attr("user.id")),
+            ("email", _attr("user.email")), ("timestamp", event_time())]
 
 
-def _typed_columns(table: str) -> list:
+def _typed(table: str) -> list:
+    """``(column, expression)`` pairs of a fact table's own columns."""
     if table == "api_requests":
-        return [_attr("model").alias("model"),
-                whole_or_default("input_tokens", 0).alias("input_tokens"),
-                whole_or_default("output_tokens", 0).alias("output_tokens"),
-                whole_or_default("cache_creation_tokens", 0).alias("cache_creation_tokens"),
-                whole_or_default("cache_read_tokens", 0).alias("cache_read_tokens"),
-                F.when(~_has("cost_usd"), F.lit(0.0)).otherwise(
-                    finite_number(_attr("cost_usd"))).alias("cost_usd"),
-                whole_or_default("duration_ms", 0).alias("duration_ms")]
+        return [("model", _attr("model")),
+                ("input_tokens", whole_or_default("input_tokens", 0)),
+                ("output_tokens", whole_or_default("output_tokens", 0)),
+                ("cache_creation_tokens", whole_or_default("cache_creation_tokens", 0)),
+                ("cache_read_tokens", whole_or_default("cache_read_tokens", 0)),
+                ("cost_usd", F.when(~_has("cost_usd"), F.lit(0.0)).otherwise(
+                    finite_number(_attr("cost_usd")))),
+                ("duration_ms", whole_or_default("duration_ms", 0))]
     if table == "tool_decisions":
-        return [_attr("tool_name").alias("tool_name"), _attr("decision").alias("decision"),
-                _attr("source").alias("source")]
+        return [("tool_name", _attr("tool_name")), ("decision", _attr("decision")),
+                ("source", _attr("source"))]
     if table == "tool_results":
         size = _attr("tool_result_size_bytes")
-        return [_attr("tool_name").alias("tool_name"),
-                F.coalesce(F.lower(_attr("success")) == F.lit("true"),
-                           F.lit(False)).alias("success"),
-                whole_or_default("duration_ms", 0).alias("duration_ms"),
-                _attr("decision_source").alias("decision_source"),
-                _attr("decision_type").alias("decision_type"),
-                F.when(size.isNull() | (size == ""), F.lit(None).cast("bigint"))
-                 .otherwise(whole_number(size)).alias("result_size_bytes")]
+        return [("tool_name", _attr("tool_name")),
+                ("success", F.coalesce(F.lower(_attr("success")) == F.lit("true"),
+                                       F.lit(False))),
+                ("duration_ms", whole_or_default("duration_ms", 0)),
+                ("decision_source", _attr("decision_source")),
+                ("decision_type", _attr("decision_type")),
+                ("result_size_bytes", F.when(size.isNull() | (size == ""),
+                                             F.lit(None).cast("bigint"))
+                 .otherwise(whole_number(size)))]
     if table == "user_prompts":
-        return [whole_or_default("prompt_length", 0).alias("prompt_length")]
+        return [("prompt_length", whole_or_default("prompt_length", 0))]
     if table == "api_errors":
-        return [_attr("model").alias("model"), _attr("error").alias("error_message"),
-                _attr("status_code").alias("status_code"),
-                whole_or_default("attempt", 1).alias("attempt"),
-                whole_or_default("duration_ms", 0).alias("duration_ms")]
+        return [("model", _attr("model")), ("error_message", _attr("error")),
+                ("status_code", _attr("status_code")),
+                ("attempt", whole_or_default("attempt", 1)),
+                ("duration_ms", whole_or_default("duration_ms", 0))]
     raise ValueError(f"unknown fact table {table!r}")
 
 
+def typed_columns(table: str) -> dict:
+    """Column name -> typed expression of one fact table, over an event row."""
+    return dict(_common() + _typed(table))
+
+
 _TABLE_TYPES = {table: event_type for event_type, table in EVENT_TABLES.items()}
 
 
@@ -112,7 +119,7 @@ def extract_rows(passed: DataFrame, table: str, prefix: str = DEFAULT_EVENT_PREF
     keys = KEY_COLUMNS if keys is None else keys
     body = body_of(_TABLE_TYPES[table], prefix)
     return (passed.filter(F.col("body") == F.lit(body))
-            .select(*keys, *_common(), *_typed_columns(table)))
+            .select(*keys, *[e.alias(c) for c, e in typed_columns(table).items()]))
 
 
 def required_null(table: str) -> Column:

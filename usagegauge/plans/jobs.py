@@ -524,12 +524,10 @@ def write_table(spark, source_dir, mode="append", table_dir=None):
 @job
 def check_constraints(spark, source_dir):
     """Key, NOT NULL and roster foreign-key violations of the typed rows."""
-    from usagegauge.config import FACT_TABLES
     from usagegauge.operators.constraints import check_constraints as audit
     ex = log_export(spark, source_dir)
     roster = read_staff_roster(spark, table_path(source_dir, "staff_roster"))
-    facts = {t: ex.fact_rows(t) for t in FACT_TABLES}
-    return audit(facts, ex.sessions(), roster)
+    return audit(ex.passed(), ex.sessions(), roster, prefix=ex.prefix)
 
 
 def _bus(spark, source_dir, root):
