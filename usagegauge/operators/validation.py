@@ -7,6 +7,7 @@ one narrow projection with no shuffle.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from usagegauge.config import (
@@ -123,16 +124,32 @@ def check_categorical_fields(events: DataFrame) -> DataFrame:
             .select("line_id", "item_pos", categorical_warnings().alias("warnings")))
 
 
+_VALIDATION_COLUMNS: dict = {}
+
+
+def validation_columns(prefix: str = DEFAULT_EVENT_PREFIX) -> tuple:
+    """The ``errors`` and ``warnings`` expressions of an event row.
+
+    They hold a few thousand expression nodes, each one call from Python into
+    the JVM, so they are built once per prefix and Spark context and reused:
+    column expressions are unresolved and serve any DataFrame.
+    """
+    key = (prefix, id(SparkContext._active_spark_context))
+    if key not in _VALIDATION_COLUMNS:
+        no_body = F.col("body").isNull()
+        errors = F.when(no_body, F.array(F.lit("missing_body"))).otherwise(
+            F.concat(missing_attribute_errors(prefix), numeric_errors()))
+        warnings = F.when(no_body, _empty()).otherwise(
+            F.concat(timestamp_warnings(), numeric_warnings(), categorical_warnings()))
+        _VALIDATION_COLUMNS[key] = (errors, warnings)
+    return _VALIDATION_COLUMNS[key]
+
+
 def with_validation(events: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
     """Adds ``is_valid``, ``errors`` and ``warnings`` to every event row."""
-    no_body = F.col("body").isNull()
-    errors = F.when(no_body, F.array(F.lit("missing_body"))).otherwise(
-        F.concat(missing_attribute_errors(prefix), numeric_errors()))
-    warnings = F.when(no_body, _empty()).otherwise(
-        F.concat(timestamp_warnings(), numeric_warnings(), categorical_warnings()))
-    return (events.withColumn("errors", errors)
-            .withColumn("warnings", warnings)
-            .withColumn("is_valid", F.size("errors") == 0))
+    errors, warnings = validation_columns(prefix)
+    return events.withColumns({"errors": errors, "warnings": warnings}).withColumn(
+        "is_valid", F.size("errors") == 0)
 
 
 def enforce(validated: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
