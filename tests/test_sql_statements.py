@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from usagegauge.plans import jobs
-from usagegauge.plans.reference_sql import STATEMENTS, statement
+from usagegauge.plans.sql_statements import STATEMENTS, statement
 
 from tests.helpers import assert_close_rows, spark_rows
 
