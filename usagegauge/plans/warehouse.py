@@ -286,7 +286,7 @@ class IncrementalWarehouse:
     Layout::
 
         runs/<table>/run_id=<id>/          fact rows appended by each run
-        runs/session_state/run_id=<id>/    merged session state after each run
+        runs/session_state/run_id=<id>/    partial state of the sessions a run touched
         runs/employees/run_id=<id>/        roster as reloaded by each run
         _loaded_files/                     commit log: (run_id, file_path)
 
@@ -294,6 +294,11 @@ class IncrementalWarehouse:
     written last as one file.  A run that stops earlier leaves files under a
     run id nobody reads; the next run takes a new id and loads the same
     files again, so nothing is lost and nothing is counted twice.
+
+    Sessions are mergeable state (first event by rank, time bounds, count):
+    a run writes the partial state of only the sessions its files touch, and
+    reading merges the partial states of all committed runs, so a run costs
+    time in proportion to its new events, not to every session seen so far.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -344,10 +349,15 @@ class IncrementalWarehouse:
         return kept.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def session_state(self, latest: str | None = None) -> DataFrame | None:
+        """Merged session state over all committed runs (None before the first)."""
         latest = latest or self.latest_run()
         if latest is None:
             return None
-        return read_if_exists(self.spark, self.run_dir("session_state", latest))
+        parts = self._read_runs("session_state")
+        if parts is None:
+            return None
+        kept = parts.join(self.committed_runs(), "run_id", "left_semi").drop("run_id")
+        return merge_session_states(kept)
 
     def tables(self) -> TelemetryTables:
         latest = self.latest_run()
@@ -400,11 +410,8 @@ class IncrementalWarehouse:
             f"{self.root}/_quarantine_events/run_id={run_id}")
         writes["_parse_errors"] = (staged.parse_errors(),
                                    f"{self.root}/_parse_errors/run_id={run_id}")
-        new_state = session_state(staged.session_info("quarantine"))
-        previous = self.session_state()
-        merged = new_state if previous is None else merge_session_states(
-            previous.unionByName(new_state))
-        writes["session_state"] = (merged, self.run_dir("session_state", run_id))
+        writes["session_state"] = (session_state(staged.session_info("quarantine")),
+                                   self.run_dir("session_state", run_id))
         writes["employees"] = (conform(employees, "employees"), self.run_dir("employees", run_id))
         write_all(writes)
         if stop_before_commit:
