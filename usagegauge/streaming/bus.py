@@ -1,9 +1,11 @@
 """Event-bus ingestion with Structured Streaming.
 
-Three queries read the bus, each with its own checkpoint:
+One query decodes and validates each message once and appends the events
+to an exactly-once Parquet file sink; three queries read that sink as a file
+stream (which sees only committed files), each with its own checkpoint:
 
-* facts    - stateless: decode, validate, route and append the five fact
-             tables.  ``foreachBatch`` writes each micro-batch under its
+* facts    - stateless: route and append the five fact tables.
+             ``foreachBatch`` writes each micro-batch under its
              batch id and records it in a commit log last; a replayed batch
              that is already committed is skipped, so a restart neither
              loses nor repeats a message.
@@ -34,6 +36,7 @@ from usagegauge.operators.extraction import (
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
 from usagegauge.plans.warehouse import read_if_exists, write_all
+from usagegauge.session import ensure_dir
 from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, with_json_object
 
 BUS_SCHEMA = T.StructType([
@@ -172,10 +175,35 @@ class BusWarehouse:
         return write
 
     # -- queries -----------------------------------------------------------------
-    def start(self, messages: DataFrame, available_now: bool = True,
-              processing_time: str | None = None) -> list:
-        """Starts the three queries on a streaming bus frame; returns them."""
+    @property
+    def decoded_path(self) -> str:
+        return f"{self.root}/decoded"
+
+    def _trigger(self, w, available_now: bool, processing_time: str | None):
+        if available_now:
+            return w.trigger(availableNow=True)
+        if processing_time:
+            return w.trigger(processingTime=processing_time)
+        return w
+
+    def start_decoding(self, messages: DataFrame, available_now: bool = True,
+                       processing_time: str | None = None):
+        """Decodes and validates each message once into an exactly-once file sink."""
         decoded = decode_payloads(messages, self.prefix)
+        ensure_dir(self.spark, self.decoded_path)
+        w = (decoded.writeStream.format("parquet").outputMode("append")
+             .option("path", self.decoded_path)
+             .option("checkpointLocation", f"{self.root}/_checkpoints/decode"))
+        return self._trigger(w, available_now, processing_time).start(), decoded.schema
+
+    def start_loading(self, schema, available_now: bool = True,
+                      processing_time: str | None = None) -> list:
+        """Starts the facts, sessions and daily queries on the decoded events.
+
+        They read the decoding sink as a file stream, which sees only files
+        the sink has committed, so each event is decoded once for all three.
+        """
+        decoded = self.spark.readStream.schema(schema).parquet(self.decoded_path)
         specs = [
             ("facts", decoded, "append", self.write_facts),
             ("session_updates", bus_session_state(decoded), "update",
@@ -187,16 +215,23 @@ class BusWarehouse:
         for name, df, mode, writer in specs:
             w = (df.writeStream.outputMode(mode).foreachBatch(writer)
                  .option("checkpointLocation", f"{self.root}/_checkpoints/{name}"))
-            if available_now:
-                w = w.trigger(availableNow=True)
-            elif processing_time:
-                w = w.trigger(processingTime=processing_time)
-            queries.append(w.start())
+            queries.append(self._trigger(w, available_now, processing_time).start())
         return queries
 
+    def start(self, messages: DataFrame, processing_time: str | None = None) -> list:
+        """Starts all four queries continuously on a streaming bus frame."""
+        decoding, schema = self.start_decoding(messages, False, processing_time)
+        return [decoding] + self.start_loading(schema, False, processing_time)
+
     def run_available(self, messages: DataFrame) -> None:
-        """Processes everything available now, then stops (restartable)."""
-        for q in self.start(messages, available_now=True):
+        """Processes everything available now, then stops (restartable).
+
+        Decoding runs first; the three loading queries then take every event
+        it has committed.
+        """
+        decoding, schema = self.start_decoding(messages, available_now=True)
+        decoding.awaitTermination()
+        for q in self.start_loading(schema, available_now=True):
             q.awaitTermination()
 
     # -- readers -----------------------------------------------------------------
