@@ -134,8 +134,19 @@ class LogExport:
         return loadable(self.fact_rows(table, on_invalid), table).drop(*FACT_KEYS)
 
     def tables(self, employees: DataFrame, on_invalid: str = "quarantine") -> TelemetryTables:
+        """The seven typed tables.
+
+        With persistence on, the fact tables and sessions are persisted as
+        well: they are narrow typed rows, far smaller than the decoded
+        attribute maps, and every report reads them, so the extraction (map
+        lookups, number parsing) and the session aggregation run once.
+        """
         facts = {t: self.loaded(t, on_invalid) for t in FACT_TABLES}
-        return TelemetryTables(employees=employees, sessions=self.sessions(on_invalid), **facts)
+        sessions = self.sessions(on_invalid)
+        if self._persist:
+            facts = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in facts.items()}
+            sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
+        return TelemetryTables(employees=employees, sessions=sessions, **facts)
 
 
 _EXPORTS: dict = {}
