@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from usagegauge.plans.pipeline import LogExport
 from usagegauge.sources import log_lines as L

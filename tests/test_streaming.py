@@ -1,11 +1,9 @@
 """Bus ingestion with Structured Streaming: restarts, replays and final state."""
 
-import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, spark_rows
 from tests import plain_model as P

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from usagegauge.config import DEFAULT_PERCENTILES
 from usagegauge.functions.dates import utc_date, week_start
 from usagegauge.operators.common import (
-    avg_latency, match_employees, request_count, resum_usage, total_cost, total_tokens,
+    avg_latency, match_employees, request_count, resum_usage, total_tokens,
     usage_per_email)
 from usagegauge.operators.reports import timed_sessions
 from usagegauge.operators.series import (

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from usagegauge.config import ALL_TABLES, DEFAULT_EVENT_PREFIX, FACT_TABLES
 from usagegauge.operators.extraction import not_loadable, required_null, target_table
