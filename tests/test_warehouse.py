@@ -123,6 +123,25 @@ def test_incremental_picks_up_late_files(spark, raw, tmp_path):
     assert counts["sessions"] == ex.sessions().count()
 
 
+def test_compacted_sessions_equal_merged_runs(spark, raw, full, tmp_path):
+    lines, roster = raw
+    files = lines.select("file_path").distinct().orderBy("file_path")
+    late = files.limit(2)
+    root = str(tmp_path / "compact")
+    wh = W.IncrementalWarehouse(spark, root)
+    W.ingest_incremental(spark, lines.join(late, "file_path", "left_anti"), roster, root,
+                         files_per_run=10, loaded_at=LOADED_AT)
+    before = spark_rows(wh.read("sessions"))
+    assert wh.compact_sessions() == len(before)
+    assert_same_rows(spark_rows(wh.read("sessions")), before)
+    # runs after a compaction add to it; a second compaction covers them too
+    W.ingest_incremental(spark, lines, roster, root, loaded_at=LOADED_AT)
+    full_sessions = spark_rows(W.Warehouse(spark, full[0]).read("sessions").drop("event_date"))
+    assert_same_rows(spark_rows(wh.read("sessions")), full_sessions)
+    wh.compact_sessions()
+    assert_same_rows(spark_rows(wh.read("sessions")), full_sessions)
+
+
 def test_write_table_modes(spark, tmp_path):
     path = str(tmp_path / "api_requests")
     rows = spark.createDataFrame([(10, "m", "s", "u")], "input_tokens bigint, model string, "

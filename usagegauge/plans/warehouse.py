@@ -348,6 +348,24 @@ class IncrementalWarehouse:
         kept = runs.join(self.committed_runs(), "run_id", "left_semi")
         return kept.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    @property
+    def compaction_log(self) -> str:
+        return f"{self.root}/_compactions"
+
+    def _live_state_runs(self, committed: DataFrame) -> DataFrame:
+        """Run ids whose session partials make up the current state.
+
+        The latest compaction replaces every run it covers; committed runs it
+        does not cover (committed after it started) still count.
+        """
+        log = read_if_exists(self.spark, self.compaction_log)
+        if log is None:
+            return committed
+        row = log.agg(F.max("compaction_id").alias("c")).first()
+        covered = log.filter(F.col("compaction_id") == row["c"]).select("run_id")
+        return (committed.join(covered, "run_id", "left_anti")
+                .unionByName(self.spark.createDataFrame([(row["c"],)], "run_id string")))
+
     def session_state(self, latest: str | None = None) -> DataFrame | None:
         """Merged session state over all committed runs (None before the first)."""
         latest = latest or self.latest_run()
@@ -356,8 +374,31 @@ class IncrementalWarehouse:
         parts = self._read_runs("session_state")
         if parts is None:
             return None
-        kept = parts.join(self.committed_runs(), "run_id", "left_semi").drop("run_id")
-        return merge_session_states(kept)
+        live = self._live_state_runs(self.committed_runs())
+        return merge_session_states(parts.join(live, "run_id", "left_semi").drop("run_id"))
+
+    def compact_sessions(self) -> int:
+        """Merges the committed session partials into one; returns its sessions.
+
+        The set of committed runs is fixed first (written, then read back);
+        the merged state of exactly those runs is written under a new id; the
+        compaction log entry, listing every run it covers, is written last.
+        Later reads take this state plus runs committed after it, and a
+        compaction that stops before its log entry is never read.
+        """
+        parts = self._read_runs("session_state")
+        if parts is None or self.latest_run() is None:
+            return 0
+        cid = new_id()
+        fixed = f"{self.root}/_staging/compaction-{cid}/runs"
+        self.committed_runs().write.mode("errorifexists").parquet(fixed)
+        covered = self.spark.read.parquet(fixed)
+        live = self._live_state_runs(covered)
+        merged = merge_session_states(parts.join(live, "run_id", "left_semi").drop("run_id"))
+        n = _write_counted(merged, self.run_dir("session_state", cid))
+        (covered.select(F.lit(cid).alias("compaction_id"), "run_id")
+         .coalesce(1).write.mode("append").parquet(self.compaction_log))
+        return n
 
     def tables(self) -> TelemetryTables:
         latest = self.latest_run()
