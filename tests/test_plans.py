@@ -22,8 +22,10 @@ def plan(df, optimized=False):
 
 @pytest.fixture(scope="module")
 def export(spark, small_dir):
-    return LogExport(read_log_lines(spark, os.path.join(small_dir, "log_lines.parquet")),
-                     persist=False)
+    # A filter no other test uses keeps cached decodes of the same table out
+    # of these plans (the optimizer would substitute them).
+    lines = read_log_lines(spark, os.path.join(small_dir, "log_lines.parquet"))
+    return LogExport(lines.filter("line_id > -7"), persist=False)
 
 
 def test_each_line_and_message_parsed_once(export):
