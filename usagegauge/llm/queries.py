@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import bpe, language, packing, toxicity
+from usagegauge.llm import bpe, language, near_duplicates, packing, toxicity
 from usagegauge.llm.tables import read_table
 
 
@@ -55,3 +55,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, and the one document kept of each."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_components(docs)
