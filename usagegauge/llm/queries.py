@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import bpe, language, near_duplicates, packing, toxicity
+from usagegauge.llm import bpe, language, near_duplicates, packing, privacy, toxicity
 from usagegauge.llm.tables import read_table
 
 
@@ -61,3 +61,22 @@ def deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document, and the one document kept of each."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_components(docs)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    found = F.transform(spans, lambda s: s["kind"])
+    return [F.size(F.array_remove(F.transform(found, lambda k: k == kind), False)).cast("long").alias(f"n_{kind}")
+            for kind in kinds]
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identifiers and disclosing terms of every document, with counts per kind."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return privacy.find_disclosures(docs).select(
+        "doc_id", *_counts("identifiers", privacy.KINDS), _sha256(_listed(F.col("identifiers"))).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"))
