@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import bpe, language, near_duplicates, packing, privacy, toxicity
+from usagegauge.llm import bpe, language, near_duplicates, packing, privacy, secret_scan, toxicity
 from usagegauge.llm.tables import read_table
 
 
@@ -80,3 +80,13 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.find_disclosures(docs).select(
         "doc_id", *_counts("identifiers", privacy.KINDS), _sha256(_listed(F.col("identifiers"))).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document, with counts of the general kinds."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    kinds = tuple(r.kind for r in secret_scan.BASE_RULES)
+    general = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return secret_scan.find_secrets(docs).select(
+        "doc_id", *_counts("secrets", kinds), _sha256(_listed(general)).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"))

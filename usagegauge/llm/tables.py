@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagegauge.session import shared_dir
 
@@ -27,3 +28,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column computed once per row.
+
+    As a plain projection the optimizer copies an expression into every later
+    use of it; a one-row generator keeps it in place.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
