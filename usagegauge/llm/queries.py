@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import bpe, language, near_duplicates, packing, privacy, secret_scan, toxicity
+from usagegauge.llm import bpe, fingerprints, language, near_duplicates, packing, privacy, secret_scan, toxicity
 from usagegauge.llm.tables import read_table
 
 
@@ -90,3 +90,14 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     return secret_scan.find_secrets(docs).select(
         "doc_id", *_counts("secrets", kinds), _sha256(_listed(general)).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    printed = lambda s: F.array_join(F.transform(s, lambda x: F.lower(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)))), " ")
+    return fingerprints.edited_fingerprints(docs).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), _sha256(F.col("edited_text")).alias("edited_sha256"),
+        printed("signatures").alias("fingerprint"), printed("edited_signatures").alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        fingerprints.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
