@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import bpe, fingerprints, language, near_duplicates, packing, privacy, secret_scan, toxicity
+from usagegauge.llm import (bpe, fingerprints, language, near_duplicates, neighbours, packing, privacy, secret_scan,
+                                toxicity)
 from usagegauge.llm.tables import read_table
 
 
@@ -101,3 +102,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         printed("signatures").alias("fingerprint"), printed("edited_signatures").alias("edited_fingerprint"),
         fingerprints.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         fingerprints.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("id") % 20 == 0)
