@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagegauge.llm import (bpe, fingerprints, language, near_duplicates, neighbours, packing, privacy, secret_scan,
-                                toxicity)
+from usagegauge.llm import (bpe, chats, fingerprints, language, near_duplicates, neighbours, packing, privacy,
+                                secret_scan, toxicity)
 from usagegauge.llm.tables import read_table
 
 
@@ -107,3 +107,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transcripts of all logged conversations that no longer one begins with."""
+    return chats.chat_transcripts(read_table(spark, source_dir, "conversations"))
