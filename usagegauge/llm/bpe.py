@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,11 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
 
 #: Entries a worker keeps of pieces it has met; the table starts anew beyond it.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 600_000
 
 _END = "￿"
 _NEVER = 1 << 60
@@ -101,6 +103,19 @@ class PieceEncoder:
         return ids[::-1]
 
 
+#: Letters up to here need no composition, and Unicode versions agree on them.
+_LATIN = [chr(i) for i in range(0x180)]
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN[0])}-{_LATIN[-1]}]")
+
+
+def _latin_pattern(pattern: str) -> re.Pattern:
+    """A pre-tokenizer's pattern with its Unicode classes spelled out for Latin letters."""
+    def of(kind: str) -> str:
+        return "".join(c for c in _LATIN if unicodedata.category(c)[0] == kind)
+    spaces = "\t-\r \x85\xa0"
+    return re.compile(pattern.replace(r"\p{L}", of("L")).replace(r"\p{N}", of("N")).replace(r"\s", spaces))
+
+
 class TextEncoder:
     """Encodes and decodes whole texts with a ``tokenizers`` file."""
 
@@ -116,41 +131,40 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in self.library.get_vocab(with_added_tokens=True).items()}
-        self.known_pieces: dict[str, list[int]] = {}
+        self.latin_pieces = _latin_pattern(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
-        ids = self.known_pieces.get(piece)
-        if ids is None:
-            if len(self.known_pieces) >= CACHE_SIZE:
-                self.known_pieces.clear()
-            ids = self.known_pieces[piece] = self.pieces.encode(piece)
+        """Ids of one pre-token, which is remembered."""
+        if len(self.known) >= CACHE_SIZE:
+            self.known.clear()
+        as_bytes = piece if piece.isascii() else self.bytes_of.pre_tokenize_str(piece)[0][0]
+        ids = self.known[piece] = self.pieces.encode(as_bytes)
         return ids
 
     def _chunk(self, chunk: str) -> list[int]:
         """Ids of a run of characters without white space."""
         ids: list[int] = []
-        for part in self._special.split(chunk) if self._special and "<" in chunk else (chunk,):
+        for part in self._special.split(chunk) if self._special else (chunk,):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
                 normal = self.library.normalizer.normalize_str(part)
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
-                    ids += self._piece(piece)
+                    ids += self.pieces.encode(piece)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; null counts as empty."""
-        ids: list[int] = []
-        for chunk in self._CHUNKS.findall(text or ""):
-            found = self.known.get(chunk)
-            if found is None:
-                found = self._chunk(chunk)
-                if len(chunk) <= 64:
-                    if len(self.known) >= CACHE_SIZE:
-                        self.known.clear()
-                    self.known[chunk] = found
-            ids += found
+        text, ids = text or "", []
+        if any(s in text for s in self.special) or _BEYOND_LATIN.search(text):
+            for chunk in self._CHUNKS.findall(text):
+                ids += self._chunk(chunk)
+        else:
+            get = self.known.get
+            for piece in self.latin_pieces(text.lower()):
+                ids += get(piece) or self._piece(piece)
         return np.array(ids, dtype=np.int32)
 
     def decode(self, ids) -> str:
