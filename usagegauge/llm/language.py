@@ -37,7 +37,7 @@ PART = 32
 
 _MARK = "▁"  # stands before a word, as in the vocabulary
 _UNKNOWN = 1e-7  # probability of a letter the vocabulary lacks
-_CACHE_SIZE = 300_000
+_CACHE_SIZE = 800_000
 
 
 @lru_cache(maxsize=2)
