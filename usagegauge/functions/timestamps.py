@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}Z$"
+STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}Z\z"
 ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-               r"(?:Z|[+-][0-9]{2}:[0-9]{2})$")
+               r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 
 def _col(c) -> Column:

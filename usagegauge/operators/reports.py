@@ -54,6 +54,24 @@ def tokens_by_practice(api_requests: DataFrame, employees: DataFrame,
             .orderBy(F.desc("total_tokens"), F.asc_nulls_last("practice")))
 
 
+def model_mix_by_practice(api_requests: DataFrame, employees: DataFrame,
+                          start_date=None, end_date=None) -> DataFrame:
+    """Each model's share of a practice's requests and tokens (unmatched requests: NULL).
+
+    A practice has few models, so its totals come from a window over the
+    aggregated rows.
+    """
+    per_email = usage_per_email(filter_date_range(api_requests, start_date, end_date), "model")
+    mix = (match_employees(per_email, employees, ("practice",)).groupBy("practice", "model")
+           .agg(*resum_usage()))
+    whole = Window.partitionBy("practice")
+    tokens = F.sum("total_tokens").over(whole)
+    return mix.select(
+        "practice", "model", "request_count", "total_tokens",
+        (F.col("request_count") / F.sum("request_count").over(whole)).alias("request_share"),
+        F.when(tokens != 0, F.col("total_tokens") / tokens).alias("token_share"))
+
+
 def _by_roster_column(api_requests, employees, column, start_date, end_date):
     # One pre-aggregated row per request e-mail, so counting the non-NULL
     # e-mails of a group counts its distinct request e-mails.

@@ -12,24 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagegauge.config import ALL_TABLES
 from usagegauge.plans.pipeline import TelemetryTables
 
-# Documented example questions, as Spark SQL over the typed tables.
-TOKENS_BY_PRACTICE_SQL = """
-SELECT e.practice, SUM(r.input_tokens + r.output_tokens) AS total_tokens,
-       SUM(r.cost_usd) AS total_cost, COUNT(*) AS request_count
-FROM api_requests r LEFT JOIN employees e ON r.email = e.email
-GROUP BY e.practice ORDER BY total_tokens DESC
-"""
-
-PEAK_HOURS_SQL = """
-SELECT HOUR(timestamp) AS hour, COUNT(*) AS request_count
-FROM api_requests GROUP BY HOUR(timestamp) ORDER BY request_count DESC, hour
-"""
-
-TOOL_SUCCESS_SQL = """
-SELECT tool_name, COUNT(*) AS executions, AVG(CAST(success AS DOUBLE)) AS success_rate
-FROM tool_results GROUP BY tool_name ORDER BY executions DESC, tool_name
-"""
-
+# The default question: daily active users and cost from a start date.
 DAILY_USERS_AND_COST_SQL = """
 SELECT TO_DATE(timestamp) AS date, COUNT(DISTINCT user_id) AS active_users,
        SUM(cost_usd) AS total_cost

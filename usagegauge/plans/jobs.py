@@ -79,9 +79,15 @@ def event_type_distribution(spark, source_dir):
 
 
 @job
-def parse_report(spark, source_dir):
-    """Batches parsed, events decoded and parse errors, in one row."""
-    return log_export(spark, source_dir).report()
+def parse_report(spark, source_dir, errors_dir=None):
+    """Batches parsed, events decoded and parse errors, in one row.
+
+    Every error is listed with its file, stage and raw text in ``errors_dir``
+    (a fresh folder under the shared one by default).
+    """
+    export = log_export(spark, source_dir)
+    export.parse_errors().write.parquet(errors_dir or output_dir(spark, "parse_errors"))
+    return export.report()
 
 
 @job
@@ -113,12 +119,21 @@ def check_categorical_fields(spark, source_dir):
 
 
 @job
-def validate_events(spark, source_dir, on_invalid: str = "quarantine"):
-    """Every event with its verdict; ``fail`` stops at the first invalid one."""
+def validate_events(spark, source_dir, on_invalid: str = "quarantine", quarantine_dir=None):
+    """Every event with its verdict.
+
+    ``quarantine`` also writes the invalid events with their errors to
+    ``quarantine_dir`` (a fresh folder under the shared one by default);
+    ``fail`` stops at the first invalid one.
+    """
     v = log_export(spark, source_dir).validated
+    verdicts = v.select("line_id", "item_pos", "body", "is_valid", "errors", "warnings")
     if on_invalid == "fail":
         V.enforce(v, "fail")
-    return v.select("line_id", "item_pos", "body", "is_valid", "errors", "warnings")
+    elif on_invalid == "quarantine":
+        verdicts.where("NOT is_valid").drop("is_valid").write.parquet(
+            quarantine_dir or output_dir(spark, "quarantine"))
+    return verdicts
 
 
 @job
@@ -197,6 +212,12 @@ def tokens_by_practice(spark, source_dir, start_date=None, end_date=None):
     return R.tokens_by_practice(t.api_requests, t.employees, start_date, end_date)
 
 
+@job
+def model_mix_by_practice(spark, source_dir, start_date=None, end_date=None):
+    t = _tables(spark, source_dir)
+    return R.model_mix_by_practice(t.api_requests, t.employees, start_date, end_date)
+
+
 @job
 def tokens_by_level(spark, source_dir, start_date=None, end_date=None):
     t = _tables(spark, source_dir)
@@ -481,8 +502,8 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def _raw(spark, source_dir):
-    lines = L.read_log_lines(spark, table_path(source_dir, "log_lines"))
-    roster = read_staff_roster(spark, table_path(source_dir, "staff_roster"))
+    lines = L.read_log_lines(spark, table_path(spark, source_dir, "log_lines"))
+    roster = read_staff_roster(spark, table_path(spark, source_dir, "staff_roster"))
     return lines, roster
 
 
@@ -526,14 +547,14 @@ def check_constraints(spark, source_dir):
     """Key, NOT NULL and roster foreign-key violations of the typed rows."""
     from usagegauge.operators.constraints import check_constraints as audit
     ex = log_export(spark, source_dir)
-    roster = read_staff_roster(spark, table_path(source_dir, "staff_roster"))
+    roster = read_staff_roster(spark, table_path(spark, source_dir, "staff_roster"))
     return audit(ex.passed(), ex.sessions(), roster, prefix=ex.prefix)
 
 
 def _bus(spark, source_dir, root):
     from usagegauge.streaming.bus import BusWarehouse, bus_stream
     wh = BusWarehouse(spark, root)
-    wh.run_available(bus_stream(spark, table_path(source_dir, "bus_messages")))
+    wh.run_available(bus_stream(spark, table_path(spark, source_dir, "bus_messages")))
     return wh
 
 

@@ -9,7 +9,6 @@ them), so they are persisted once, with only the columns later steps need.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +20,7 @@ from usagegauge.operators.extraction import (
     event_time, extract_rows, extract_session_info, loadable)
 from usagegauge.operators.sessions import build_sessions
 from usagegauge.operators.validation import enforce, with_validation
+from usagegauge.session import path_exists
 from usagegauge.sources.log_lines import (
     decode_all, errors_of, items_of, parse_lines, read_log_lines, report_of, scan_of)
 from usagegauge.sources.roster import load_employee_roster, read_staff_roster
@@ -28,11 +28,11 @@ from usagegauge.sources.roster import load_employee_roster, read_staff_roster
 FACT_KEYS = ["line_id", "item_pos"]
 
 
-def table_path(source_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Path of a raw table in a source folder (``<dir>/<name>.parquet``)."""
     base = source_dir.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
+        if path_exists(spark, candidate):
             return candidate
     return f"{base}/{name}.parquet"
 
@@ -161,7 +161,7 @@ def log_export(spark: SparkSession, source_dir: str,
     """The :class:`LogExport` of a source folder, shared within a Spark app."""
     key = (_app_key(spark), source_dir.rstrip("/"), prefix)
     if key not in _EXPORTS:
-        lines = read_log_lines(spark, table_path(source_dir, "log_lines"))
+        lines = read_log_lines(spark, table_path(spark, source_dir, "log_lines"))
         _EXPORTS[key] = LogExport(lines, prefix)
     return _EXPORTS[key]
 
@@ -169,7 +169,7 @@ def log_export(spark: SparkSession, source_dir: str,
 def employees_of(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
     """The employees table loaded from the source folder's staff roster."""
     import datetime as dt
-    roster = read_staff_roster(spark, table_path(source_dir, "staff_roster"))
+    roster = read_staff_roster(spark, table_path(spark, source_dir, "staff_roster"))
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return load_employee_roster(roster, stamp)
 

@@ -124,9 +124,10 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     prune partitions.
     """
     schema = TABLE_SCHEMAS[table]
-    df = read_if_exists(spark, path)
-    if df is None:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    # a write of no rows to a date-partitioned table leaves no file to infer from
+    df = spark.read.schema(schema).parquet(path)
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     if "event_date" in df.columns:
         cols.append(F.col("event_date"))
@@ -234,7 +235,7 @@ def stage(decoded: DataFrame, path: str, prefix: str = DEFAULT_EVENT_PREFIX) ->
     """
     routed = decoded.withColumn("route", F.coalesce(target_table(prefix), F.lit(OTHER_ROUTE)))
     routed.write.mode("errorifexists").partitionBy("route").parquet(path)
-    return decoded.sparkSession.read.parquet(path)
+    return decoded.sparkSession.read.schema(routed.schema).parquet(path)
 
 
 def ingest_telemetry(spark: SparkSession, log_lines: DataFrame, roster: DataFrame, root: str,
@@ -252,10 +253,10 @@ def ingest_telemetry(spark: SparkSession, log_lines: DataFrame, roster: DataFram
     snapshot = new_id()
     base = wh.snapshot_dir(snapshot)
     export = LogExport(log_lines, prefix, persist=False)
+    if on_invalid == "fail":
+        enforce(export.validated, "fail")
     staged = LogExport.from_decoded(
         stage(export.decoded, f"{root}/_staging/{snapshot}", prefix), prefix)
-    if on_invalid == "fail":
-        enforce(staged.validated, "fail")
     writes = {"employees": (conform(employees, "employees"), f"{base}/employees"),
               "_parse_errors": (staged.parse_errors(), f"{base}/_parse_errors")}
     if on_invalid == "quarantine":

@@ -40,12 +40,17 @@ EVENT_TYPE = T.StructType([
     T.StructField("resource", TEXT_MAP),
 ])
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 # Blank: empty or only white space (Unicode white space and separators).
 BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
 
+# Follows each parsed text, so that text after its object, even a closing
+# bracket, cannot pass for the end.
+END_MARK = "_end_of_text"
+
+
 def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
     """Adds column ``name``: the struct of ``text`` when it is exactly one JSON object, else NULL.
 
@@ -55,12 +60,13 @@ def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: st
     projections, so one row could be parsed hundreds of times; generator
     output is opaque to that rewrite.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")),
-                          T.ArrayType(schema), JSON_OPTIONS)
+    marked = T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())])
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]')),
+                          T.ArrayType(marked), JSON_OPTIONS)
     parsed = df.select("*", F.inline(F.array(F.struct(wrapped.alias("_parsed")))))
     w = F.col("_parsed")
-    ok = w.isNotNull() & (F.size(w) == 2) & w[1].isNull() & w[0].isNotNull()
-    return parsed.withColumn(name, F.when(ok, w[0])).drop("_parsed")
+    ok = w.isNotNull() & (F.size(w) == 2) & w[1][END_MARK] & w[0].isNotNull()
+    return parsed.withColumn(name, F.when(ok, w[0].dropFields(END_MARK))).drop("_parsed")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

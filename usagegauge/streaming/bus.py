@@ -23,7 +23,6 @@ still count, so state is bounded by the number of sessions and of
 
 from __future__ import annotations
 
-import os
 import uuid
 from functools import reduce
 
@@ -32,11 +31,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from usagegauge.config import DEFAULT_EVENT_PREFIX, FACT_TABLES
 from usagegauge.functions.dates import utc_date
 from usagegauge.operators.extraction import (
-    event_time, extract_rows, extract_session_info, loadable)
+    event_time, extract_rows, extract_session_info, loadable, not_loadable)
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
 from usagegauge.plans.warehouse import read_if_exists, write_all
-from usagegauge.session import ensure_dir
+from usagegauge.session import ensure_dir, is_folder
 from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, with_json_object
 
 BUS_SCHEMA = T.StructType([
@@ -66,7 +65,7 @@ def bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(BUS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -111,6 +110,11 @@ def bus_daily_user_totals(decoded: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX
                  F.sum("cost_usd").cast("double").alias("total_cost")))
 
 
+def _attempt_id() -> str:
+    """A folder name that partition discovery never takes for a number."""
+    return f"a-{uuid.uuid4().hex}"
+
+
 class BusWarehouse:
     """Sinks and readers of the bus ingestion under one root folder."""
 
@@ -151,12 +155,15 @@ class BusWarehouse:
     def write_facts(self, batch: DataFrame, batch_id: int) -> None:
         if self._is_committed("facts", batch_id):
             return
-        attempt = uuid.uuid4().hex
+        attempt = _attempt_id()
         batch = batch.persist()
         passed = passed_events(batch)
-        writes = {table: (loadable(extract_rows(passed, table, self.prefix, keys=BUS_KEYS), table),
-                          self._batch_dir(f"facts/{table}", batch_id, attempt))
-                  for table in FACT_TABLES}
+        writes = {}
+        for table in FACT_TABLES:
+            rows = extract_rows(passed, table, self.prefix, keys=BUS_KEYS)
+            writes[table] = (loadable(rows, table), self._batch_dir(f"facts/{table}", batch_id, attempt))
+            writes[f"quarantine_rows/{table}"] = (
+                not_loadable(rows, table), self._batch_dir(f"quarantine_rows/{table}", batch_id, attempt))
         writes["quarantine"] = (
             batch.filter((F.col("kind") != "event") | ~F.col("is_valid"))
             .select("record_id", "kind", "raw", "body", "errors"),
@@ -169,7 +176,7 @@ class BusWarehouse:
         def write(batch: DataFrame, batch_id: int) -> None:
             if self._is_committed(name, batch_id):
                 return
-            attempt = uuid.uuid4().hex
+            attempt = _attempt_id()
             batch.write.parquet(self._batch_dir(name, batch_id, attempt))
             self._commit(name, batch_id, attempt)
         return write
