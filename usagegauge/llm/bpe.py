@@ -14,7 +14,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,8 +30,12 @@ VOCABULARY = "word_bpe_49k.json"
 #: Entries a worker keeps of pieces it has met; the table starts anew beyond it.
 CACHE_SIZE = 600_000
 
+#: Longer runs of characters (such as sentences without spaces) hardly repeat.
+LONGEST_KNOWN = 32
+
 _END = "￿"
 _NEVER = 1 << 60
+_START = -1
 
 
 class PieceEncoder:
@@ -52,10 +56,12 @@ class PieceEncoder:
             self.rank[a, b] = rank
             self.made.setdefault(vocab[left + right], (rank, a, b))
         self.automaton = ahocorasick.Automaton()
+        self.length: dict[int, int] = {}
         for token, i in vocab.items():
             text = plain(token)
             if text and text != _END:
-                self.automaton.add_word(text, (len(text), i))
+                self.automaton.add_word(text, i)
+                self.length[i] = len(text)
         self.automaton.make_automaton()
         self.compatible = lru_cache(maxsize=CACHE_SIZE)(self._compatible)
 
@@ -89,17 +95,18 @@ class PieceEncoder:
 
     def encode(self, piece: str) -> list[int]:
         """Token ids of one piece."""
-        text = piece + self.end
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
-        for at, (length, token) in self.automaton.iter(text):
-            start = at + 1 - length
-            if last[at + 1] is None and (
-                    start == 0 or (last[start] is not None and self.compatible(last[start][1], token))):
-                last[at + 1] = (start, token)
+        text, compatible = piece + self.end, self.compatible
+        last: list[int | None] = [None] * (len(text) + 1)
+        last[0] = _START
+        for at, token in self.automaton.iter(text):
+            if last[at + 1] is None:
+                before = last[at + 1 - self.length[token]]
+                if before is not None and (before == _START or compatible(before, token)):
+                    last[at + 1] = token
         ids, at = [], len(text)
         while at:
-            at, token = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at -= self.length[last[at]]
         return ids[::-1]
 
 
@@ -116,12 +123,40 @@ def _latin_pattern(pattern: str) -> re.Pattern:
     return re.compile(pattern.replace(r"\p{L}", of("L")).replace(r"\p{N}", of("N")).replace(r"\s", spaces))
 
 
+class KnownRuns(dict):
+    """Encodes whole texts by runs of characters between white space, which no token crosses.
+
+    The mapping remembers the ids of each run it has met, packed as bytes;
+    ``encode_run`` finds those of a new one.
+    """
+
+    #: white space of Unicode
+    _RUNS = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+    #: separators that ``str.split`` takes for white space, but Unicode does not
+    _SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+    def __init__(self, encode_run: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode_run = encode_run
+
+    def __missing__(self, run: str) -> bytes:
+        packed = np.array(self.encode_run(run), dtype=np.int32).tobytes()
+        if len(run) <= LONGEST_KNOWN:
+            if len(self) >= CACHE_SIZE:
+                self.clear()
+            self[run] = packed
+        return packed
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a text; null counts as empty."""
+        text = text or ""
+        runs = self._RUNS.findall(text) if any(s in text for s in self._SEPARATORS) else text.split()
+        return np.frombuffer(b"".join(map(self.__getitem__, runs)), dtype=np.int32)
+
+
 class TextEncoder:
     """Encodes and decodes whole texts with a ``tokenizers`` file."""
 
-    #: white space of Unicode; pieces never cross it
-    _CHUNKS = re.compile("[^\t-\r \x85\xa0  -     　]+")
-
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             model = json.load(f)
@@ -134,52 +169,61 @@ class TextEncoder:
         self.latin_pieces = _latin_pattern(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, list[int]] = {}
+        self.encode = KnownRuns(self._run).encode
 
     def _piece(self, piece: str) -> list[int]:
-        """Ids of one pre-token, which is remembered."""
-        if len(self.known) >= CACHE_SIZE:
-            self.known.clear()
-        as_bytes = piece if piece.isascii() else self.bytes_of.pre_tokenize_str(piece)[0][0]
-        ids = self.known[piece] = self.pieces.encode(as_bytes)
+        """Ids of a lower-case Latin piece, which is remembered: it may stand in many runs."""
+        ids = self.known.get(piece)
+        if ids is None:
+            if len(self.known) >= CACHE_SIZE:
+                self.known.clear()
+            as_bytes = piece if piece.isascii() and piece.isprintable() else self.bytes_of.pre_tokenize_str(piece)[0][0]
+            ids = self.known[piece] = self.pieces.encode(as_bytes)
         return ids
 
-    def _chunk(self, chunk: str) -> list[int]:
-        """Ids of a run of characters without white space."""
+    def _run(self, run: str) -> list[int]:
         ids: list[int] = []
-        for part in self._special.split(chunk) if self._special else (chunk,):
+        for part in self._special.split(run) if self._special else (run,):
             if part in self.special:
                 ids.append(self.special[part])
-            elif part:
+            elif not _BEYOND_LATIN.search(part):
+                for piece in self.latin_pieces(part.lower()):
+                    ids += self._piece(piece)
+            else:
                 normal = self.library.normalizer.normalize_str(part)
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
                     ids += self.pieces.encode(piece)
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a text; null counts as empty."""
-        text, ids = text or "", []
-        if any(s in text for s in self.special) or _BEYOND_LATIN.search(text):
-            for chunk in self._CHUNKS.findall(text):
-                ids += self._chunk(chunk)
-        else:
-            get = self.known.get
-            for piece in self.latin_pieces(text.lower()):
-                ids += get(piece) or self._piece(piece)
-        return np.array(ids, dtype=np.int32)
-
     def decode(self, ids) -> str:
         """The text of token ids; the vocabulary has no decoder, so tokens are joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file; its folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def encoder(tokenizer_dir: str | None = None, file: str = VOCABULARY) -> TextEncoder:
-    """This process's encoder; the folder defaults to ``TOKENIZER_DIR``."""
-    return _encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file))
+def encoder(tokenizer_dir: str | None = None) -> TextEncoder:
+    """This process's encoder."""
+    return _encoder(vocabulary_path(tokenizer_dir))
+
+
+@lru_cache(maxsize=2)
+def _library_runs(path: str) -> KnownRuns:
+    library = Tokenizer.from_file(path)
+    return KnownRuns(lambda run: library.encode(run, add_special_tokens=False).ids)
+
+
+def library_encoder(tokenizer_dir: str | None = None) -> KnownRuns:
+    """Encodes by the ``tokenizers`` library, for callers that need only the ids."""
+    return _library_runs(vocabulary_path(tokenizer_dir))
 
 
 def encode_texts(df: DataFrame, text: str = "text", into: str = "token_ids",

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagegauge.llm.bpe import encoder
+from usagegauge.llm.bpe import library_encoder
 from usagegauge.llm.tables import written
 
 CAPACITY = 2048
@@ -42,7 +42,7 @@ def cut_pieces(df: DataFrame, capacity: int = CAPACITY, text: str = "text", key:
     """
     @F.pandas_udf(f"array<struct<{PIECES.replace(' ', ':').replace(',:', ',')}>>")
     def pieces_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(tokenizer_dir)
+        own = library_encoder(tokenizer_dir)
         for batch in batches:
             rows = []
             for document in batch:
