@@ -147,11 +147,13 @@ class KnownRuns(dict):
             self[run] = packed
         return packed
 
+    def runs(self, text: str | None) -> list[str]:
+        text = text or ""
+        return self._RUNS.findall(text) if any(s in text for s in self._SEPARATORS) else text.split()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; null counts as empty."""
-        text = text or ""
-        runs = self._RUNS.findall(text) if any(s in text for s in self._SEPARATORS) else text.split()
-        return np.frombuffer(b"".join(map(self.__getitem__, runs)), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.runs(text))), dtype=np.int32)
 
 
 class TextEncoder:
@@ -215,14 +217,42 @@ def encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     return _encoder(vocabulary_path(tokenizer_dir))
 
 
+class LibraryRuns(KnownRuns):
+    """Takes the ids from the ``tokenizers`` library, for callers that need nothing else.
+
+    The library takes longer to be called than to encode a word, so the new runs
+    of a text go to it in one call, with a control character between them.
+    """
+
+    _BETWEEN = "\x01"
+
+    def __init__(self, path: str):
+        self.library = Tokenizer.from_file(path)
+        super().__init__(lambda run: self.library.encode(run, add_special_tokens=False).ids)
+        self.between_id, = self.encode_run(self._BETWEEN)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a text; null counts as empty."""
+        new = [r for r in set(self.runs(text)) if r not in self and len(r) <= LONGEST_KNOWN]
+        if new and self._BETWEEN not in text:
+            if len(self) + len(new) > CACHE_SIZE:
+                self.clear()
+            joined = self.library.encode_batch_fast([f" {self._BETWEEN} ".join(new)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, dtype=np.int32)
+            ends = [*np.flatnonzero(ids == self.between_id).tolist(), len(ids)]
+            packed, size = ids.tobytes(), ids.itemsize
+            self.update(zip(new, (packed[a * size: b * size] for a, b in zip([0, *(e + 1 for e in ends)], ends)),
+                            strict=True))
+        return super().encode(text)
+
+
 @lru_cache(maxsize=2)
-def _library_runs(path: str) -> KnownRuns:
-    library = Tokenizer.from_file(path)
-    return KnownRuns(lambda run: library.encode(run, add_special_tokens=False).ids)
+def _library_runs(path: str) -> LibraryRuns:
+    return LibraryRuns(path)
 
 
-def library_encoder(tokenizer_dir: str | None = None) -> KnownRuns:
-    """Encodes by the ``tokenizers`` library, for callers that need only the ids."""
+def library_encoder(tokenizer_dir: str | None = None) -> LibraryRuns:
+    """This process's encoder by the library."""
     return _library_runs(vocabulary_path(tokenizer_dir))
 
 
