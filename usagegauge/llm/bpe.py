@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -170,17 +171,17 @@ class TextEncoder:
         self.tokens = {i: t for t, i in self.library.get_vocab(with_added_tokens=True).items()}
         self.latin_pieces = _latin_pattern(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
         self.encode = KnownRuns(self._run).encode
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> array:
         """Ids of a lower-case Latin piece, which is remembered: it may stand in many runs."""
         ids = self.known.get(piece)
         if ids is None:
             if len(self.known) >= CACHE_SIZE:
                 self.known.clear()
             as_bytes = piece if piece.isascii() and piece.isprintable() else self.bytes_of.pre_tokenize_str(piece)[0][0]
-            ids = self.known[piece] = self.pieces.encode(as_bytes)
+            ids = self.known[piece] = array("i", self.pieces.encode(as_bytes))
         return ids
 
     def _run(self, run: str) -> list[int]:
