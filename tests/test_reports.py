@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,16 @@ def test_trailing_days(spark):
     assert sorted(r["timestamp"].day for r in kept) == list(range(4, 12))
 
 
+def test_trailing_days_reads_only_their_partitions(spark, tmp_path):
+    days = [dt.datetime(2026, 1, d, 12) for d in range(1, 12)]
+    df = requests(spark, [("a", "m", 1, 1, 0.0, 1, t) for t in days])
+    df.withColumn("event_date", F.to_date("timestamp")).write.partitionBy("event_date").parquet(str(tmp_path / "t"))
+    kept = D.trailing_days(spark.read.parquet(str(tmp_path / "t")), 7)
+    assert sorted(r["timestamp"].day for r in kept.collect()) == list(range(4, 12))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= ", plan)
+
+
 def test_error_rate_by_model(spark):
     req = requests(spark, [("a", "m1", 1, 1, 0.0, 1), ("a", "m1", 1, 1, 0.0, 1)])
     err = spark.createDataFrame(

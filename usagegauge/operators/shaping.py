@@ -13,9 +13,11 @@ def trailing_days(api_requests: DataFrame, n: int = 7) -> DataFrame:
 
     ``max_date`` is the latest request date in the data, computed as a scalar
     subquery, so the plan stays lazy and nothing passes through the driver.
+    A table read from the warehouse is filtered by its ``event_date`` partitions
+    (the same UTC date), so older folders are not read.
     """
-    max_date = api_requests.agg(F.max(utc_date("timestamp"))).scalar()
-    d = utc_date("timestamp")
+    d = F.col("event_date") if "event_date" in api_requests.columns else utc_date("timestamp")
+    max_date = api_requests.agg(F.max(d)).scalar()
     return api_requests.filter((d >= F.date_sub(max_date, int(n))) & (d <= max_date))
 
 
