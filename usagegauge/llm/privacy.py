@@ -7,12 +7,15 @@ with that identifier is set in relation to the information the identifier itself
 carries.  A share near 1 means that knowing the term is as good as knowing the
 identifier (a rare name beside one address); common words stay near 0.  Terms over
 a lower threshold are generalised, those over a higher one removed.
+
+Copies say nothing new, so a text with copies or slightly edited copies counts by
+its share of them: however often a text is repeated, it adds up to about one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagegauge.llm.near_duplicates import shingle_set
 from usagegauge.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,9 +38,13 @@ GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 NEAR_WORDS = 16
 
 #: Independent texts in which a term must stand near an identifier.  Copies and
-#: edited copies of one text count as one, and half the texts must be independent.
+#: edited copies of one text count as one.
 MIN_INDEPENDENT = 3
 
+#: Minimum shingle hashes of a text, and how many of them its copies share.
+#: Texts that have only a long passage in common share fewer.
+MINIMA, SHARED_MINIMA = 32, 24
+
 #: Bits of the filter that spares terms which cannot disclose anything.
 FILTER_BITS = 1 << 22
 
@@ -49,6 +57,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile("[0-9]+")
 _TERM = re.compile(r"[^\W\d_]{3,}")
+_FACTORS = np.random.default_rng(87).integers(1, 2**63, size=(MINIMA, 1), dtype=np.uint64) | np.uint64(1)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -119,20 +128,42 @@ def _hidden(text: str, spans: list[tuple[str, int, int]]) -> str:
     return text
 
 
-def _neighbours(text: str | None) -> Iterator[tuple[int, str, int]]:
-    """Each identifier (as a hash) with the terms near it and the text's minimum shingle hash."""
+def _neighbours(text: str | None) -> set[tuple[int, str]]:
+    """Each identifier (as a hash) with the terms near it, and once with an empty term."""
     spans = identifiers(text)
     if not spans:
-        return
+        return set()
     terms = list(_TERM.finditer(_hidden(text, spans).lower()))
     words, starts = [t[0] for t in terms], np.array([t.start() for t in terms])
-    lowest = min((xxhash.xxh3_64_intdigest(" ".join(words[i: i + 3])) >> 1 for i in range(len(words))), default=0)
+    found = set()
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else re.sub("[^0-9.]", "", text[start:end])
         own = xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1
         at = int(np.searchsorted(starts, start))
-        for term in set(words[max(0, at - NEAR_WORDS): at + NEAR_WORDS]):
-            yield own, term, lowest
+        found.update((own, term) for term in ["", *words[max(0, at - NEAR_WORDS): at + NEAR_WORDS]])
+    return found
+
+
+def _copied(df: DataFrame, text: str) -> DataFrame:
+    """Texts with copies or edited copies: ``digest``, ``rows`` with that text, ``weight`` of each row.
+
+    The weight is one over the number of rows that share three quarters of the
+    text's minimum shingle hashes.
+    """
+    @F.pandas_udf("array<long>")
+    def minima(texts: pd.Series) -> pd.Series:
+        sets = (shingle_set(t) for t in texts)
+        return pd.Series([(s * _FACTORS).min(axis=1).view(np.int64) if len(s) else None for s in sets], dtype=object)
+
+    signed = written(df.select(F.xxhash64(text).alias("digest"), minima(F.col(text)).alias("minima"))
+                     .groupBy("digest").agg(F.count("*").alias("rows"), F.first("minima").alias("minima")), "minima")
+    each = signed.select("digest", "rows", F.explode("minima").alias("minimum"))
+    shared = each.groupBy("minimum").agg(F.sum("rows").alias("sharing")).where("sharing > 1")
+    return written(each.join(shared, "minimum").groupBy("digest", "rows")
+                   .agg(F.sort_array(F.collect_list("sharing")).alias("sharing"))
+                   .where(F.size("sharing") >= SHARED_MINIMA)
+                   .select("digest", "rows", (1 / F.col("sharing")[F.size("sharing") - SHARED_MINIMA]).alias("weight"))
+                   .where("weight < 1"), "copied")
 
 
 def _bit(term: str) -> int:
@@ -165,33 +196,41 @@ def disclosing_terms(df: DataFrame, text: str = "text", key: str = "doc_id", min
                      threshold: float = GENERALISE_FROM) -> DataFrame:
     """Terms with the largest share of an identifier's information they disclose.
 
-    All counts are of texts in the whole table: those with the identifier, those
-    with the term, and those with the term near the identifier.
+    All counts are of independent texts in the whole table: those with the
+    identifier, those with the term, and those with the term near the identifier.
+    Copies add to none of them, so they neither make a term disclosing nor hide one.
     """
-    @F.udf("array<struct<identifier:long,term:string,origin:long>>", useArrow=True)
-    def neighbours(t: str | None) -> list[tuple[int, str, int]]:
+    @F.udf("array<struct<identifier:long,term:string>>", useArrow=True)
+    def neighbours(t: str | None) -> list[tuple[int, str]]:
         return list(_neighbours(t))
 
-    near = written(df.select(F.xxhash64(key, text).alias("row"), F.explode(neighbours(text)).alias("n"))
-                   .select("row", "n.*"), "near")
-    n_texts = df.count()
-    with_identifier = (near.select("row", "identifier").distinct().groupBy("identifier")
-                       .agg(F.count("*").alias("n_identifier")))
-    # by origin first, so that a frequent identifier is counted in many tasks
-    together = (near.groupBy("identifier", "term", "origin").agg(F.countDistinct("row").alias("n"))
-                .groupBy("identifier", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("independent"))
-                .where((F.col("independent") >= min_independent) & (2 * F.col("independent") >= F.col("n_both"))))
+    copied = _copied(df, text)
+    weights = copied.select("digest", "weight")
+    weight = F.coalesce("weight", F.lit(1.0))
+    near = written(df.select(F.xxhash64(text).alias("digest"), F.explode(neighbours(text)).alias("n"))
+                   .join(weights, "digest", "left").select("n.*", weight.alias("weight"))
+                   .groupBy("identifier", "term").agg(F.sum("weight").alias("n")), "near")
+    n_texts = df.count() - (copied.agg(F.sum(F.col("rows") * (1 - F.col("weight")))).first()[0] or 0)
+    with_identifier = near.where("term = ''").select("identifier", F.col("n").alias("n_identifier"))
+    # sums of fractions may fall short of a whole number by rounding
+    together = (near.where((F.col("term") != "") & (F.col("n") >= min_independent - 1e-6))
+                .select("identifier", "term", F.col("n").alias("n_both")))
     pairs = written(together.join(with_identifier, "identifier"), "pairs")
     packed = _filter(pairs)
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bool] = {}
         for batch in batches:
-            counts = Counter(w for t in batch["text"] for w in {m[0] for m in _terms_in(t, packed, known)})
+            counts: dict[str, float] = defaultdict(float)
+            for t, own in zip(batch["text"], batch["weight"]):
+                for w in {m[0] for m in _terms_in(t, packed, known)}:
+                    counts[w] += own
             yield pd.DataFrame({"term": pd.Series(list(counts), dtype=object),
-                                "n": pd.Series(list(counts.values()), dtype="int64")})
+                                "n": pd.Series(list(counts.values()), dtype="float64")})
 
-    with_term = (df.select(F.col(text).alias("text")).mapInPandas(count_terms, "term string, n long")
+    with_term = (df.select(F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
+                 .join(weights, "digest", "left").select("text", weight.alias("weight"))
+                 .mapInPandas(count_terms, "term string, n double")
                  .groupBy("term").agg(F.sum("n").alias("n_term")))
     # log(n n_both / (n_term n_identifier)) / log(n / n_identifier)
     carried = F.log(F.lit(n_texts) / F.col("n_identifier"))
