@@ -34,8 +34,10 @@ KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = "term", "name"
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 
-#: A term counts as near an identifier within this many words of it.
-NEAR_WORDS = 16
+#: A term counts as near an identifier within this many words of it.  Words of
+#: one or two letters are terms as well (names such as Li or Ng) but do not use up
+#: this distance.
+NEAR_WORDS, SHORT_WORD = 16, 2
 
 #: Independent texts in which a term must stand near an identifier.  Copies and
 #: edited copies of one text count as one.
@@ -56,7 +58,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile("[0-9]+")
-_TERM = re.compile(r"[^\W\d_]{3,}")
+_TERM = re.compile(r"[^\W\d_]+")
 _FACTORS = np.random.default_rng(87).integers(1, 2**63, size=(MINIMA, 1), dtype=np.uint64) | np.uint64(1)
 
 
@@ -134,13 +136,17 @@ def _neighbours(text: str | None) -> set[tuple[int, str]]:
     if not spans:
         return set()
     terms = list(_TERM.finditer(_hidden(text, spans).lower()))
-    words, starts = [t[0] for t in terms], np.array([t.start() for t in terms])
+    words = [t[0] for t in terms]
+    long = [i for i, w in enumerate(words) if len(w) > SHORT_WORD]
+    starts = np.array([terms[i].start() for i in long])
     found = set()
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else re.sub("[^0-9.]", "", text[start:end])
         own = xxhash.xxh3_64_intdigest(f"{kind}:{value}") >> 1
         at = int(np.searchsorted(starts, start))
-        found.update((own, term) for term in ["", *words[max(0, at - NEAR_WORDS): at + NEAR_WORDS]])
+        first = long[at - NEAR_WORDS] if at > NEAR_WORDS else 0
+        end_of_reach = long[at + NEAR_WORDS] if at + NEAR_WORDS < len(long) else len(words)
+        found.update((own, term) for term in ["", *words[first:end_of_reach]])
     return found
 
 
