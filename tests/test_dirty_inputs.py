@@ -75,6 +75,16 @@ def test_bad_message_keeps_its_siblings(spark, bad):
     assert (err["stage"], err["raw"], err["item_pos"]) == ("message", bad, 0)
 
 
+@pytest.mark.parametrize("other", [7, "text", json.dumps({"message": "{}"}), None, True, [1], [{"message": "{}"}]])
+def test_element_that_is_no_object_keeps_its_siblings(spark, other):
+    good = json.loads(batch(event(), event()))["logEvents"]
+    line = json.dumps({"logStream": "c-1", "logEvents": [good[0], other, good[1]]})
+    ex = export(spark, [line])
+    assert [r["item_pos"] for r in L.explode_log_events(ex.log_lines).orderBy("item_pos").collect()] == [0, 2]
+    assert L.scan_log_batches(ex.log_lines).first()["n_items"] == 3
+    assert ex.events.count() == 2
+
+
 def test_inline_message_loads(spark):
     ex = export(spark, [batch(event(), raw=True)])
     items = L.explode_log_events(ex.log_lines).collect()

@@ -91,8 +91,29 @@ def read_log_lines(spark: SparkSession, path: str, min_partitions: int | None =
 
 def parse_lines(log_lines: DataFrame) -> DataFrame:
     """Non-blank lines with their parsed batch (``batch`` NULL on parse error)."""
-    return with_json_object(log_lines.filter(~F.col("line").rlike(BLANK_PATTERN)),
-                            F.col("line"), BATCH_TYPE, "batch")
+    parsed = with_json_object(log_lines.filter(~F.col("line").rlike(BLANK_PATTERN)),
+                              F.col("line"), BATCH_TYPE, "batch")
+    events = F.col("batch.logEvents")
+    mixed = F.when(F.col("batch").isNotNull() & events.isNull(), _mixed_items(F.col("line")))
+    # inside a generator for the reason given at with_json_object
+    return (parsed.select("*", F.inline(F.array(F.struct(mixed.alias("_mixed")))))
+            .withColumn("batch", F.when(F.col("batch").isNotNull(),
+                                        F.col("batch").withField("logEvents", F.coalesce(events, "_mixed"))))
+            .drop("_mixed"))
+
+
+def _mixed_items(line: Column) -> Column:
+    """Items of a ``logEvents`` array that also holds elements other than objects.
+
+    One such element makes the parse as an array of structs drop the whole
+    array.  Here each element is parsed by itself, and those that are not
+    objects become NULL items.  The variants tell an object from text that looks
+    like one; they are NULL where an object repeats a key.
+    """
+    texts = F.from_json(line, "logEvents array<string>", JSON_OPTIONS)["logEvents"]
+    kinds = F.from_json(line, "logEvents array<variant>", JSON_OPTIONS)["logEvents"]
+    return F.transform(texts, lambda text, i: F.when(kinds.isNull() | _is_object(kinds[i]),
+                                                     F.from_json(text, ITEM_TYPE, JSON_OPTIONS)))
 
 
 def _message_text(message: Column) -> Column:
