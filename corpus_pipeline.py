@@ -30,9 +30,22 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near duplicates.
+
+    Documents without an id, and different texts under one id, are documents of
+    their own: a number made from id and text stands in for their id.
+    """
+    unclear = written(docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+                      .select(F.col("doc_id").alias("__unclear")), "unclear-ids")
+    # positive and large, so that a document with an id of its own is kept first
+    stand_in = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(1 << 62))
+    clear = F.col("doc_id").isNotNull() & F.col("__unclear").isNull()
+    numbered = (docs.join(unclear, F.col("doc_id") == F.col("__unclear"), "left")
+                .withColumn("__key", F.when(clear, F.col("doc_id")).otherwise(stand_in)).drop("__unclear"))
+    if not unclear.isEmpty():
+        numbered = written(numbered.dropDuplicates(["__key"]), "numbered")
+    kept = near_duplicates.near_duplicate_components(numbered, key="__key").where("kept").select("__key")
+    return numbered.join(kept, "__key", "left_semi").select(*COLUMNS)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -248,9 +248,9 @@ def disclosing_terms(df: DataFrame, text: str = "text", key: str = "doc_id", min
 def find_disclosures(df: DataFrame, text: str = "text", key: str = "doc_id", into: str = "spans") -> DataFrame:
     """Identifiers and disclosing terms of every whole text.
 
-    Returns ``key``, ``identifiers`` and ``into``: the identifiers together with
-    the terms (kind ``term``: to generalise, ``name``: to remove) outside them,
-    by start.  Null and empty texts have none, and a table without repeated
+    Returns ``key``, ``digest`` (of the text), ``identifiers`` and ``into``: the
+    identifiers together with the terms (kind ``term``: to generalise, ``name``:
+    to remove) outside them, by start.  Null and empty texts have none, and a table without repeated
     identifiers has no disclosing terms.  Rows that repeat a key are kept.
     """
     terms = written(disclosing_terms(df, text, key), "terms")
@@ -279,13 +279,14 @@ def find_disclosures(df: DataFrame, text: str = "text", key: str = "doc_id", int
         s["start"].alias("start"), F.array_position(F.lit([*KINDS, GENERALISE, REMOVE]), s["kind"]).alias("rank"),
         s["kind"].alias("kind"), s["end"].alias("end")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return joined.select(base[key], "identifiers", in_order.alias(into))
+    return joined.select(base[key], base["digest"], "identifiers", in_order.alias(into))
 
 
 def sanitise(df: DataFrame, spans: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Replaces identifiers and general terms by their kind, and drops removed terms.
 
-    ``spans`` has ``key`` and ``spans`` as ``find_disclosures`` returns them.
+    ``spans`` has ``key``, ``digest`` and ``spans`` as ``find_disclosures`` returns
+    them; a row takes the spans of its own key and text.
     Overlapping spans are replaced together.  Null texts stay null.
     """
     @F.udf("string", useArrow=True)
@@ -300,7 +301,8 @@ def sanitise(df: DataFrame, spans: DataFrame, text: str = "text", key: str = "do
             at = max(at, end)
         return "".join([*out, t[at:]])
 
-    own = spans.where(F.size("spans") > 0).select(F.col(key).alias("__key"), F.col("spans").alias("__spans"))
-    own = own.dropDuplicates(["__key"])
-    return (df.join(own, F.col(key).eqNullSafe(F.col("__key")), "left")
-            .withColumn(text, clean(text, "__spans")).drop("__key", "__spans"))
+    own = spans.where(F.size("spans") > 0).select(F.col(key).alias("__key"), F.col("digest").alias("__digest"),
+                                                    F.col("spans").alias("__spans"))
+    own = own.dropDuplicates(["__key", "__digest"])
+    same = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(text) == F.col("__digest"))
+    return df.join(own, same, "left").withColumn(text, clean(text, "__spans")).drop("__key", "__digest", "__spans")
