@@ -23,8 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps documents in which one language is likelier than all others together."""
+    """Keeps documents in which one language is likelier than all others together.
+
+    If no document names its language, there is nothing to judge by, and all
+    documents with letters are kept.
+    """
     model = language.fit(docs, F.col("lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = language.identify(docs, model, language="__lang", score="__score")
     return found.where((F.col("__lang") != language.UNDETERMINED) & (F.col("__score") >= 0.5)).select(*COLUMNS)
 

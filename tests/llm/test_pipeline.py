@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on documents without ids or with repeated ids."""
+"""Stages of the corpus pipeline on documents without ids, with repeated ids or without languages."""
 
 import random
 
@@ -31,3 +31,8 @@ def test_each_text_under_one_id_loses_its_own_personal_data(spark):
     clean = corpus_pipeline.remove_personal_data(spark, docs, "").collect()
     assert sorted(r.text for r in clean) == ["mail <email>", "nothing here", "or <email> now", "see also <ip>",
                                              "write to <email>"]
+
+
+def test_documents_are_kept_when_no_language_is_known(spark):
+    docs = documents(spark, [(1, "plain words"), (2, "漢字"), (3, "123 ?!"), (4, "")])
+    assert {r.doc_id for r in corpus_pipeline.drop_unidentified(spark, docs, "").collect()} == {1, 2}
