@@ -6,11 +6,14 @@ piece or query, with digests in place of long texts and lists.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagegauge.llm import (bpe, chats, fingerprints, language, near_duplicates, neighbours, packing, privacy,
-                                secret_scan, toxicity)
+                            repeats, search, secret_scan, toxicity)
+from usagegauge.llm import vector_codes as vector_codes_of
 from usagegauge.llm.tables import read_table
 
 
@@ -112,3 +115,27 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transcripts of all logged conversations that no longer one begins with."""
     return chats.chat_transcripts(read_table(spark, source_dir, "conversations"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short code of every vector, with its error and that of all vectors of its label."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes_of.compress_vectors(vectors)
+    per_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(per_label, coded["label"].eqNullSafe(per_label["label"]))
+            .select("vec_id", F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+                    "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere too."""
+    found = repeats.remove_repeated_passages(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"),
+                                   read_table(spark, source_dir, "benchmark"))
