@@ -251,3 +251,21 @@ def test_prompt_text_never_kept(spark):
     ex, _ = one_event(spark, ev)
     row = ex.loaded("user_prompts").first()
     assert row["prompt_length"] == 12 and "prompt" not in ex.loaded("user_prompts").columns
+
+
+@pytest.mark.parametrize("inline", [False, True])
+def test_values_keep_their_text_and_repeated_keys_their_last_value(spark, inline):
+    attributes = ('{"a": 12.50, "b": 1e3, "c": -0, "d": true, "e": null, "f": "x\\": 1.0", "g": 7, "g": 123456789012345678901234567890, '
+                  '"h": "1", "h": "2"}')
+    message = f'{{"body": "code_assistant.other", "body": "code_assistant.last", "attributes": {attributes}}}'
+    line = f'{{"logEvents": [{{"id": "1", "timestamp": 5, "message": {message if inline else json.dumps(message)}}}]}}'
+    row = export(spark, [line]).events.first()
+    assert row["attributes"] == {"a": "12.50", "b": "1e3", "c": "-0", "d": "true", "e": None, "f": 'x": 1.0',
+                                 "g": "123456789012345678901234567890", "h": "2"}
+    assert (row["body"], row["log_ts"], row["inline"]) == ("code_assistant.last", 5, inline)
+
+
+def test_long_text_around_a_number(spark):
+    text = 'a "quoted" \\ word ' * 100_000
+    message = json.dumps({"body": "b", "attributes": {"before": text, "n": "N", "after": text}}).replace('"N"', "1.50")
+    assert export(spark, [batch(message, raw=True)]).events.first()["attributes"] == {"before": text, "n": "1.50", "after": text}

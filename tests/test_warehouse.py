@@ -1,18 +1,25 @@
 """Loading into a warehouse folder: full refresh, incremental runs, table writes."""
 
+import csv
 import datetime as dt
 import json
 import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, spark_rows
 from usagegauge.config import ALL_TABLES, FACT_TABLES
+from usagegauge.operators.common import filter_date_range
 from usagegauge.plans import warehouse as W
+from usagegauge.plans.dashboard import refresh_dashboard
 from usagegauge.plans.pipeline import LogExport
+from usagegauge.sources.log_files import read_log_files
 from usagegauge.sources.log_lines import read_log_lines
 from usagegauge.sources.roster import RosterError, load_employee_roster, read_staff_roster
+from usagegauge.streaming.bus import bus_stream, load_available_messages
 
 LOADED_AT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -58,16 +65,18 @@ def test_rerun_replaces(spark, raw, full):
     again = {r["table_name"]: r["row_count"] for r in
              W.ingest_telemetry(spark, *raw, root, loaded_at=LOADED_AT).collect()}
     assert again == counts
-    assert W.Warehouse(spark, root).commits().select("snapshot_id").distinct().count() == 2
+    wh = W.Warehouse(spark, root)
+    assert len(wh.commits()) == 2
+    # the replaced parts are named for removal, and staged events are gone
+    assert len(wh.superseded()) == len([p for p in wh.parts()])
+    assert not os.listdir(f"{root}/_staging")
 
 
 def test_quarantine_and_errors_written(spark, full):
-    root, _ = full
-    snap = W.Warehouse(spark, root).current_snapshot()
-    base = f"{root}/snapshots/{snap}"
-    q = spark.read.parquet(f"{base}/_quarantine_events")
-    assert q.count() > 0 and q.filter(F.size("errors") == 0).count() == 0
-    assert spark.read.parquet(f"{base}/_parse_errors").count() > 0
+    wh = W.Warehouse(spark, full[0])
+    rejected = wh.quarantine().filter("NOT counted")
+    assert rejected.count() > 0 and rejected.filter(F.size("errors") == 0).count() == 0
+    assert wh.parse_errors().count() > 0
 
 
 def test_fail_mode_writes_nothing(spark, raw, tmp_path):
@@ -75,7 +84,7 @@ def test_fail_mode_writes_nothing(spark, raw, tmp_path):
     from usagegauge.operators.validation import InvalidEventError
     with pytest.raises(InvalidEventError):
         W.ingest_telemetry(spark, *raw, root, on_invalid="fail", loaded_at=LOADED_AT)
-    assert W.Warehouse(spark, root).current_snapshot() is None
+    assert W.Warehouse(spark, root).commits() == []
 
 
 def test_duplicate_roster_fails(spark, raw, tmp_path):
@@ -86,60 +95,140 @@ def test_duplicate_roster_fails(spark, raw, tmp_path):
         load_employee_roster(raw[1].withColumn("level", F.lit(None).cast("string")), LOADED_AT)
 
 
-def test_incremental_equals_full_refresh(spark, raw, full, tmp_path):
+def counts(df):
+    return {r["table_name"]: r["row_count"] for r in df.collect()}
+
+
+def assert_same_tables(spark, wh, other):
+    for t in (*FACT_TABLES, "sessions"):
+        assert_same_rows(spark_rows(wh.read(t).drop("event_date")), spark_rows(other.read(t).drop("event_date")))
+    assert wh.read("employees").count() == other.read("employees").count()
+
+
+def test_new_files_continue_a_full_load(spark, raw, full, tmp_path, monkeypatch):
     lines, roster = raw
-    root = str(tmp_path / "inc")
-    wh = W.IncrementalWarehouse(spark, root)
-    n_files = lines.select("file_path").distinct().count()
-    per_run = max(1, n_files // 4)
-    assert wh.run(lines, roster, LOADED_AT, per_run) == per_run
+    files = [r[0] for r in lines.select("file_path").distinct().orderBy("file_path").collect()]
+    late = F.col("file_path").isin(files[::3])
+    wh = W.Warehouse(spark, str(tmp_path / "w"))
+    wh.load_export(lines.filter(~late), roster, loaded_at=LOADED_AT)
+    half = len(files[::3]) // 2
+    assert wh.load_new_files(lines, roster, LOADED_AT, half) == half
+
     # a run that stops before its commit leaves nothing visible
-    wh.run(lines, roster, LOADED_AT, per_run, stop_before_commit=True)
-    loaded = 0
-    while True:
-        n = wh.run(lines, roster, LOADED_AT, per_run)
-        loaded += n
-        if n == 0:
-            break
-    assert loaded + per_run == n_files
-    full_wh = W.Warehouse(spark, full[0])
-    for t in FACT_TABLES:
-        assert_same_rows(spark_rows(wh.read(t)), spark_rows(full_wh.read(t).drop("event_date")))
-    assert_same_rows(spark_rows(wh.read("sessions")),
-                     spark_rows(full_wh.read("sessions").drop("event_date")))
-    assert wh.read("employees").count() == full_wh.read("employees").count()
+    before = counts(wh.table_stats())
+    with monkeypatch.context() as m:
+        m.setattr(W.Warehouse, "commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.load_new_files(lines, roster, LOADED_AT)
+    assert counts(wh.table_stats()) == before
+    assert wh.load_new_files(lines, roster, LOADED_AT) == len(files[::3]) - half
+    assert wh.load_new_files(lines, roster, LOADED_AT) == 0
+    other = W.Warehouse(spark, full[0])
+    assert_same_tables(spark, wh, other)
+
+    # merging the parts changes nothing, and loads go on afterwards
+    wh.compact()
+    assert len([p for p in wh.parts() if p["table_name"] == "api_requests"]) == 1
+    assert_same_tables(spark, wh, other)
+    assert wh.load_new_files(lines, roster, LOADED_AT) == 0
 
 
-def test_incremental_picks_up_late_files(spark, raw, tmp_path):
+def test_incremental_load_of_everything(spark, raw, full, tmp_path):
     lines, roster = raw
-    root = str(tmp_path / "late")
-    first_files = lines.select("file_path").distinct().orderBy("file_path").limit(3)
-    early = lines.join(first_files, "file_path", "left_anti")
-    W.ingest_incremental(spark, early, roster, root, loaded_at=LOADED_AT)
-    counts = {r["table_name"]: r["row_count"] for r in
-              W.ingest_incremental(spark, lines, roster, root, loaded_at=LOADED_AT).collect()}
-    ex = LogExport(lines)
-    assert counts["api_requests"] == ex.loaded("api_requests").count()
-    assert counts["sessions"] == ex.sessions().count()
+    assert counts(W.ingest_incremental(spark, lines, roster, str(tmp_path / "i"), loaded_at=LOADED_AT)) == full[1]
+
+
+def test_replayed_quarantine_equals_keeping_all_events(spark, raw, tmp_path):
+    lines, roster = raw
+    wh, kept = W.Warehouse(spark, str(tmp_path / "a")), W.Warehouse(spark, str(tmp_path / "b"))
+    wh.load_export(lines, roster, loaded_at=LOADED_AT)
+    kept.load_export(lines, roster, "keep", loaded_at=LOADED_AT)
+    for _ in range(2):
+        wh.replay_quarantine()
+        assert_same_tables(spark, wh, kept)
+        same = ["line_id", "item_pos", "body", "errors", "counted"]
+        assert_same_rows(spark_rows(wh.quarantine(), same), spark_rows(kept.quarantine(), same))
+    assert len(wh.commits()) == 2
+
+
+def test_erased_people_leave_no_trace(spark, raw, tmp_path):
+    lines, roster = raw
+    root = str(tmp_path / "w")
+    wh = W.Warehouse(spark, root)
+    wh.load_export(lines, roster, loaded_at=LOADED_AT)
+    before, gone = counts(wh.table_stats()), "build-agent@corp.example"
+    assert set(wh.erase_users(["nobody@corp.example"]).values()) == {0}
+    ids = {r[0] for r in wh.read("api_requests").filter(F.lower("email") == gone).select("user_id").collect()} - {""}
+    removed = wh.erase_users([gone.upper()])
+    after = counts(wh.table_stats())
+    assert removed["api_requests"] > 0 and removed["sessions"] > 0 and removed["employees"] == 1
+    assert {t: removed[t] + after[t] for t in after} == before
+    assert set(wh.erase_users([gone]).values()) == {0}
+    # no stored file holds the address or an id any more
+    stored = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+    for path in stored:
+        text = str(pq.read_table(path, partitioning=None).to_pylist()).lower()
+        assert gone not in text and not any(i.lower() in text for i in ids), path
 
 
-def test_compacted_sessions_equal_merged_runs(spark, raw, full, tmp_path):
+def test_both_sources_in_any_order(spark, raw, data_root, tmp_path):
     lines, roster = raw
-    files = lines.select("file_path").distinct().orderBy("file_path")
-    late = files.limit(2)
-    root = str(tmp_path / "compact")
-    wh = W.IncrementalWarehouse(spark, root)
-    W.ingest_incremental(spark, lines.join(late, "file_path", "left_anti"), roster, root,
-                         files_per_run=10, loaded_at=LOADED_AT)
-    before = spark_rows(wh.read("sessions"))
-    assert wh.compact_sessions() == len(before)
-    assert_same_rows(spark_rows(wh.read("sessions")), before)
-    # runs after a compaction add to it; a second compaction covers them too
-    W.ingest_incremental(spark, lines, roster, root, loaded_at=LOADED_AT)
-    full_sessions = spark_rows(W.Warehouse(spark, full[0]).read("sessions").drop("event_date"))
-    assert_same_rows(spark_rows(wh.read("sessions")), full_sessions)
-    wh.compact_sessions()
-    assert_same_rows(spark_rows(wh.read("sessions")), full_sessions)
+    messages = spark.read.parquet(os.path.join(data_root, "odd", "bus_messages.parquet"))
+    bus = str(tmp_path / "bus")
+    messages.repartition(3).write.parquet(bus)
+    first, second = W.Warehouse(spark, str(tmp_path / "a")), W.Warehouse(spark, str(tmp_path / "b"))
+    first.load_export(lines, roster, loaded_at=LOADED_AT)
+    load_available_messages(first, bus_stream(spark, bus, max_files_per_trigger=2))
+    load_available_messages(second, bus_stream(spark, bus))
+    second.load_export(lines, roster, loaded_at=LOADED_AT)
+    load_available_messages(second, bus_stream(spark, bus))
+    assert_same_tables(spark, first, second)
+    own, other, both = (counts(first.table_stats(s)) for s in ("export", "bus", None))
+    assert all(own[t] + other[t] == both[t] for t in FACT_TABLES) and other["api_requests"] > 0
+    assert sum(r[0] for r in first.read("sessions").select("event_count").collect()) == sum(
+        r[0] for s in ("export", "bus") for r in first.read("sessions", s).select("event_count").collect())
+
+
+def test_stored_dashboard(spark, full):
+    wh = W.Warehouse(spark, full[0])
+    for span in ((None, None), ("2026-02-01", "2026-02-10"), ("1999-01-01", "1999-01-02")):
+        found = {r["report"]: r for r in refresh_dashboard(wh, *span).collect()}
+        total = wh.read_report("overview_metrics").first()["total_requests"]
+        assert len(found) == 15 and total == filter_date_range(wh.read("api_requests"), *span).count()
+        for name in ("daily_token_usage", "tokens_by_practice", "usage_heatmap", "tokens_by_level", "error_rate_by_day"):
+            assert found[name]["item_count"] == total
+            assert wh.read_report(name).count() == found[name]["row_count"]
+
+
+def test_raw_files_give_the_same_tables(spark, raw, full, tmp_path):
+    lines, roster = raw
+    expected, folder = {}, tmp_path / "files"
+    for r in sorted(lines.collect(), key=lambda r: (r["file_path"], r["line_no"], r["line_id"])):
+        expected.setdefault(r["file_path"], []).append(r["line"])
+    for path, texts in expected.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("".join(t + "\n" for t in texts), encoding="utf-8", newline="")
+    with open(tmp_path / "roster.csv", "w", encoding="utf-8", newline="") as f:
+        csv.writer(f).writerows([roster.columns, *roster.collect()])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # many splits in each file
+    try:
+        read = read_log_files(spark, str(folder))
+        broken = {p: re.split("\r\n|\n|\r", "".join(t + "\n" for t in texts))[:-1] for p, texts in expected.items()}
+        assert sorted((r["file_path"], r["line_no"], r["line"]) for r in read.collect()) == sorted(
+            (p, i + 1, t) for p, texts in broken.items() for i, t in enumerate(texts))
+        root = str(tmp_path / "w")
+        report = {r["file_path"]: r for r in W.ingest_export_files(
+            spark, str(folder), str(tmp_path / "roster.csv"), root, loaded_at=LOADED_AT).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {p: r["line_count"] for p, r in report.items()} == {p: len(t) for p, t in broken.items()}
+    wh = W.Warehouse(spark, root)
+    assert sum(r["fact_rows"] for r in report.values()) == sum(wh.read(t).count() for t in FACT_TABLES)
+    if broken == expected:
+        assert counts(wh.table_stats()) == full[1]
+    errors = wh.parse_errors().groupBy("file_path").count().collect()
+    assert {r[0]: r[1] for r in errors} == {p: r["error_count"] for p, r in report.items() if r["error_count"]}
+    assert all((r["first_error_line"] is None) == (r["error_count"] == 0) for r in report.values())
 
 
 def test_write_table_modes(spark, tmp_path):

@@ -148,3 +148,13 @@ def extract_session_info(passed: DataFrame, keys: list | None = None) -> DataFra
         _res("os.type").alias("os_type"), _res("os.version").alias("os_version"),
         _res("host.arch").alias("host_arch"), _res("host.name").alias("host_name"),
         _res("service.version").alias("service_version"))
+
+
+def not_loadable_event(prefix: str = DEFAULT_EVENT_PREFIX) -> Column:
+    """Whether an event belongs to a fact table but lacks a value its rows require."""
+    found = F.lit(False)
+    for table, event_type in _TABLE_TYPES.items():
+        typed = typed_columns(table)
+        lacks = reduce(lambda a, b: a | b, [typed[c].isNull() for c in REQUIRED_COLUMNS[table]])
+        found = F.when(F.col("body") == F.lit(body_of(event_type, prefix)), lacks).otherwise(found)
+    return found

@@ -18,6 +18,7 @@ from usagegauge.operators import metrics as M
 from usagegauge.operators import reports as R
 from usagegauge.operators import shaping as D
 from usagegauge.operators import trends as X
+from usagegauge.operators import turns as U
 from usagegauge.operators import validation as V
 from usagegauge.operators.common import filter_date_range, match_employees
 from usagegauge.operators.extraction import parse_event_times, route_events as _route
@@ -352,6 +353,32 @@ def weekly_adoption_by_practice(spark, source_dir):
     return X.weekly_adoption_by_practice(t.api_requests, t.employees)
 
 
+@job
+def prompt_turns(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return U.prompt_turns(t.user_prompts, t.api_requests, t.tool_results, t.api_errors)
+
+
+@job
+def prompt_to_request_latency(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return U.prompt_to_request_latency(t.user_prompts, t.api_requests)
+
+
+@job
+def monthly_chargeback(spark, source_dir):
+    from usagegauge.operators.billing import monthly_chargeback as charge
+    requests = log_export(spark, source_dir).loaded_with_ids("api_requests")
+    return charge(requests, _tables(spark, source_dir).employees)
+
+
+@job
+def forecast_daily_tokens(spark, source_dir, start_date="2026-01-01", end_date="2026-03-31"):
+    from usagegauge.operators.forecast import forecast_daily_tokens as forecast
+    t = _tables(spark, source_dir)
+    return forecast(t.api_requests, t.employees, start_date, end_date)
+
+
 # --- metrics and series -----------------------------------------------------
 
 @job
@@ -534,6 +561,71 @@ def ingest_incremental(spark, source_dir, runs=3, warehouse_dir=None):
     return W.ingest_incremental(spark, lines, roster, root, files_per_run=per_run)
 
 
+@job
+def continue_full_load(spark, source_dir, cutoff="2026-02-15 00:00:00", runs=2, warehouse_dir=None):
+    """A full load of the files landed before ``cutoff`` (UTC), then all others in further runs.
+
+    Returns the rows per table after the full load and after the last run.
+    """
+    lines, roster = _raw(spark, source_dir)
+    wh = W.Warehouse(spark, warehouse_dir or output_dir(spark, "warehouse"))
+    files = lines.groupBy("file_path").agg((F.min("landed_at") < F.lit(cutoff).cast("timestamp")).alias("early"))
+    early = lines.join(files.filter("early"), "file_path", "left_semi")
+    wh.load_export(early, roster)
+    before = spark.createDataFrame(wh.table_stats().collect(), "table_name string, row_count bigint")
+    per_run = max(1, -(-files.filter("NOT early").count() // runs))
+    while wh.load_new_files(lines, roster, max_files=per_run):
+        pass
+    return W.load_counts(before, wh.table_stats(), names=("full_load_rows", "row_count"))
+
+
+def _loaded_warehouse(spark, source_dir, warehouse_dir):
+    """A warehouse with a full load of the source folder in it."""
+    lines, roster = _raw(spark, source_dir)
+    wh = W.Warehouse(spark, warehouse_dir or output_dir(spark, "warehouse"))
+    wh.load_export(lines, roster)
+    return wh
+
+
+@job
+def replay_quarantine(spark, source_dir, warehouse_dir=None):
+    """Loads events held back as invalid after all; rows before and after, and events still held back."""
+    from usagegauge.operators.extraction import target_table
+    wh = _loaded_warehouse(spark, source_dir, warehouse_dir)
+    before = spark.createDataFrame(wh.table_stats().collect(), "table_name string, row_count bigint")
+    wh.replay_quarantine()
+    held = wh.quarantine().groupBy(target_table(wh.prefix).alias("table_name")).agg(F.count("*").alias("still_quarantined"))
+    return (W.load_counts(before, wh.table_stats(), names=("rows_before", "row_count"))
+            .join(held, "table_name", "left").fillna(0, "still_quarantined"))
+
+
+@job
+def load_all_sources(spark, source_dir, warehouse_dir=None):
+    """The log export and the event bus in one set of tables; rows per table of each source and of both."""
+    from usagegauge.streaming.bus import bus_stream, load_available_messages
+    wh = _loaded_warehouse(spark, source_dir, warehouse_dir)
+    load_available_messages(wh, bus_stream(spark, table_path(spark, source_dir, "bus_messages")))
+    return W.load_counts(wh.table_stats("export"), wh.table_stats("bus"), wh.table_stats(),
+                         names=("export_rows", "bus_rows", "row_count"))
+
+
+@job
+def erase_users(spark, source_dir, emails=("build-agent@corp.example",), warehouse_dir=None):
+    """Erases people from all tables and from quarantine; rows removed and left per table."""
+    wh = _loaded_warehouse(spark, source_dir, warehouse_dir)
+    removed = wh.erase_users(emails)
+    rows = [(t, removed[t]) for t in W.ALL_TABLES]
+    return W.load_counts(spark.createDataFrame(rows, "table_name string, row_count bigint"), wh.table_stats(),
+                         names=("rows_removed", "row_count"))
+
+
+@job
+def refresh_dashboard(spark, source_dir, start_date=None, end_date=None, warehouse_dir=None):
+    """Stores all dashboard reports, computed from the loaded tables; rows and items per report."""
+    from usagegauge.plans.dashboard import refresh_dashboard as refresh
+    return refresh(_loaded_warehouse(spark, source_dir, warehouse_dir), start_date, end_date)
+
+
 @job
 def write_table(spark, source_dir, mode="append", table_dir=None):
     """Writes the extracted API request rows into an ``api_requests`` table."""

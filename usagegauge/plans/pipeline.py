@@ -133,6 +133,10 @@ class LogExport:
         """Typed rows that satisfy the table's NOT NULL columns (keys dropped)."""
         return loadable(self.fact_rows(table, on_invalid), table).drop(*FACT_KEYS)
 
+    def loaded_with_ids(self, table: str) -> DataFrame:
+        """The loaded rows of a fact table, each with the ``log_event_id`` of its delivery."""
+        return loadable(extract_rows(self.passed(), table, self.prefix, keys=["log_event_id"]), table)
+
     def tables(self, employees: DataFrame, on_invalid: str = "quarantine") -> TelemetryTables:
         """The seven typed tables.
 

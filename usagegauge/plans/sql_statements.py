@@ -46,6 +46,9 @@ STATEMENTS = {
     "validation_summary": ("log_events", "validation_summary"),
     "validation_errors_by_type": ("log_events", "validation_errors_by_type"),
     "check_constraints": ("log_events", "check_constraints"),
+    "prompt_turns": ("log_events", "prompt_turns"),
+    "prompt_to_request_latency": ("log_events", "prompt_to_request_latency"),
+    "monthly_chargeback": ("log_events", "monthly_chargeback"),
     "ingest_telemetry": ("log_events", "loaded_table_counts"),
     "ingest_incremental": ("log_events", "loaded_table_counts"),
     "table_stats": ("log_events", "loaded_table_counts"),

@@ -1,17 +1,20 @@
-"""Loading the typed tables into a warehouse folder.
+"""The warehouse: all loads of the typed tables into one folder.
 
-Layout under the warehouse root (every write is new files; nothing is
-deleted, so a stopped job never leaves a half-replaced table behind)::
+Layout under the warehouse root::
 
-    snapshots/<id>/<table>/event_date=.../   full refresh, one folder per load
-    snapshots/<id>/_quarantine_events         invalid events with their errors
-    snapshots/<id>/_quarantine_rows/<table>   rows with NULL in a required column
-    snapshots/<id>/_parse_errors              undecodable lines and messages
-    _snapshots/                               commit log: a snapshot is visible
-                                              once its row is appended here
+    data/<table>/part=<id>/event_date=.../   what one load wrote into one table
+    _commits/<number>-<id>/                  the parts that make up every table
 
-The commit row is written last, as one file, so the seven tables switch to a
-new load together.  Readers take the latest committed snapshot.
+A load writes its parts first and then one commit, which lists all parts from
+then on: the old ones it keeps and its own.  Readers take the newest complete
+commit, so all tables change together, and a load that stops earlier leaves
+nothing visible.  A commit also holds the progress of every source: the log files
+and the event-bus batches that are loaded.  That makes each load repeatable.  One
+load may write at a time; reading is free.
+
+Besides the seven typed tables, a warehouse stores ``quarantine`` (whole events
+held back), ``parse_errors`` and the dashboard's reports.  Sessions are stored as
+mergeable state, a part per load, and merged when read.
 """
 
 from __future__ import annotations
@@ -19,21 +22,27 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from usagegauge.config import ALL_TABLES, DEFAULT_EVENT_PREFIX, FACT_TABLES
-from usagegauge.operators.extraction import not_loadable, required_null, target_table
-from usagegauge.operators.validation import enforce, quarantined
+from usagegauge.operators.extraction import not_loadable_event, required_null, target_table
+from usagegauge.operators.validation import enforce
 from usagegauge.operators.sessions import (
     merge_session_states, session_state, sessions_from_state)
 from usagegauge.plans.pipeline import FACT_KEYS, LogExport, TelemetryTables
-from usagegauge.session import path_exists
-from usagegauge.schemas import COLUMN_DEFAULTS, TABLE_SCHEMAS, TIME_COLUMNS
-from usagegauge.sources.roster import load_employee_roster
+from usagegauge.schemas import (
+    COLUMN_DEFAULTS, PARSE_ERRORS, QUARANTINE, SESSION_STATE, TABLE_SCHEMAS, TIME_COLUMNS)
+from usagegauge.session import complete_folders, path_exists, remove_folder
+from usagegauge.sources.log_files import line_counts, read_log_files
+from usagegauge.sources.roster import load_employee_roster, read_staff_roster
 
 WRITE_MODES = ("append", "overwrite", "errorifexists")
-COUNT_SCHEMA = "table_name string, row_count bigint"
+PARTS_SCHEMA = "table_name string, part string, source string, row_count bigint"
+
+# Rows of the commits that record the loaded batches of the event bus.
+BUS_PROGRESS = "_bus_batches"
 
 
 def new_id() -> str:
@@ -135,52 +144,284 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 class Warehouse:
-    """A warehouse root holding committed full-refresh snapshots."""
+    """The typed tables of a warehouse folder, and the loads that change them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_EVENT_PREFIX):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
+        self._made: set = set()  # folders this object wrote, the only ones it may remove
+
+    # -- commits ---------------------------------------------------------------
+    def commits(self) -> list:
+        """Names of all complete commits, oldest first."""
+        return complete_folders(self.spark, f"{self.root}/_commits")
+
+    def parts(self) -> list:
+        """The parts of all tables as of the newest commit."""
+        names = self.commits()
+        if not names:
+            return []
+        return self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.root}/_commits/{names[-1]}").collect()
+
+    def commit(self, added: list, dropped=lambda part: False) -> None:
+        """Makes the parts ``added`` visible and those that ``dropped`` holds for invisible."""
+        names = self.commits()
+        parts = [tuple(p) for p in self.parts() if not dropped(p)] + added
+        number = int(names[-1].split("-")[0]) + 1 if names else 1
+        (self.spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.root}/_commits/{number:012d}-{uuid.uuid4().hex[:8]}"))
+
+    def part_dir(self, table: str, part: str) -> str:
+        return f"{self.root}/data/{table}/part={part}"
+
+    def _write(self, writes: dict, source: str, part: str) -> list:
+        """Writes one part per table; ``writes`` maps tables to rows and their partition column."""
+        paths = {t: self.part_dir(t, part) for t in writes}
+        self._made |= set(paths.values())
+        rows = write_all({t: (df, paths[t], by) for t, (df, by) in writes.items()})
+        return [(t, part, source, n) for t, n in rows.items()]
+
+    def discard(self, paths) -> list:
+        """Removes folders this object wrote; returns the others, for an operator to remove."""
+        others = []
+        for path in paths:
+            if path in self._made:
+                remove_folder(self.spark, path)
+                self._made.discard(path)
+            else:
+                others.append(path)
+        return others
+
+    # -- reading ---------------------------------------------------------------
+    def _stored(self, table: str, schema: T.StructType, source: str | None = None) -> DataFrame:
+        """All rows of a stored table, with the ``part`` they stand in."""
+        schema = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+        paths = [self.part_dir(table, p["part"]) for p in self.parts()
+                 if p["table_name"] == table and p["row_count"] and source in (None, p["source"])]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data/{table}").parquet(*paths)
+
+    def session_state(self, source: str | None = None) -> DataFrame:
+        """One state per session over all loads (of one source, if given)."""
+        return merge_session_states(self._stored("session_state", SESSION_STATE, source).drop("part"))
+
+    def read(self, table: str, source: str | None = None) -> DataFrame:
+        """A typed table (the rows of one source, if given).
+
+        Fact tables carry ``event_date``, so that date filters read only those days.
+        """
+        if table == "sessions":
+            return conform(sessions_from_state(self.session_state(source)), "sessions")
+        schema = TABLE_SCHEMAS[table]
+        if table in FACT_TABLES:
+            schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
+        return self._stored(table, schema, source).drop("part")
+
+    def quarantine(self) -> DataFrame:
+        """Whole events held back from the fact tables, with their errors."""
+        return self._stored("quarantine", QUARANTINE).drop("part")
+
+    def parse_errors(self) -> DataFrame:
+        """Lines and messages that could not be decoded."""
+        return self._stored("parse_errors", PARSE_ERRORS).drop("part")
+
+    def loaded_files(self) -> DataFrame:
+        return self._stored("loaded_files", T.StructType([T.StructField("file_path", T.StringType())])).drop("part")
 
-    def snapshot_dir(self, snapshot: str) -> str:
-        return f"{self.root}/snapshots/{snapshot}"
-
-    def commits(self) -> DataFrame | None:
-        return read_if_exists(self.spark, f"{self.root}/_snapshots")
-
-    def current_snapshot(self) -> str | None:
-        c = self.commits()
-        if c is None:
-            return None
-        row = c.agg(F.max("snapshot_id").alias("s")).first()
-        return row["s"] if row else None
-
-    def read(self, table: str, snapshot: str | None = None) -> DataFrame:
-        snapshot = snapshot or self.current_snapshot()
-        if snapshot is None:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return read_table(self.spark, f"{self.snapshot_dir(snapshot)}/{table}", table)
-
-    def tables(self, snapshot: str | None = None) -> TelemetryTables:
-        snapshot = snapshot or self.current_snapshot()
-        return TelemetryTables(**{t: self.read(t, snapshot) for t in ALL_TABLES})
-
-    def table_stats(self, snapshot: str | None = None) -> DataFrame:
-        """Row count of each of the seven tables (0 when empty or missing)."""
-        snapshot = snapshot or self.current_snapshot()
-        parts = [self.read(t, snapshot).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), F.col("row_count").cast("bigint"))
-                 for t in ALL_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def commit(self, snapshot: str, counts: dict) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(snapshot, now, t, int(counts.get(t, 0))) for t in ALL_TABLES]
-        (self.spark.createDataFrame(rows, "snapshot_id string, committed_at timestamp, "
-                                          "table_name string, row_count bigint")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots"))
+    def tables(self) -> TelemetryTables:
+        return TelemetryTables(**{t: self.read(t) for t in ALL_TABLES})
+
+    def table_stats(self, source: str | None = None) -> DataFrame:
+        """Row count of each of the seven tables, 0 when empty."""
+        return reduce(DataFrame.unionByName, [
+            self.read(t, source).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            .select(F.lit(t).alias("table_name"), "row_count") for t in ALL_TABLES])
+
+    # -- loading ---------------------------------------------------------------
+    def stage(self, decoded: DataFrame, part: str) -> LogExport:
+        """Writes decoded events once, for all later steps of a load to read."""
+        path = f"{self.root}/_staging/{part}"
+        self._made.add(path)
+        return LogExport.from_decoded(stage(decoded, path, self.prefix), self.prefix)
+
+    def _event_writes(self, staged: LogExport, on_invalid: str) -> dict:
+        """Fact rows, session state and quarantine of staged events."""
+        writes = {}
+        for table in FACT_TABLES:
+            rows = staged.fact_rows(table, on_invalid)
+            writes[table] = (with_date_partition(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
+                                                 table), "event_date")
+        passed = F.lit(True) if on_invalid == "keep" else F.col("is_valid")
+        held = staged.validated.withColumn("counted", passed).filter(~passed | not_loadable_event(self.prefix))
+        writes["session_state"] = (session_state(staged.session_info(on_invalid)), None)
+        writes["quarantine"] = (held.select(*QUARANTINE.fieldNames()), None)
+        return writes
+
+    def load_export(self, log_lines: DataFrame, roster: DataFrame, on_invalid: str = "quarantine", loaded_at=None,
+                    replace: bool = True, report=None) -> None:
+        """Loads all given log lines and the roster.
+
+        ``replace`` takes the place of everything loaded from log files before;
+        otherwise the lines are added.  Rows from the event bus stay.  ``report``
+        may add further tables, computed from the staged events.  A roster that
+        breaks its key, or under ``on_invalid='fail'`` an invalid event, stops
+        the load before anything is written.
+        """
+        employees = load_employee_roster(roster, loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+        decoded = LogExport(log_lines, self.prefix, persist=False)
+        if on_invalid == "fail":
+            enforce(decoded.validated, "fail")
+        part = new_id()
+        staged = self.stage(decoded.decoded, part)
+        writes = self._event_writes(staged, on_invalid)
+        writes["parse_errors"] = (staged.parse_errors(), None)
+        writes["employees"] = (conform(employees, "employees"), None)
+        writes["loaded_files"] = (log_lines.select("file_path").distinct(), None)
+        writes |= report(staged) if report else {}
+        added = self._write(writes, "export", part)
+        self.commit(added, lambda p: p["table_name"] == "employees" or (replace and p["source"] == "export"))
+        self.discard([f"{self.root}/_staging/{part}"])
+
+    def load_new_files(self, log_lines: DataFrame, roster: DataFrame, loaded_at=None, max_files: int | None = None) -> int:
+        """Adds the files not loaded yet, whole and oldest landing first; returns their number.
+
+        At most ``max_files`` are loaded.  Without new files nothing changes.
+        """
+        pending = (log_lines.select("file_path", "landed_at").join(self.loaded_files(), "file_path", "left_anti")
+                   .groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
+        if max_files is not None:
+            pending = pending.orderBy("landed_at", "file_path").limit(int(max_files))
+        path = f"{self.root}/_staging/files-{new_id()}"
+        self._made.add(path)
+        pending.select("file_path").write.parquet(path)
+        files = self.spark.read.schema("file_path string").parquet(path)
+        found = files.count()
+        if found:
+            self.load_export(log_lines.join(files, "file_path", "left_semi"), roster, loaded_at=loaded_at, replace=False)
+        self.discard([path])
+        return found
+
+    def load_messages(self, decoded: DataFrame, batch_id: int) -> None:
+        """Adds a batch of decoded event-bus messages, unless it is loaded already."""
+        if any(p["table_name"] == BUS_PROGRESS and int(p["part"]) >= batch_id for p in self.parts()):
+            return
+        part = new_id()
+        staged = self.stage(decoded, part)
+        writes = self._event_writes(staged, "quarantine") | {"parse_errors": (staged.parse_errors(), None)}
+        added = self._write(writes, "bus", part)
+        self.commit([*added, (BUS_PROGRESS, str(int(batch_id)), "bus", 0)], lambda p: p["table_name"] == BUS_PROGRESS)
+        self.discard([f"{self.root}/_staging/{part}"])
+
+    def store_reports(self, reports: dict) -> None:
+        """Replaces stored reports (rows by report name), all at once."""
+        tables = {f"report_{name}": (df, None) for name, df in reports.items()}
+        self.commit(self._write(tables, "reports", new_id()), lambda p: p["table_name"] in tables)
+
+    def read_report(self, name: str) -> DataFrame:
+        """A stored report."""
+        part, = [p["part"] for p in self.parts() if p["table_name"] == f"report_{name}"]
+        return self.spark.read.parquet(self.part_dir(f"report_{name}", part))
+
+    # -- changing what is loaded -------------------------------------------------
+    def _sources(self, table: str) -> list:
+        return sorted({p["source"] for p in self.parts() if p["table_name"] == table and p["row_count"]})
+
+    def replay_quarantine(self) -> None:
+        """Loads the events held back as invalid after all.
+
+        Events whose row would lack a required value stay in quarantine, but
+        count in their session from then on.  A second replay finds nothing.
+        """
+        for source in self._sources("quarantine"):
+            held = self._stored("quarantine", QUARANTINE, source).drop("part")
+            rejected = held.filter(~F.col("counted"))
+            if rejected.isEmpty():
+                continue
+            writes = self._event_writes(LogExport.from_decoded(rejected, self.prefix), "keep")
+            writes["quarantine"] = (held.filter(F.col("counted") | not_loadable_event(self.prefix))
+                                    .withColumn("counted", F.lit(True)), None)
+            self.commit(self._write(writes, source, new_id()),
+                        lambda p: (p["table_name"], p["source"]) == ("quarantine", source))
+
+    def erase_users(self, emails) -> dict:
+        """Erases people by e-mail address (letter case aside); returns the rows removed per table.
+
+        Rows without an address go too if they carry a user id that any row of
+        theirs has.  Quarantined events follow the same rule; undecodable texts
+        go if they contain an address or id.  Only parts that hold such rows are
+        written anew.  Folders of older loads that hold erased rows are listed
+        by :meth:`superseded`, for an operator to remove.
+        """
+        emails = sorted({e.lower() for e in emails})
+        named = F.lower("email").isin(emails)
+        ids = sorted(r[0] for r in reduce(DataFrame.union, [
+            self.read(t).filter(named & (F.col("user_id") != "")).select("user_id")
+            for t in ("sessions", *FACT_TABLES)]).distinct().collect())
+        theirs = F.coalesce(named, F.lit(False)) | F.coalesce(F.col("user_id").isin(ids), F.lit(False))
+        removed = {t: 0 for t in ALL_TABLES}
+        part, added, gone = new_id(), [], set()
+
+        sessions = self.session_state()
+        of_session = sessions.select("session_id", "first.email", "first.user_id").filter(theirs).select("session_id")
+        removed["sessions"] = of_session.count()
+        if removed["sessions"]:
+            for source in self._sources("session_state"):
+                kept = self.session_state(source).join(of_session, "session_id", "left_anti")
+                added += self._write({"session_state": (kept, None)}, source, f"{part}-{source}")
+            gone |= {("session_state", p["part"]) for p in self.parts() if p["table_name"] == "session_state"}
+
+        facts = T.StructField("event_date", T.DateType())
+        of_event = F.coalesce(F.lower(F.col("attributes")["user.email"]).isin(emails), F.lit(False)) | F.coalesce(
+            F.col("attributes")["user.id"].isin(ids), F.lit(False))
+        in_text = reduce(lambda a, b: a | b, [F.contains(F.lower("raw"), F.lit(x.lower())) for x in [*emails, *ids]], F.lit(False))
+        stored = {t: (T.StructType([*TABLE_SCHEMAS[t].fields, facts]), theirs, "event_date") for t in FACT_TABLES}
+        stored |= {"employees": (TABLE_SCHEMAS["employees"], F.coalesce(named, F.lit(False)), None),
+                   "quarantine": (QUARANTINE, of_event, None), "parse_errors": (PARSE_ERRORS, in_text, None)}
+        sources = {(p["table_name"], p["part"]): p["source"] for p in self.parts()}
+        for table, (schema, matches, by) in stored.items():
+            rows = self._stored(table, schema)
+            for old, n in rows.filter(matches).groupBy("part").count().collect():
+                removed[table] = removed.get(table, 0) + n
+                kept = rows.filter((F.col("part") == old) & ~matches).drop("part")
+                added += self._write({table: (kept, by)}, sources[table, old], f"{part}-{len(added)}")
+                gone.add((table, old))
+        if gone:
+            self.commit(added, lambda p: (p["table_name"], p["part"]) in gone)
+        self.discard(self.superseded())
+        return removed
+
+    def superseded(self) -> list:
+        """Folders of parts that no longer belong to a table."""
+        live = {(p["table_name"], p["part"]) for p in self.parts()}
+        tables = {t for t, _ in live} | {"session_state", "quarantine", "parse_errors", *ALL_TABLES}
+        return [f"{self.root}/data/{t}/{name}" for t in sorted(tables)
+                for name in complete_folders(self.spark, f"{self.root}/data/{t}")
+                if (t, name.removeprefix("part=")) not in live]
+
+    def compact(self) -> None:
+        """Merges the parts of each source and table into one; all tables read the same afterwards."""
+        part, added, gone = new_id(), [], set()
+        groups: dict = {}
+        for p in self.parts():
+            if p["table_name"] in (*FACT_TABLES, "session_state", "quarantine", "parse_errors", "loaded_files"):
+                groups.setdefault((p["source"], p["table_name"]), []).append(p["part"])
+        schemas = {"quarantine": QUARANTINE, "parse_errors": PARSE_ERRORS}
+        for (source, table), parts in groups.items():
+            if len(parts) < 2:
+                continue
+            if table == "session_state":
+                rows, by = self.session_state(source), None
+            elif table == "loaded_files":
+                rows, by = self.loaded_files().distinct(), None
+            else:
+                rows, by = ((self.read(table, source), "event_date") if table in FACT_TABLES
+                            else (self._stored(table, schemas[table], source).drop("part"), None))
+            added += self._write({table: (rows, by)}, source, f"{part}-{source}")
+            gone |= {(table, p) for p in parts}
+        if gone:
+            self.commit(added, lambda p: (p["table_name"], p["part"]) in gone)
 
 
 def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> int:
@@ -241,244 +482,64 @@ def stage(decoded: DataFrame, path: str, prefix: str = DEFAULT_EVENT_PREFIX) ->
 def ingest_telemetry(spark: SparkSession, log_lines: DataFrame, roster: DataFrame, root: str,
                      on_invalid: str = "quarantine", loaded_at=None,
                      prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
-    """Full refresh: decode, validate and load all seven tables into a new snapshot.
+    """Full refresh: decode, validate and load all seven tables.
 
-    Fails before writing anything on a duplicate roster e-mail or, under
-    ``on_invalid='fail'``, on the first invalid event.  Returns the rows
-    loaded per table, all seven always present.
+    Returns the rows per table, all seven always present.
     """
-    wh = Warehouse(spark, root)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    employees = load_employee_roster(roster, loaded_at)
-    snapshot = new_id()
-    base = wh.snapshot_dir(snapshot)
-    export = LogExport(log_lines, prefix, persist=False)
-    if on_invalid == "fail":
-        enforce(export.validated, "fail")
-    staged = LogExport.from_decoded(
-        stage(export.decoded, f"{root}/_staging/{snapshot}", prefix), prefix)
-    writes = {"employees": (conform(employees, "employees"), f"{base}/employees"),
-              "_parse_errors": (staged.parse_errors(), f"{base}/_parse_errors")}
-    if on_invalid == "quarantine":
-        writes["_quarantine_events"] = (quarantined(staged.validated).select(
-            "line_id", "item_pos", "file_path", "body", "errors", "warnings"),
-            f"{base}/_quarantine_events")
-    for table in FACT_TABLES:
-        rows = staged.fact_rows(table, on_invalid)
-        writes[table] = (
-            with_date_partition(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS),
-                                        table), table),
-            f"{base}/{table}", "event_date")
-        writes[f"_quarantine_rows/{table}"] = (not_loadable(rows, table),
-                                               f"{base}/_quarantine_rows/{table}")
-    writes["sessions"] = (
-        with_date_partition(conform(staged.sessions(on_invalid), "sessions"), "sessions"),
-        f"{base}/sessions", "event_date")
-    written = write_all(writes)
-    counts = {t: written[t] for t in ALL_TABLES}
-    wh.commit(snapshot, counts)
-    return spark.createDataFrame([(t, counts[t]) for t in ALL_TABLES], COUNT_SCHEMA)
-
-
-
-class IncrementalWarehouse:
-    """A warehouse root loaded file by file.
-
-    Layout::
-
-        runs/<table>/run_id=<id>/          fact rows appended by each run
-        runs/session_state/run_id=<id>/    partial state of the sessions a run touched
-        runs/employees/run_id=<id>/        roster as reloaded by each run
-        _loaded_files/                     commit log: (run_id, file_path)
-
-    A run's output becomes visible only when its rows reach the commit log,
-    written last as one file.  A run that stops earlier leaves files under a
-    run id nobody reads; the next run takes a new id and loads the same
-    files again, so nothing is lost and nothing is counted twice.
-
-    Sessions are mergeable state (first event by rank, time bounds, count):
-    a run writes the partial state of only the sessions its files touch, and
-    reading merges the partial states of all committed runs, so a run costs
-    time in proportion to its new events, not to every session seen so far.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_loaded_files"
+    wh = Warehouse(spark, root, prefix)
+    wh.load_export(log_lines, roster, on_invalid, loaded_at)
+    return wh.table_stats()
 
-    def run_dir(self, table: str, run_id: str) -> str:
-        return f"{self.root}/runs/{table}/run_id={run_id}"
 
-    def loaded_files(self) -> DataFrame:
-        df = read_if_exists(self.spark, self.log_path)
-        if df is not None:
-            return df
-        return self.spark.createDataFrame(
-                [], "run_id string, committed_at timestamp, file_path string")
-
-    def committed_runs(self) -> DataFrame:
-        return self.loaded_files().select("run_id").distinct()
-
-    def latest_run(self) -> str | None:
-        row = self.loaded_files().agg(F.max("run_id").alias("r")).first()
-        return row["r"] if row else None
-
-    def _read_runs(self, table: str) -> DataFrame | None:
-        df = read_if_exists(self.spark, f"{self.root}/runs/{table}")
-        if df is None:
-            return None
-        return df.withColumn("run_id", F.col("run_id").cast("string"))
-
-    def read(self, table: str, latest: str | None = None) -> DataFrame:
-        """A table as of the latest committed run (``latest`` if already known)."""
-        schema = TABLE_SCHEMAS[table]
-        latest = latest or self.latest_run()
-        if latest is None:
-            return self.spark.createDataFrame([], schema)
-        if table == "sessions":
-            return conform(sessions_from_state(self.session_state(latest)), "sessions")
-        if table == "employees":
-            return read_table(self.spark, self.run_dir("employees", latest), "employees")
-        runs = self._read_runs(table)
-        if runs is None:
-            return self.spark.createDataFrame([], schema)
-        kept = runs.join(self.committed_runs(), "run_id", "left_semi")
-        return kept.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-    @property
-    def compaction_log(self) -> str:
-        return f"{self.root}/_compactions"
+def ingest_incremental(spark: SparkSession, log_lines: DataFrame, roster: DataFrame,
+                       root: str, files_per_run: int | None = None, loaded_at=None,
+                       prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
+    """Loads every file not loaded yet, ``files_per_run`` at a time, then counts the tables.
 
-    def _live_state_runs(self, committed: DataFrame) -> DataFrame:
-        """Run ids whose session partials make up the current state.
+    It continues where any earlier load of the warehouse stopped, a full refresh
+    included; calling it again later picks up files that landed since.
+    """
+    wh = Warehouse(spark, root, prefix)
+    while wh.load_new_files(log_lines, roster, loaded_at, files_per_run) and files_per_run is not None:
+        pass
+    return wh.table_stats()
 
-        The latest compaction replaces every run it covers; committed runs it
-        does not cover (committed after it started) still count.
-        """
-        log = read_if_exists(self.spark, self.compaction_log)
-        if log is None:
-            return committed
-        row = log.agg(F.max("compaction_id").alias("c")).first()
-        covered = log.filter(F.col("compaction_id") == row["c"]).select("run_id")
-        return (committed.join(covered, "run_id", "left_anti")
-                .unionByName(self.spark.createDataFrame([(row["c"],)], "run_id string")))
-
-    def session_state(self, latest: str | None = None) -> DataFrame | None:
-        """Merged session state over all committed runs (None before the first)."""
-        latest = latest or self.latest_run()
-        if latest is None:
-            return None
-        parts = self._read_runs("session_state")
-        if parts is None:
-            return None
-        live = self._live_state_runs(self.committed_runs())
-        return merge_session_states(parts.join(live, "run_id", "left_semi").drop("run_id"))
-
-    def compact_sessions(self) -> int:
-        """Merges the committed session partials into one; returns its sessions.
-
-        The set of committed runs is fixed first (written, then read back);
-        the merged state of exactly those runs is written under a new id; the
-        compaction log entry, listing every run it covers, is written last.
-        Later reads take this state plus runs committed after it, and a
-        compaction that stops before its log entry is never read.
-        """
-        parts = self._read_runs("session_state")
-        if parts is None or self.latest_run() is None:
-            return 0
-        cid = new_id()
-        fixed = f"{self.root}/_staging/compaction-{cid}/runs"
-        self.committed_runs().write.mode("errorifexists").parquet(fixed)
-        covered = self.spark.read.parquet(fixed)
-        live = self._live_state_runs(covered)
-        merged = merge_session_states(parts.join(live, "run_id", "left_semi").drop("run_id"))
-        n = _write_counted(merged, self.run_dir("session_state", cid))
-        (covered.select(F.lit(cid).alias("compaction_id"), "run_id")
-         .coalesce(1).write.mode("append").parquet(self.compaction_log))
-        return n
 
-    def tables(self) -> TelemetryTables:
-        latest = self.latest_run()
-        return TelemetryTables(**{t: self.read(t, latest) for t in ALL_TABLES})
-
-    def table_stats(self) -> DataFrame:
-        latest = self.latest_run()
-        parts = [self.read(t, latest).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in ALL_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def run(self, log_lines: DataFrame, roster: DataFrame, loaded_at=None,
-            max_files: int | None = None, prefix: str = DEFAULT_EVENT_PREFIX,
-            stop_before_commit: bool = False) -> int:
-        """Loads the files not loaded yet (at most ``max_files``, oldest landing
-        first); returns the number of files loaded.  ``stop_before_commit``
-        ends the run just before its commit, as a crash would."""
-        loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        employees = load_employee_roster(roster, loaded_at)
-        done = self.loaded_files().select("file_path").filter(F.col("file_path").isNotNull())
-        pending = (log_lines.select("file_path", "landed_at")
-                   .join(done, "file_path", "left_anti")
-                   .groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
-        if max_files is not None:
-            pending = pending.orderBy("landed_at", "file_path").limit(int(max_files))
-        run_id = new_id()
-        files_dir = f"{self.root}/_staging/{run_id}/files"
-        pending.select("file_path").write.mode("errorifexists").parquet(files_dir)
-        files = self.spark.read.parquet(files_dir)
-        n_files = files.count()
-        if n_files == 0:
-            # Nothing landed since the last commit: the tables stay as they are.
-            return 0
-        lines = log_lines.join(files, "file_path", "left_semi")
-        export = LogExport(lines, prefix, persist=False)
-        staged = LogExport.from_decoded(
-            stage(export.decoded, f"{self.root}/_staging/{run_id}/decoded", prefix), prefix)
-        writes = {}
-        for table in FACT_TABLES:
-            rows = staged.fact_rows(table, "quarantine")
-            writes[table] = (conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
-                             self.run_dir(table, run_id))
-            writes[f"_quarantine_rows/{table}"] = (
-                not_loadable(rows, table), f"{self.root}/_quarantine_rows/{table}/run_id={run_id}")
-        writes["_quarantine_events"] = (quarantined(staged.validated).select(
-            "line_id", "item_pos", "file_path", "body", "errors", "warnings"),
-            f"{self.root}/_quarantine_events/run_id={run_id}")
-        writes["_parse_errors"] = (staged.parse_errors(),
-                                   f"{self.root}/_parse_errors/run_id={run_id}")
-        writes["session_state"] = (session_state(staged.session_info("quarantine")),
-                                   self.run_dir("session_state", run_id))
-        writes["employees"] = (conform(employees, "employees"), self.run_dir("employees", run_id))
-        write_all(writes)
-        if stop_before_commit:
-            return 0
-        now = dt.datetime.now(dt.timezone.utc)
-        marker = self.spark.createDataFrame([(run_id, now, None)],
-                                            "run_id string, committed_at timestamp, "
-                                            "file_path string")
-        entries = files.select(F.lit(run_id).alias("run_id"),
-                               F.lit(now).cast("timestamp").alias("committed_at"), "file_path")
-        marker.unionByName(entries).coalesce(1).write.mode("append").parquet(self.log_path)
-        return n_files
+FILE_REPORT = T.StructType([T.StructField("file_path", T.StringType())] + [
+    T.StructField(c, T.LongType()) for c in ("line_count", "batch_count", "event_count", "error_count",
+                                             "first_error_line", "fact_rows")])
 
 
-def ingest_incremental(spark: SparkSession, log_lines: DataFrame, roster: DataFrame,
-                       root: str, files_per_run: int | None = None, loaded_at=None,
-                       prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
-    """Loads every pending file, ``files_per_run`` at a time, then counts the tables.
+def ingest_export_files(spark: SparkSession, folder: str, roster_path: str, root: str, loaded_at=None,
+                        prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
+    """Full refresh straight from raw JSON-lines files and the roster's CSV file.
 
-    Each run is resumable on its own (see :class:`IncrementalWarehouse`);
-    calling this again later picks up files that landed since.
+    Returns a report per file: its lines, batches, events, parse errors with the
+    number of the first line that has one, and the rows it gave the fact tables.
     """
-    wh = IncrementalWarehouse(spark, root)
-    while True:
-        n = wh.run(log_lines, roster, loaded_at, files_per_run, prefix)
-        if n == 0 or files_per_run is None:
-            break
-    return wh.table_stats()
+    lines = read_log_files(spark, folder)
+    wh = Warehouse(spark, root, prefix)
+
+    def per_file(staged: LogExport) -> dict:
+        kind, count = F.col("kind"), lambda what: F.count_if(what).cast("bigint")
+        error = kind.isin("line_error", "message_error")
+        loaded = (kind == "event") & F.col("is_valid") & (F.col("route") != OTHER_ROUTE) & ~not_loadable_event(prefix)
+        found = staged.decoded.groupBy("file_path").agg(
+            count(F.col("line_head") & (kind != "line_error")).alias("batch_count"),
+            count(kind == "event").alias("event_count"), count(error).alias("error_count"),
+            F.min(F.when(error, F.col("line_no"))).cast("bigint").alias("first_error_line"),
+            count(loaded).alias("fact_rows"))
+        counts = ("batch_count", "event_count", "error_count", "fact_rows")
+        rows = line_counts(lines).join(found, "file_path", "left").fillna(0, counts)
+        return {"file_report": (rows.select(*FILE_REPORT.fieldNames()), None)}
+
+    wh.load_export(lines, read_staff_roster(spark, roster_path), loaded_at=loaded_at, report=per_file)
+    return wh._stored("file_report", FILE_REPORT).drop("part")
+
+
+def load_counts(first: DataFrame, *others: DataFrame, names: tuple) -> DataFrame:
+    """Row counts of several states of the tables side by side, a column for each."""
+    out = first.withColumnRenamed("row_count", names[0])
+    for stats, name in zip(others, names[1:]):
+        out = out.join(stats.withColumnRenamed("row_count", name), "table_name")
+    return out

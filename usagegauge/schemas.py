@@ -46,3 +46,20 @@ TIME_COLUMNS = {
     "api_requests": "timestamp", "tool_decisions": "timestamp", "tool_results": "timestamp",
     "user_prompts": "timestamp", "api_errors": "timestamp",
 }
+
+# Mergeable state of a session: what its first event says, its time bounds and its events.
+SESSION_STATE = _schema(
+    ("session_id", S),
+    ("first_rank", _schema(("untimed", B), ("t", TS), ("k0", S), ("k1", L), ("k2", T.IntegerType()))),
+    ("first", T.StructType(TABLE_SCHEMAS["sessions"].fields[1:10])),
+    ("started_at", TS), ("ended_at", TS), ("event_count", L))
+
+_TEXTS = T.MapType(S, S)
+
+# Whole events held back from the fact tables; ``counted`` if their session counts them.
+QUARANTINE = _schema(
+    ("line_id", L), ("item_pos", T.IntegerType()), ("file_path", S), ("log_event_id", S), ("kind", S),
+    ("body", S), ("attributes", _TEXTS), ("scope", _TEXTS), ("resource", _TEXTS), ("errors", T.ArrayType(S)),
+    ("warnings", T.ArrayType(S)), ("is_valid", B), ("event_time", TS), ("counted", B))
+
+PARSE_ERRORS = _schema(("line_id", L), ("item_pos", T.IntegerType()), ("file_path", S), ("stage", S), ("raw", S))

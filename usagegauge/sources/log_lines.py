@@ -19,17 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 LOG_LINE_COLUMNS = ["line_id", "file_path", "line_no", "landed_at", "line"]
 
-ITEM_TYPE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    # Variant keeps the message's JSON type: text or an inline object.
-    T.StructField("message", T.VariantType()),
-])
+# Variants keep each JSON value's type: text or an inline object, for instance.
+ITEM_TYPE = "struct<id: string, timestamp: bigint, message: variant>"
 
 BATCH_TYPE = T.StructType([
     T.StructField("messageType", T.StringType()),
     T.StructField("logStream", T.StringType()),
-    T.StructField("logEvents", T.ArrayType(ITEM_TYPE)),
+    T.StructField("logEvents", T.ArrayType(T.VariantType())),
 ])
 
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
@@ -89,31 +85,29 @@ def read_log_lines(spark: SparkSession, path: str, min_partitions: int | None =
     return spread(spark.read.parquet(path).select(*LOG_LINE_COLUMNS), min_partitions)
 
 
+# A number as the value of a key, in a form that parsing would respell (12.50, 1e3, -0).
+RESPELLED_NUMBER = r'"\s*:\s*(?:-0|-?[0-9]+[.eE])'
+# What stands before the next bare number, strings as a whole, then the number.
+NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+INLINE_MESSAGE = r'"message"\s*:\s*\{'
+
+
+def with_exact_numbers(text: Column, when: Column | bool = True) -> Column:
+    """JSON text with its bare numbers in quotes, if parsing would change how one is written."""
+    return F.when(F.lit(when) & text.rlike(RESPELLED_NUMBER),
+                  F.regexp_replace(text, NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_lines(log_lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their parsed batch (``batch`` NULL on parse error)."""
-    parsed = with_json_object(log_lines.filter(~F.col("line").rlike(BLANK_PATTERN)),
-                              F.col("line"), BATCH_TYPE, "batch")
-    events = F.col("batch.logEvents")
-    mixed = F.when(F.col("batch").isNotNull() & events.isNull(), _mixed_items(F.col("line")))
-    # inside a generator for the reason given at with_json_object
-    return (parsed.select("*", F.inline(F.array(F.struct(mixed.alias("_mixed")))))
-            .withColumn("batch", F.when(F.col("batch").isNotNull(),
-                                        F.col("batch").withField("logEvents", F.coalesce(events, "_mixed"))))
-            .drop("_mixed"))
-
-
-def _mixed_items(line: Column) -> Column:
-    """Items of a ``logEvents`` array that also holds elements other than objects.
-
-    One such element makes the parse as an array of structs drop the whole
-    array.  Here each element is parsed by itself, and those that are not
-    objects become NULL items.  The variants tell an object from text that looks
-    like one; they are NULL where an object repeats a key.
+    """Non-blank lines with their parsed batch (``batch`` NULL on parse error).
+
+    The elements of ``logEvents`` may be of any type; of a key that an object
+    repeats, the last value counts.
     """
-    texts = F.from_json(line, "logEvents array<string>", JSON_OPTIONS)["logEvents"]
-    kinds = F.from_json(line, "logEvents array<variant>", JSON_OPTIONS)["logEvents"]
-    return F.transform(texts, lambda text, i: F.when(kinds.isNull() | _is_object(kinds[i]),
-                                                     F.from_json(text, ITEM_TYPE, JSON_OPTIONS)))
+    log_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    line = F.col("line")
+    return with_json_object(log_lines.filter(~line.rlike(BLANK_PATTERN)),
+                            with_exact_numbers(line, line.rlike(INLINE_MESSAGE)), BATCH_TYPE, "batch")
 
 
 def _message_text(message: Column) -> Column:
@@ -126,6 +120,15 @@ def _is_object(message: Column) -> Column:
     return F.try_variant_get(message, "$", "struct<probe:int>").isNotNull()
 
 
+def text_map(parsed: Column) -> Column:
+    """A parsed map, empty when absent; of a key that occurs again, only the last value stays."""
+    keys = F.map_keys(parsed)
+    last = F.transform(F.array_distinct(keys), lambda k: F.struct(
+        k, F.element_at(F.filter(F.map_entries(parsed), lambda e: e["key"] == k), -1)["value"]))
+    return (F.when(parsed.isNull(), F.create_map().cast(TEXT_MAP))
+            .when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(parsed))
+
+
 def decode_all(parsed_lines: DataFrame) -> DataFrame:
     """Lines and items in one pass, each row tagged by ``kind``.
 
@@ -143,17 +146,17 @@ def decode_all(parsed_lines: DataFrame) -> DataFrame:
         "line_id", "file_path", "line_no", "line", F.col("batch").isNull().alias("_bad_line"),
         F.col("batch.logStream").alias("log_stream"),
         F.when(events_col.isNotNull(), F.size(events_col)).cast("int").alias("n_items"),
-        F.posexplode_outer(F.when(F.col("batch").isNotNull(), events_col)).alias("_pos", "it"))
+        F.posexplode_outer(F.when(F.col("batch").isNotNull(), events_col)).alias("_pos", "_item"))
+    rows = rows.withColumn("it", F.try_variant_get("_item", "$", ITEM_TYPE)).drop("_item")
     text = _message_text(F.col("it.message"))
     has_message = F.coalesce(text.isNotNull() & (text != ""), F.lit(False))
     rows = with_json_object(rows.withColumn("_text", F.when(~F.col("_bad_line") & has_message, text)),
-                            F.col("_text"), EVENT_TYPE, "event")
+                            with_exact_numbers(F.col("_text")), EVENT_TYPE, "event")
     kind = (F.when(F.col("_bad_line"), F.lit("line_error"))
             .when(F.col("_pos").isNull(), F.lit("batch"))
             .when(F.col("_text").isNull(), F.lit("skipped"))
             .when(F.col("event").isNull(), F.lit("message_error"))
             .otherwise(F.lit("event")))
-    empty = F.create_map().cast(TEXT_MAP)
     is_event = F.col("event").isNotNull()
     return rows.select(
         "line_id", F.col("_pos").cast("int").alias("item_pos"), "file_path", "line_no",
@@ -165,9 +168,9 @@ def decode_all(parsed_lines: DataFrame) -> DataFrame:
         F.col("it.id").alias("log_event_id"), F.col("it.timestamp").alias("log_ts"),
         _is_object(F.col("it.message")).alias("inline"),
         F.col("event.body").alias("body"),
-        F.when(is_event, F.coalesce("event.attributes", empty)).alias("attributes"),
-        F.when(is_event, F.coalesce("event.scope", empty)).alias("scope"),
-        F.when(is_event, F.coalesce("event.resource", empty)).alias("resource"))
+        F.when(is_event, text_map(F.col("event.attributes"))).alias("attributes"),
+        F.when(is_event, text_map(F.col("event.scope"))).alias("scope"),
+        F.when(is_event, text_map(F.col("event.resource"))).alias("resource"))
 
 
 def scan_of(decoded: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ class RosterError(ValueError):
 def read_staff_roster(spark: SparkSession, path: str) -> DataFrame:
     """Roster rows from Parquet, or from the CSV export (header row, all text)."""
     if path.lower().endswith(".csv"):
-        return (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+        return (spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
                 .schema(ROSTER_SCHEMA).csv(path).select(*ROSTER_COLUMNS))
     return spark.read.parquet(path).select(*[F.col(c).cast("string") for c in ROSTER_COLUMNS])
 

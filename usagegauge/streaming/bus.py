@@ -34,9 +34,9 @@ from usagegauge.operators.extraction import (
     event_time, extract_rows, extract_session_info, loadable, not_loadable)
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
-from usagegauge.plans.warehouse import read_if_exists, write_all
+from usagegauge.plans.warehouse import Warehouse, read_if_exists, write_all
 from usagegauge.session import ensure_dir, is_folder
-from usagegauge.sources.log_lines import EVENT_TYPE, TEXT_MAP, with_json_object
+from usagegauge.sources.log_lines import EVENT_TYPE, text_map, with_exact_numbers, with_json_object
 
 BUS_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
@@ -77,17 +77,17 @@ def decode_payloads(messages: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) ->
     Stateless, so it serves batch and streaming frames alike.
     """
     p = F.col("payload")
-    m = with_json_object(messages.filter(p.isNotNull() & (p != "")), p, EVENT_TYPE, "event")
+    m = with_json_object(messages.filter(p.isNotNull() & (p != "")), with_exact_numbers(p),
+                         EVENT_TYPE, "event")
     is_event = F.col("event").isNotNull()
-    empty = F.create_map().cast(TEXT_MAP)
     d = m.select(
         "record_id", "published_at", "msg_key",
         F.when(is_event, F.lit("event")).otherwise(F.lit("message_error")).alias("kind"),
         F.when(~is_event, p).alias("raw"),
         F.col("event.body").alias("body"),
-        F.when(is_event, F.coalesce("event.attributes", empty)).alias("attributes"),
-        F.when(is_event, F.coalesce("event.scope", empty)).alias("scope"),
-        F.when(is_event, F.coalesce("event.resource", empty)).alias("resource"))
+        F.when(is_event, text_map(F.col("event.attributes"))).alias("attributes"),
+        F.when(is_event, text_map(F.col("event.scope"))).alias("scope"),
+        F.when(is_event, text_map(F.col("event.resource"))).alias("resource"))
     return with_validation(d, prefix).withColumn("event_time", event_time())
 
 
@@ -110,6 +110,27 @@ def bus_daily_user_totals(decoded: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX
                  F.sum("cost_usd").cast("double").alias("total_cost")))
 
 
+def as_log_events(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the shape of decoded log events."""
+    return decoded.select(
+        F.col("record_id").alias("line_id"), F.lit(0).alias("item_pos"), F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("string").alias("log_event_id"), "kind", "raw", "body", "attributes", "scope", "resource",
+        "errors", "warnings", "is_valid", "event_time")
+
+
+def load_available_messages(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Streams all messages available now into the tables of a warehouse, then stops.
+
+    A later call goes on after the last message loaded.  A batch that is
+    repeated after a stop is loaded once.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        warehouse.load_messages(as_log_events(decode_payloads(batch, warehouse.prefix)), batch_id)
+
+    (messages.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_checkpoints/bus")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def _attempt_id() -> str:
     """A folder name that partition discovery never takes for a number."""
     return f"a-{uuid.uuid4().hex}"
