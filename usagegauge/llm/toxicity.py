@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagegauge.llm.tables import written
@@ -35,9 +35,6 @@ MAX_UNLABELLED = 6_000
 MIN_TEXTS = 5
 MIN_RATIO = 2.5
 
-#: The most features kept, those of most toxic examples first.
-MAX_FEATURES = 2_000
-
 _CACHE_SIZE = 500_000
 
 
@@ -69,43 +66,48 @@ class ToxicityModel:
         return 1 / (1 + math.exp(min(-total, 700))) if total > -700 else 0.0
 
 
-def fit_risk(x: np.ndarray, positive: np.ndarray, prior: float, steps: int = 200,
+def fit_risk(examples: list[np.ndarray], positive: np.ndarray, features: int, prior: float, steps: int = 200,
              rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk (Adam steps).
 
-    ``x`` has a row per example, ``positive`` marks the confirmed ones.  When
-    the risk of unlabelled text, less the toxic share hidden in it, turns
-    negative, the step goes back along that part, which keeps the model from
-    merely memorising the confirmed examples.
+    ``examples`` lists the features each example has, ``positive`` marks the
+    confirmed ones.  When the risk of unlabelled text, less the toxic share
+    hidden in it, turns negative, the step goes back along that part, which
+    keeps the model from merely memorising the confirmed examples.
     """
-    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
-    xp, xu = x[positive], x[~positive]
-    w, m, v = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    held = [np.append(e, features) for e in examples]  # the last weight is the bias
+    sizes = np.array([len(e) for e in held])
+    columns, starts = np.concatenate(held), np.cumsum(sizes) - sizes
+    share = np.where(positive, 1 / positive.sum(), 1 / (~positive).sum())
+    w, m, v = np.zeros(features + 1), np.zeros(features + 1), np.zeros(features + 1)
     w[-1] = -1.0
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -60, 60)))
+    slope = lambda of_example: np.bincount(columns, np.repeat(of_example * share, sizes), minlength=features + 1)
     for step in range(1, steps + 1):
-        fp, fu = xp @ w, xu @ w
-        rest = np.logaddexp(0, fu).mean() - prior * np.logaddexp(0, fp).mean()
-        of_rest = xu.T @ sigmoid(fu) / len(xu) - prior * (xp.T @ sigmoid(fp)) / len(xp)
-        g = -of_rest if rest < 0 else of_rest - prior * (xp.T @ sigmoid(-fp)) / len(xp)
+        f = np.add.reduceat(w[columns], starts)
+        loss = np.logaddexp(0, f)
+        rest = loss[~positive].mean() - prior * loss[positive].mean()
+        of_rest = slope(np.where(positive, -prior, 1) * sigmoid(f))
+        g = -of_rest if rest < 0 else of_rest - prior * slope(positive * sigmoid(-f))
         g = g + decay * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w = w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
-def fit(df: DataFrame, toxic: Column, text: str = "text", key: str = "doc_id",
-        max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
-    """Fits a model on at most about ``max_positive`` rows where ``toxic`` is
-    true and ``max_unlabelled`` rows taken whatever their mark, drawn by ``key``.
+def fit_labelled(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
+                 max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
+    """Fits a model on rows of ``df`` that ``labels`` covers (columns ``key``, ``toxic``).
 
-    Only features are kept of the sampled texts, and only those of the useful
-    ones reach the driver.  Without a toxic or an unlabelled row the model
-    scores everything 0.
+    Examples are at most about ``max_positive`` toxic rows and ``max_unlabelled``
+    rows taken whatever their mark, drawn by ``key``.  Only ids meet the labels;
+    texts are fetched for the drawn rows, and only useful features of them reach
+    the driver.  Without a toxic or an unlabelled row the model scores everything 0.
     """
-    rows = df.select(F.coalesce(toxic, F.lit(False)).alias("toxic"), F.col(text).alias("text"),
-                     F.xxhash64(key).alias("draw"))
-    n, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
+    marks = labels.groupBy(key).agg(F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"))
+    ids = written(df.select(key).join(marks, key).select(F.col(key).alias("id"), "toxic", F.xxhash64(key).alias("draw")),
+                  "labelled-ids")
+    n, n_toxic = ids.agg(F.count("*"), F.count_if("toxic")).first()
     if not n_toxic:
         return ToxicityModel()
     prior = n_toxic / n
@@ -118,7 +120,9 @@ def fit(df: DataFrame, toxic: Column, text: str = "text", key: str = "doc_id",
     kinds = F.array_compact(F.array(
         F.when(F.col("toxic") & (F.col("draw") <= bound(max_positive, n_toxic)), F.lit(True)),
         F.when(F.xxhash64("draw") <= bound(max_unlabelled, n), F.lit(False))))
-    sample = written(rows.withColumn("kinds", kinds).where(F.size("kinds") > 0)
+    drawn = ids.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0).dropDuplicates(["id"])
+    # the drawn ids are as few as the two limits say, whatever the table's size
+    sample = written(df.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id")
                      .select("kinds", all_features("text").alias("features")), "toxicity-sample")
     examples = sample.select(F.explode("kinds").alias("positive"), "features")
     sizes = {r["positive"]: r["count"] for r in examples.groupBy("positive").count().collect()}
@@ -127,9 +131,8 @@ def fit(df: DataFrame, toxic: Column, text: str = "text", key: str = "doc_id",
     useful = (examples.select("positive", F.explode("features").alias("feature"))
               .groupBy("feature").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u"))
               .where((F.col("p") >= min(MIN_TEXTS, sizes[True]))
-                     & (F.col("p") / sizes[True] >= MIN_RATIO * (F.col("u") + 1) / (sizes[False] + 1)))
-              .orderBy(F.desc("p"), "feature").limit(MAX_FEATURES))
-    names = [r["feature"] for r in useful.select("feature").collect()]
+                     & (F.col("p") / sizes[True] >= MIN_RATIO * (F.col("u") + 1) / (sizes[False] + 1))))
+    names = sorted(r["feature"] for r in useful.select("feature").collect())
     if not names:
         return ToxicityModel()
     place = {f: i for i, f in enumerate(names)}
@@ -139,19 +142,11 @@ def fit(df: DataFrame, toxic: Column, text: str = "text", key: str = "doc_id",
         return sorted(place[f] for f in found if f in place)
 
     held = examples.select("positive", useful_features("features").alias("f")).toPandas()
-    x = np.zeros((len(held), len(names)), dtype=np.float32)
-    for row, ids in enumerate(held["f"]):
-        x[row, ids] = 1
-    weights, bias = fit_risk(x, held["positive"].to_numpy(dtype=bool), prior)
+    weights, bias = fit_risk([np.asarray(f, dtype=np.int64) for f in held["f"]], held["positive"].to_numpy(dtype=bool),
+                             len(names), prior)
     return ToxicityModel(dict(zip(names, weights.tolist())), bias)
 
 
-def fit_labelled(df: DataFrame, labels: DataFrame, key: str = "doc_id") -> ToxicityModel:
-    """Fits a model on the rows of ``df`` that ``labels`` covers (columns ``key``, ``toxic``)."""
-    marks = labels.groupBy(key).agg((F.max("toxic") == 1).alias("__toxic"))
-    return fit(df.join(marks, key), F.col("__toxic"), key=key)
-
-
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Adds the estimated probability (0 to 1) that each whole text is toxic.
 
