@@ -124,7 +124,9 @@ def _families(signed: DataFrame) -> DataFrame:
              .select("id", F.explode("keys").alias("key")))
     hubs = (keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
             .where("hub < last").select("key", "hub"))
-    met = keyed.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    # a document links to its smallest hub, and that hub to the document's others
+    met = (keyed.join(hubs, "key").groupBy("id").agg(F.min("hub").alias("b"), F.collect_set("hub").alias("hubs"))
+           .select("b", F.explode(F.array_union("hubs", F.array("id"))).alias("a")).where("a <> b").distinct())
     return connected_components(met)
 
 
