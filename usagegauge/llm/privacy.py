@@ -124,10 +124,19 @@ def find_identifiers(df: DataFrame, text: str = "text", into: str = "identifiers
 
 
 def _hidden(text: str, spans: list[tuple[str, int, int]]) -> str:
-    """The text with digits in place of identifiers, so that no term lies in one."""
+    """The text in lower case, with digits in place of identifiers, so that no term lies in one."""
+    parts, at = [], 0
     for _, start, end in spans:
-        text = text[:start] + "0" * (end - start) + text[end:]
-    return text
+        if end > at:
+            start = max(start, at)
+            parts += [text[at:start], "0" * (end - start)]
+            at = end
+    return _lower("".join([*parts, text[at:]]))
+
+
+def _lower(text: str | None) -> str:
+    """Lower case of the same length; only \u0130 would become longer."""
+    return (text or "").replace("\u0130", "i").lower()
 
 
 def _neighbours(text: str | None) -> set[tuple[int, str]]:
@@ -135,7 +144,7 @@ def _neighbours(text: str | None) -> set[tuple[int, str]]:
     spans = identifiers(text)
     if not spans:
         return set()
-    terms = list(_TERM.finditer(_hidden(text, spans).lower()))
+    terms = list(_TERM.finditer(_hidden(text, spans)))
     words = [t[0] for t in terms]
     long = [i for i, w in enumerate(words) if len(w) > SHORT_WORD]
     starts = np.array([terms[i].start() for i in long])
@@ -184,9 +193,9 @@ def _filter(terms: DataFrame) -> np.ndarray:
     return np.packbits(held)
 
 
-def _terms_in(text: str | None, packed: np.ndarray, known: dict[str, bool]) -> Iterator[re.Match]:
-    """The text's terms that the filter holds."""
-    for term in _TERM.finditer((text or "").lower()):
+def _terms_in(text: str, packed: np.ndarray, known: dict[str, bool]) -> Iterator[re.Match]:
+    """The terms of a lower-case text that the filter holds."""
+    for term in _TERM.finditer(text):
         word = term[0]
         held = known.get(word)
         if held is None:
@@ -229,7 +238,7 @@ def disclosing_terms(df: DataFrame, text: str = "text", key: str = "doc_id", min
         for batch in batches:
             counts: dict[str, float] = defaultdict(float)
             for t, own in zip(batch["text"], batch["weight"]):
-                for w in {m[0] for m in _terms_in(t, packed, known)}:
+                for w in {m[0] for m in _terms_in(_lower(t), packed, known)}:
                     counts[w] += own
             yield pd.DataFrame({"term": pd.Series(list(counts), dtype=object),
                                 "n": pd.Series(list(counts.values()), dtype="float64")})
@@ -260,10 +269,7 @@ def find_disclosures(df: DataFrame, text: str = "text", key: str = "doc_id", int
     def occurrences(t: str | None) -> list[tuple[str, int, int]]:
         if not packed.any() or not t:
             return []
-        lower = _hidden(t, identifiers(t)).lower()
-        if len(lower) != len(t):  # a letter whose lower case is longer would shift positions
-            lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in _hidden(t, identifiers(t)))
-        return [(m[0], *m.span()) for m in _terms_in(lower, packed, {})]
+        return [(m[0], *m.span()) for m in _terms_in(_hidden(t, identifiers(t)), packed, {})]
 
     kind = F.when(F.col("disclosed") >= REMOVE_FROM, REMOVE).otherwise(GENERALISE)
     # copies of a row share its spans, so they are found once per distinct key and text
