@@ -22,6 +22,9 @@ from usagegauge.llm.tables import with_computed, written
 #: Alternative spellings of a literal before it is cut short.
 MAX_SPELLINGS = 32
 
+# Matches whose lengths are summed ahead of those after them.
+_BLOCK = 128
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -123,21 +126,38 @@ def matches(text: Column, rule: Rule) -> Column:
     """Spans of a rule's leftmost matches that do not overlap, in code points.
 
     Positions follow from the lengths of the matches and of the gaps between
-    them.  Matches whose group is too short are dropped.
+    them, summed by blocks.  Matches whose group is too short are dropped.
     """
+    def lengths(parts: Column) -> Column:
+        return F.transform(parts, F.length)
+
+    def once(value: Column, use) -> Column:
+        # inside a one-element array a value is computed once, however often it is used
+        return F.transform(F.array(value), use)[0]
+
+    def total(a: Column) -> Column:
+        return F.aggregate(a, F.lit(0), lambda x, y: x + y)
+
+    def spans(f: Column) -> Column:
+        steps = F.zip_with(f["lengths"], F.slice(f["gaps"], 1, F.size(f["lengths"])), lambda x, y: x + y)
+        return once(steps, lambda own: once(blocks(own), lambda sums: F.transform(f["counted"], lambda counts, i: F.when(
+            counts >= rule.least, span(f, own, sums, i)))))
+
+    def blocks(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / _BLOCK).cast("int")),
+                           lambda b: total(F.slice(steps, b * _BLOCK + 1, F.lit(_BLOCK))))
+
+    def span(f: Column, steps: Column, sums: Column, i: Column) -> Column:
+        block = F.floor(i / _BLOCK).cast("int")
+        start = (total(F.slice(sums, F.lit(1), block)) + total(F.slice(steps, block * _BLOCK + 1, i - block * _BLOCK))
+                 + F.get(f["gaps"], i))
+        return F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), (start + F.get(f["lengths"], i)).alias("end"))
+
     pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.transform(found, F.length)
-    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-    counted = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    total = lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y)
-
-    def span(counts: Column, i: Column) -> Column:
-        start = total(F.slice(gaps, 1, i + 1)) + total(F.slice(lengths, 1, i))
-        return F.when(counts >= rule.least, F.struct(
-            F.lit(rule.kind).alias("kind"), start.alias("start"), (start + F.get(lengths, i)).alias("end")))
-
-    return F.filter(F.transform(counted, span), lambda s: s.isNotNull())
+    found = F.struct(lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("lengths"),
+                     lengths(F.split(text, rule.pattern, -1)).alias("gaps"),
+                     lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("counted"))
+    return F.filter(once(found, spans), lambda s: s.isNotNull())
 
 
 def candidates(df: DataFrame, rules: tuple[Rule, ...], text: str = "text", key: str = "doc_id") -> DataFrame:
