@@ -32,12 +32,17 @@ WORDS = re.compile(r"[^\W\d_]+")
 MAX_TEXTS = 800
 ROUNDS = 4
 
-#: Longer runs of letters are scored in consecutive parts of this length.
-PART = 32
+#: Longer words hardly repeat: they are scored anew each time and not used for fitting.
+LONGEST_KNOWN = 32
 
 _MARK = "▁"  # stands before a word, as in the vocabulary
 _UNKNOWN = 1e-7  # probability of a letter the vocabulary lacks
-_CACHE_SIZE = 800_000
+
+#: Words a worker remembers, in a table of fixed size.
+_CACHE_SIZE = 200_000
+
+#: Values below this are scaled up by its inverse, so that long words do not vanish.
+_TINY = 1e-100
 
 
 @lru_cache(maxsize=2)
@@ -50,11 +55,11 @@ def vocabulary(tokenizer_dir: str | None = None) -> tuple[dict[str, int], int]:
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-case words of a text, marked at their start and cut into parts."""
+    """The lower-case words of a text (runs of letters), marked at their start."""
     words = WORDS.findall((text or "").lower())
-    if max(map(len, words), default=0) < PART:
-        return [_MARK + w for w in words]
-    return [w[i: i + PART] for w in (_MARK + w for w in words) for i in range(0, len(w), PART)]
+    if not all(map(str.isalpha, words)):  # numbers such as \u00bd are no letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return [_MARK + w for w in words]
 
 
 class Segmentations:
@@ -83,11 +88,19 @@ class Segmentations:
         """Log probability of each word (row) in each language (column)."""
         out = np.zeros((len(words), self.p.shape[1]))
         for length, rows in _by_length(words):
-            forward = np.zeros((length + 1, len(rows), self.p.shape[1]))
-            forward[0] = 1
+            # only the last few positions are needed; each language has its own scale
+            forward = np.zeros((self.longest + 1, len(rows), self.p.shape[1]))
+            forward[0], scale, at = 1, np.zeros(forward.shape[1:]), 0
             for start, end, found in self._pieces([words[r] for r in rows], length):
-                forward[end] += forward[start] * self.p[found]
-            out[rows] = np.log(np.maximum(forward[length], 1e-300))
+                if end != at:
+                    small = forward[at % len(forward)] < _TINY
+                    if small.any():
+                        forward[:, small] /= _TINY
+                        scale[small] += math.log(_TINY)
+                    at = end
+                    forward[at % len(forward)] = 0
+                forward[end % len(forward)] += forward[start % len(forward)] * self.p[found]
+            out[rows] = np.log(forward[length % len(forward)]) + scale
         return out
 
     def expected_counts(self, words: list[str], weights: np.ndarray) -> np.ndarray:
@@ -113,8 +126,8 @@ def _by_length(words: list[str]) -> Iterator[tuple[int, list[int]]]:
     for row, word in enumerate(words):
         rows[len(word)].append(row)
     for length, of_length in rows.items():
-        for at in range(0, len(of_length), 8192):
-            yield length, of_length[at: at + 8192]
+        for at in range(0, len(of_length), 4096):
+            yield length, of_length[at: at + 4096]
 
 
 @dataclass
@@ -142,7 +155,7 @@ def fit(df: DataFrame, language: Column, text: str = "text", key: str = "doc_id"
 
     @F.udf("array<string>", useArrow=True)
     def words(t: str) -> list[str]:
-        return words_of(t)
+        return [w for w in words_of(t) if len(w) <= LONGEST_KNOWN]
 
     counted = written(rows.where(F.col("draw") <= share[F.col("lang")])
                       .select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count(),
@@ -177,21 +190,37 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         sums = Segmentations(model.probabilities, tokenizer_dir)
         row_of: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages)))
+        table = np.zeros((_CACHE_SIZE, len(model.languages)))
+
+        def total_of(words: list[str]) -> np.ndarray:
+            """Log probability of a text; new words are added to the table."""
+            total = 0.0
+            for at in range(0, len(words), _CACHE_SIZE // 2):
+                part = words[at: at + _CACHE_SIZE // 2]
+                long = [w for w in part if len(w) > LONGEST_KNOWN]
+                part = [w for w in part if len(w) <= LONGEST_KNOWN] if long else part
+                new = list({w for w in part if w not in row_of})
+                if len(row_of) + len(new) > _CACHE_SIZE:
+                    row_of.clear()
+                    new = list(set(part))
+                if new:
+                    table[len(row_of): len(row_of) + len(new)] = sums.log_probabilities(new)
+                    row_of.update(zip(new, range(len(row_of), len(row_of) + len(new))))
+                total = total + table[[row_of[w] for w in part]].sum(axis=0) + sums.log_probabilities(long).sum(axis=0)
+            return total
+
         for batch in batches:
             texts = [words_of(t) if model.languages else [] for t in batch]
-            new = list({w for words in texts for w in words if w not in row_of})
-            if len(row_of) + len(new) > _CACHE_SIZE:
-                row_of, table = {}, table[:0]
-                new = list({w for words in texts for w in words})
-            row_of.update(zip(new, range(len(table), len(table) + len(new))))
-            table = np.vstack([table, sums.log_probabilities(new)])
+            # the new words of many texts are scored together
+            fresh = list({w for words in texts for w in words if w not in row_of and len(w) <= LONGEST_KNOWN})
+            for at in range(0, len(fresh), _CACHE_SIZE // 2):
+                total_of(fresh[at: at + _CACHE_SIZE // 2])
             found = []
             for words in texts:
                 if not words:
                     found.append((UNDETERMINED, 0.0))
                     continue
-                total = table[[row_of[w] for w in words]].sum(axis=0)
+                total = total_of(words)
                 top = int(total.argmax())
                 found.append((model.languages[top], 1 / math.fsum(np.exp(total - total[top]))))
             yield pd.DataFrame(found, columns=["language", "score"])
