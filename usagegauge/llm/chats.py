@@ -61,8 +61,13 @@ def maximal_conversations(df: DataFrame) -> DataFrame:
     return whole.join(prefixes.where("NOT last").select(*_KEY).distinct(), _KEY, "left_anti").select("conv_id", "turns")
 
 
+def _escaped(text: Column) -> Column:
+    """Text in which no marker can begin, so that a turn cannot pass for others."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
 def _rendered(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n"))
+    return F.concat(F.lit("<|"), _escaped(turn["role"]), F.lit("|>\n"), _escaped(turn["text"]), F.lit("<|end|>\n"))
 
 
 def chat_transcripts(df: DataFrame) -> DataFrame:
@@ -70,6 +75,7 @@ def chat_transcripts(df: DataFrame) -> DataFrame:
 
     A segment holds up to 256 consecutive turn numbers, in order.  Turns without
     a number come first, a missing role is ``unknown`` and a missing text empty;
+    ``<|`` inside a role or text becomes ``<\\|``;
     rows without a conversation id are left out.
     """
     df = df.where("conv_id IS NOT NULL")
