@@ -26,14 +26,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from usagegauge.llm.tables import with_computed
+
 VOCABULARY = "word_bpe_49k.json"
 
 #: Entries a worker keeps of pieces it has met; the table starts anew beyond it.
 CACHE_SIZE = 600_000
 
+#: The same for the pieces that runs of characters are made of.
+PIECE_CACHE_SIZE = 250_000
+
 #: Longer runs of characters (such as sentences without spaces) hardly repeat.
 LONGEST_KNOWN = 32
 
+#: Rows whose results a worker sends back together.
+ROWS_AT_ONCE = 500
+
 _END = "￿"
 _NEVER = 1 << 60
 _START = -1
@@ -64,7 +72,7 @@ class PieceEncoder:
                 self.automaton.add_word(text, i)
                 self.length[i] = len(text)
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=CACHE_SIZE)(self._compatible)
+        self.compatible = lru_cache(maxsize=PIECE_CACHE_SIZE // 2)(self._compatible)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of ``token`` while it is built.
@@ -178,7 +186,7 @@ class TextEncoder:
         """Ids of a lower-case Latin piece, which is remembered: it may stand in many runs."""
         ids = self.known.get(piece)
         if ids is None:
-            if len(self.known) >= CACHE_SIZE:
+            if len(self.known) >= PIECE_CACHE_SIZE:
                 self.known.clear()
             as_bytes = piece if piece.isascii() and piece.isprintable() else self.bytes_of.pre_tokenize_str(piece)[0][0]
             ids = self.known[piece] = array("i", self.pieces.encode(as_bytes))
@@ -273,6 +281,22 @@ def encode_texts(df: DataFrame, text: str = "text", into: str = "token_ids",
     return df.withColumn(into, ids_of(F.col(text)))
 
 
+def encode_and_decode(df: DataFrame, text: str = "text", ids: str = "token_ids", into: str = "decoded",
+                      tokenizer_dir: str | None = None) -> DataFrame:
+    """Adds the token ids of a text column and the text they decode to, with one encoder per worker."""
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = encoder(tokenizer_dir)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):  # ids and text take more room than the batch itself
+                found = [own.encode(t) for t in batch.iloc[at: at + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"ids": pd.Series(found, dtype=object),
+                                    "decoded": pd.Series([own.decode(x.tolist()) for x in found], dtype=object)})
+
+    return (with_computed(df, "__both", both(F.col(text)))
+            .withColumns({ids: F.col("__both.ids"), into: F.col("__both.decoded")}).drop("__both"))
+
+
 def decode_ids(df: DataFrame, ids: str = "token_ids", into: str = "decoded",
                tokenizer_dir: str | None = None) -> DataFrame:
     """Adds the text of a column of token ids (null and empty: the empty text)."""

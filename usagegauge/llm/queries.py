@@ -29,7 +29,7 @@ def _fold(key: str, folds: int) -> Column:
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    out = bpe.decode_ids(bpe.encode_texts(docs))
+    out = bpe.encode_and_decode(docs)
     return out.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                       _sha256(F.array_join("token_ids", " ")).alias("ids_sha256"),
                       _sha256(F.col("decoded")).alias("decoded_sha256"))
