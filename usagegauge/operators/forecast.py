@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from usagegauge.functions.dates import utc_date
 from usagegauge.operators.common import filter_date_range, match_employees, resum_usage, usage_per_email
@@ -50,3 +50,25 @@ def forecast_daily_tokens(api_requests: DataFrame, employees: DataFrame, start_d
             .select("practice", "b.*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("h")))
     return best.select("practice", F.date_add(F.lit(str(end_date)).cast("date"), F.col("h")).alias("date"),
                        (F.col("s.level") + F.col("h") * F.col("s.trend")).alias("forecast_tokens"), "alpha", "beta")
+
+
+def usage_seasonality(api_requests: DataFrame, employees: DataFrame, start_date="2026-01-01",
+                      end_date="2026-03-31") -> DataFrame:
+    """Daily tokens of each practice as trend, weekly pattern and remainder.
+
+    The trend is the mean of the seven days around a day, missing on the first
+    and last three; the pattern is each weekday's mean distance from it, so
+    shifted that a week adds up to 0.  The range holds at least 13 days.
+    """
+    days = (daily_tokens(api_requests, employees, start_date, end_date)
+            .select("practice", F.posexplode("tokens").alias("_day", "total_tokens")))
+    practice = Window.partitionBy("practice")
+    week = practice.orderBy("_day").rowsBetween(-3, 3)
+    days = days.withColumn("trend", F.when(F.count("*").over(week) == 7, F.avg("total_tokens").over(week)))
+    same_weekday = Window.partitionBy("practice", F.col("_day") % 7)
+    days = days.withColumn("_mean", F.avg(F.col("total_tokens") - F.col("trend")).over(same_weekday))
+    # the first seven days hold every weekday once
+    seasonal = F.col("_mean") - F.avg(F.when(F.col("_day") < 7, F.col("_mean"))).over(practice)
+    return days.withColumn("seasonal", seasonal).select(
+        "practice", F.date_add(F.lit(str(start_date)).cast("date"), F.col("_day")).alias("date"), "total_tokens", "trend",
+        "seasonal", (F.col("total_tokens") - F.col("trend") - F.col("seasonal")).alias("remainder"))

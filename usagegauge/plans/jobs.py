@@ -15,6 +15,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from usagegauge.operators import metrics as M
+from usagegauge.operators import people as P
 from usagegauge.operators import reports as R
 from usagegauge.operators import shaping as D
 from usagegauge.operators import trends as X
@@ -379,6 +380,24 @@ def forecast_daily_tokens(spark, source_dir, start_date="2026-01-01", end_date="
     return forecast(t.api_requests, t.employees, start_date, end_date)
 
 
+@job
+def usage_seasonality(spark, source_dir, start_date="2026-01-01", end_date="2026-03-31"):
+    from usagegauge.operators.forecast import usage_seasonality as split
+    t = _tables(spark, source_dir)
+    return split(t.api_requests, t.employees, start_date, end_date)
+
+
+@job
+def match_users_to_roster(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return P.match_users_to_roster(t.api_requests, t.employees)
+
+
+@job
+def retention_by_cohort(spark, source_dir, start_date="2026-01-01", end_date="2026-03-31"):
+    return P.retention_by_cohort(_tables(spark, source_dir).api_requests, start_date, end_date)
+
+
 # --- metrics and series -----------------------------------------------------
 
 @job

@@ -46,6 +46,9 @@ STATEMENTS = {
     "validation_summary": ("log_events", "validation_summary"),
     "validation_errors_by_type": ("log_events", "validation_errors_by_type"),
     "check_constraints": ("log_events", "check_constraints"),
+    "match_users_to_roster": ("log_events", "match_users_to_roster"),
+    "usage_seasonality": ("log_events", "usage_seasonality"),
+    "retention_by_cohort": ("log_events", "retention_by_cohort"),
     "prompt_turns": ("log_events", "prompt_turns"),
     "prompt_to_request_latency": ("log_events", "prompt_to_request_latency"),
     "monthly_chargeback": ("log_events", "monthly_chargeback"),
