@@ -21,6 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -284,14 +285,16 @@ def encode_texts(df: DataFrame, text: str = "text", into: str = "token_ids",
 def encode_and_decode(df: DataFrame, text: str = "text", ids: str = "token_ids", into: str = "decoded",
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Adds the token ids of a text column and the text they decode to, with one encoder per worker."""
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(tokenizer_dir)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):  # ids and text take more room than the batch itself
-                found = [own.encode(t) for t in batch.iloc[at: at + ROWS_AT_ONCE]]
-                yield pd.DataFrame({"ids": pd.Series(found, dtype=object),
-                                    "decoded": pd.Series([own.decode(x.tolist()) for x in found], dtype=object)})
+                found = [own.encode(t.as_py()) for t in batch.slice(at, ROWS_AT_ONCE)]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, np.concatenate(found)),
+                     pa.array([own.decode(x.tolist()) for x in found], pa.string())], ["ids", "decoded"])
 
     return (with_computed(df, "__both", both(F.col(text)))
             .withColumns({ids: F.col("__both.ids"), into: F.col("__both.decoded")}).drop("__both"))
