@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from usagegauge.operators.common import match_employees
+from usagegauge.operators.series import running_sum
 from usagegauge.schemas import TABLE_SCHEMAS
 
 
@@ -31,3 +32,17 @@ def monthly_chargeback(requests: DataFrame, employees: DataFrame) -> DataFrame:
                  .groupBy("month", "email").agg(*[F.sum(v).alias(c) for c, v in measures.items()]))
     return (match_employees(per_email, employees, ("practice",)).groupBy("month", "practice")
             .agg(*[F.sum(c).alias(c) for c in measures]))
+
+
+def budget_crossings(spending: DataFrame, daily_budget: float) -> DataFrame:
+    """Per user and date, when the day's cost first passed the budget (NULL: never), and its total.
+
+    ``spending`` has ``user_id, date, timestamp, cost_usd``.  Sums are compared to
+    nine decimals, so the order in which costs are added makes no difference.
+    """
+    at_once = (spending.groupBy("user_id", "date", "timestamp").agg(F.sum("cost_usd").alias("cost_usd"))
+               .withColumn("_at", F.unix_micros("timestamp")))
+    so_far = running_sum(at_once, "cost_usd", "_at", ("user_id", "date"), 3_600_000_000, "_so_far")
+    return so_far.groupBy("user_id", "date").agg(
+        F.min(F.when(F.round("_so_far", 9) > daily_budget, F.col("timestamp"))).alias("crossed_at"),
+        F.sum("cost_usd").alias("total_cost"))

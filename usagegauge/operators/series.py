@@ -175,3 +175,19 @@ def detect_anomalies(df: DataFrame, value: str, threshold: float = 2.5, keys=(),
             .withColumn(flag_name, F.coalesce(F.abs(F.col(z_name)) > F.lit(float(threshold)),
                                               F.lit(False)))
             .drop("_mean", "_sd"))
+
+
+def running_sum(df: DataFrame, value: str, order: str, keys: tuple, step: int, into: str) -> DataFrame:
+    """Adds the sum of ``value`` over all rows of the same keys up to and including ``order``.
+
+    ``order`` is an integer; keys are never NULL.  Rows are summed within steps of
+    ``order``, and each step starts from the total of those before it, so the rows
+    of one key spread over many tasks.
+    """
+    stepped = df.withColumn("_step", F.expr(f"`{order}` div {int(step)}"))
+    within = Window.partitionBy(*keys, "_step").orderBy(order)
+    earlier = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (stepped.groupBy(*keys, "_step").agg(F.sum(value).alias("_total"))
+              .withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total"))
+    return (stepped.join(starts, [*keys, "_step"])
+            .withColumn(into, F.col("_before") + F.sum(value).over(within)).drop("_step", "_before"))

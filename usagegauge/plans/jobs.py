@@ -373,6 +373,12 @@ def monthly_chargeback(spark, source_dir):
     return charge(requests, _tables(spark, source_dir).employees)
 
 
+@job
+def peak_concurrent_requests(spark, source_dir):
+    from usagegauge.operators.concurrency import peak_concurrent_requests as peaks
+    return peaks(log_export(spark, source_dir).loaded_with_ids("api_requests"))
+
+
 @job
 def forecast_daily_tokens(spark, source_dir, start_date="2026-01-01", end_date="2026-03-31"):
     from usagegauge.operators.forecast import forecast_daily_tokens as forecast
@@ -685,3 +691,26 @@ def stream_session_upsert(spark, source_dir, warehouse_dir=None):
 def stream_daily_usage(spark, source_dir, warehouse_dir=None):
     """Running daily request, token, cost and user totals from the bus stream."""
     return _bus(spark, source_dir, warehouse_dir or output_dir(spark, "bus")).daily_usage()
+
+
+@job
+def compact_tables(spark, source_dir, warehouse_dir=None):
+    """Compacts what the bus stream has written; rows and counted items per table afterwards."""
+    wh = _bus(spark, source_dir, warehouse_dir or output_dir(spark, "bus"))
+    wh.compact()
+    wh.remove_superseded()
+    items = {"sessions": (wh.sessions(), "event_count"), "daily_usage": (wh.daily_usage(), "request_count")}
+    counted = [df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(c), F.lit(0)).alias("item_count"))
+               .select(F.lit(t).alias("table_name"), "row_count", "item_count") for t, (df, c) in items.items()]
+    facts = wh.row_counts().filter(F.col("table_name") != "sessions").withColumn("item_count", F.col("row_count"))
+    return facts.unionByName(counted[0]).unionByName(counted[1])
+
+
+@job
+def stream_cost_alerts(spark, source_dir, daily_budget=1.0, warehouse_dir=None):
+    """Users and dates whose API cost passed the daily budget (dollars), kept up to date from the bus stream."""
+    from usagegauge.streaming.alerts import CostAlerts
+    from usagegauge.streaming.bus import bus_stream
+    alerts = CostAlerts(spark, warehouse_dir or output_dir(spark, "alerts"), daily_budget)
+    alerts.run_available(bus_stream(spark, table_path(spark, source_dir, "bus_messages")))
+    return alerts.alerts()

@@ -52,6 +52,7 @@ STATEMENTS = {
     "prompt_turns": ("log_events", "prompt_turns"),
     "prompt_to_request_latency": ("log_events", "prompt_to_request_latency"),
     "monthly_chargeback": ("log_events", "monthly_chargeback"),
+    "peak_concurrent_requests": ("log_events", "peak_concurrent_requests"),
     "ingest_telemetry": ("log_events", "loaded_table_counts"),
     "ingest_incremental": ("log_events", "loaded_table_counts"),
     "table_stats": ("log_events", "loaded_table_counts"),
@@ -59,6 +60,8 @@ STATEMENTS = {
     "stream_ingest_events": ("bus_events", "stream_table_counts"),
     "stream_session_upsert": ("bus_events", "build_sessions"),
     "stream_daily_usage": ("bus_events", "stream_daily_usage"),
+    "stream_cost_alerts": ("bus_events", "stream_cost_alerts"),
+    "compact_tables": ("bus_events", "compact_tables"),
     "filter_date_range": ("log_events", "filter_date_range"),
     "overview_metrics": ("log_events", "overview_metrics"),
     "tokens_by_practice": ("log_events", "tokens_by_practice"),

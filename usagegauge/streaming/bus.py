@@ -35,7 +35,7 @@ from usagegauge.operators.extraction import (
 from usagegauge.operators.sessions import SESSION_COLUMNS, session_state, sessions_from_state
 from usagegauge.operators.validation import with_validation
 from usagegauge.plans.warehouse import Warehouse, read_if_exists, write_all
-from usagegauge.session import ensure_dir, is_folder
+from usagegauge.session import ensure_dir, is_folder, path_exists, remove_folder
 from usagegauge.sources.log_lines import EVENT_TYPE, text_map, with_exact_numbers, with_json_object
 
 BUS_SCHEMA = T.StructType([
@@ -131,7 +131,20 @@ def load_available_messages(warehouse: Warehouse, messages: DataFrame) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def _attempt_id() -> str:
+#: Marks the commits of compactions.
+_MERGED = "merged-"
+
+_FACT_FOLDERS = [f"{kind}/{t}" for kind in ("facts", "quarantine_rows") for t in FACT_TABLES] + ["quarantine"]
+
+
+def latest_rows(updates: DataFrame, *keys: str) -> DataFrame:
+    """The newest row of each key in a log of updates."""
+    values = [c for c in updates.columns if c not in ("batch_id", "attempt", *keys)]
+    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_s"))
+            .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values]))
+
+
+def attempt_id() -> str:
     """A folder name that partition discovery never takes for a number."""
     return f"a-{uuid.uuid4().hex}"
 
@@ -143,6 +156,7 @@ class BusWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._made: set = set()  # folders this object wrote, the only ones it may remove
 
     # -- commit logs ---------------------------------------------------------
     def _log(self, name: str) -> str:
@@ -161,34 +175,49 @@ class BusWarehouse:
         (self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
          .coalesce(1).write.mode("append").parquet(self._log(name)))
 
-    def _read_committed(self, name: str, path: str) -> DataFrame | None:
-        df = read_if_exists(self.spark, path)
-        if df is None:
+    def _batches(self, name: str) -> tuple[list, list]:
+        """The commits that make up a log's tables now, and those that a compaction replaced.
+
+        Current are the newest compaction and all batches after the last one it holds.
+        """
+        commits = sorted((r["batch_id"], r["attempt"]) for r in self._committed(name).collect())
+        merged = max((c for c in commits if c[1].startswith(_MERGED)), default=(-1, ""))
+        current = [c for c in commits if c == merged or c[0] > merged[0]]
+        return current, [c for c in commits if c not in current]
+
+    def _read_batches(self, what: str, batches: list) -> DataFrame | None:
+        """The rows of one table in the given batches, with their ``batch_id`` and ``attempt``."""
+        if not batches:
             return None
-        df = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
-            "attempt", F.col("attempt").cast("string"))
-        return df.join(self._committed(name), ["batch_id", "attempt"], "left_semi")
+        df = (self.spark.read.option("basePath", f"{self.root}/{what}")
+              .parquet(*[self._batch_dir(what, *b) for b in batches]))
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
     def _batch_dir(self, what: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{what}/batch_id={int(batch_id)}/attempt={attempt}"
 
+    def _new_dir(self, what: str, batch_id: int, attempt: str) -> str:
+        path = self._batch_dir(what, batch_id, attempt)
+        self._made.add(path)
+        return path
+
     # -- micro-batch writers ---------------------------------------------------
     def write_facts(self, batch: DataFrame, batch_id: int) -> None:
         if self._is_committed("facts", batch_id):
             return
-        attempt = _attempt_id()
+        attempt = attempt_id()
         batch = batch.persist()
         passed = passed_events(batch)
         writes = {}
         for table in FACT_TABLES:
             rows = extract_rows(passed, table, self.prefix, keys=BUS_KEYS)
-            writes[table] = (loadable(rows, table), self._batch_dir(f"facts/{table}", batch_id, attempt))
+            writes[table] = (loadable(rows, table), self._new_dir(f"facts/{table}", batch_id, attempt))
             writes[f"quarantine_rows/{table}"] = (
-                not_loadable(rows, table), self._batch_dir(f"quarantine_rows/{table}", batch_id, attempt))
+                not_loadable(rows, table), self._new_dir(f"quarantine_rows/{table}", batch_id, attempt))
         writes["quarantine"] = (
             batch.filter((F.col("kind") != "event") | ~F.col("is_valid"))
             .select("record_id", "kind", "raw", "body", "errors"),
-            self._batch_dir("quarantine", batch_id, attempt))
+            self._new_dir("quarantine", batch_id, attempt))
         write_all(writes)
         self._commit("facts", batch_id, attempt)
         batch.unpersist()
@@ -197,8 +226,8 @@ class BusWarehouse:
         def write(batch: DataFrame, batch_id: int) -> None:
             if self._is_committed(name, batch_id):
                 return
-            attempt = _attempt_id()
-            batch.write.parquet(self._batch_dir(name, batch_id, attempt))
+            attempt = attempt_id()
+            batch.write.parquet(self._new_dir(name, batch_id, attempt))
             self._commit(name, batch_id, attempt)
         return write
 
@@ -264,32 +293,25 @@ class BusWarehouse:
 
     # -- readers -----------------------------------------------------------------
     def fact_table(self, table: str) -> DataFrame | None:
-        df = self._read_committed("facts", f"{self.root}/facts/{table}")
+        df = self._read_batches(f"facts/{table}", self._batches("facts")[0])
         return None if df is None else df.drop("batch_id", "attempt")
 
     def sessions(self) -> DataFrame:
-        upd = self._read_committed("session_updates", f"{self.root}/session_updates")
-        if upd is None:
+        updates = self._read_batches("session_updates", self._batches("session_updates")[0])
+        if updates is None:
             return self.spark.createDataFrame([], _SESSIONS_SCHEMA)
-        state_cols = [c for c in upd.columns if c not in ("batch_id", "attempt", "session_id")]
-        latest = (upd.groupBy("session_id")
-                  .agg(F.max_by(F.struct(*state_cols), "batch_id").alias("s"))
-                  .select("session_id", *[F.col(f"s.{c}").alias(c) for c in state_cols]))
-        return sessions_from_state(latest).select(*SESSION_COLUMNS)
+        return sessions_from_state(latest_rows(updates, "session_id")).select(*SESSION_COLUMNS)
 
     def daily_usage(self) -> DataFrame:
-        upd = self._read_committed("daily_updates", f"{self.root}/daily_updates")
-        if upd is None:
+        updates = self._read_batches("daily_updates", self._batches("daily_updates")[0])
+        if updates is None:
             return self.spark.createDataFrame(
                 [], "date date, request_count bigint, total_tokens bigint, total_cost double, "
                     "active_users bigint")
-        latest = (upd.groupBy("date", "user_id")
-                  .agg(F.max_by(F.struct("request_count", "total_tokens", "total_cost"),
-                                "batch_id").alias("s")))
-        return (latest.groupBy("date")
-                .agg(F.sum("s.request_count").cast("bigint").alias("request_count"),
-                     F.sum("s.total_tokens").cast("bigint").alias("total_tokens"),
-                     F.sum("s.total_cost").cast("double").alias("total_cost"),
+        return (latest_rows(updates, "date", "user_id").groupBy("date")
+                .agg(F.sum("request_count").cast("bigint").alias("request_count"),
+                     F.sum("total_tokens").cast("bigint").alias("total_tokens"),
+                     F.sum("total_cost").cast("double").alias("total_cost"),
                      F.count(F.lit(1)).cast("bigint").alias("active_users"))
                 .orderBy("date"))
 
@@ -306,6 +328,45 @@ class BusWarehouse:
                      .select(F.lit("sessions").alias("table_name"), "row_count"))
         return reduce(DataFrame.unionByName, parts)
 
+    # -- compaction ----------------------------------------------------------------
+    def _stored(self) -> dict:
+        """The folders of each commit log, with what reduces a folder's rows to the current ones."""
+        return {"facts": {what: lambda rows: rows.drop("batch_id", "attempt") for what in _FACT_FOLDERS},
+                "session_updates": {"session_updates": lambda rows: latest_rows(rows, "session_id")},
+                "daily_updates": {"daily_updates": lambda rows: latest_rows(rows, "date", "user_id")}}
+
+    def compact(self) -> None:
+        """Merges all committed batches into one that holds current rows only.
+
+        All tables read the same before and after, and the stream may go on
+        meanwhile: batches committed during a compaction stand beside its result.
+        One commit per log switches readers over; a compaction that stops before it
+        has no effect.  Only one compaction may run at a time.
+        """
+        for name, tables in self._stored().items():
+            batches, _ = self._batches(name)
+            if all(attempt.startswith(_MERGED) for _, attempt in batches):
+                continue
+            last, attempt = batches[-1][0], f"{_MERGED}{uuid.uuid4().hex}"
+            write_all({what: (current(self._read_batches(what, batches)).hint("rebalance"),
+                              self._new_dir(what, last, attempt)) for what, current in tables.items()})
+            self._commit(name, last, attempt)
+
+    def remove_superseded(self) -> list:
+        """Removes the batches that compactions replaced; call it once no reader uses them.
+
+        Folders that another object wrote are returned instead, for an operator to remove.
+        """
+        others = []
+        for name, tables in self._stored().items():
+            for path in [self._batch_dir(what, *b) for b in self._batches(name)[1] for what in tables]:
+                if path in self._made:
+                    remove_folder(self.spark, path)
+                    self._made.discard(path)
+                elif path_exists(self.spark, path):
+                    others.append(path)
+        return others
+
 
 _SESSIONS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in SESSION_COLUMNS[:10]]
