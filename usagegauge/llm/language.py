@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -41,6 +42,9 @@ _UNKNOWN = 1e-7  # probability of a letter the vocabulary lacks
 #: Words a worker remembers, in a table of fixed size.
 _CACHE_SIZE = 200_000
 
+#: Texts whose words a worker holds at one time; words take far more room than their text.
+_TEXTS_AT_ONCE = 500
+
 #: Values below this are scaled up by its inverse, so that long words do not vanish.
 _TINY = 1e-100
 
@@ -186,8 +190,8 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
 
     A text that is null or has no letter is ``und`` with score 0.
     """
-    @F.pandas_udf("language string, score double")
-    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("language string, score double")
+    def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums = Segmentations(model.probabilities, tokenizer_dir)
         row_of: dict[str, int] = {}
         table = np.zeros((_CACHE_SIZE, len(model.languages)))
@@ -210,20 +214,21 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
             return total
 
         for batch in batches:
-            texts = [words_of(t) if model.languages else [] for t in batch]
-            # the new words of many texts are scored together
-            fresh = list({w for words in texts for w in words if w not in row_of and len(w) <= LONGEST_KNOWN})
-            for at in range(0, len(fresh), _CACHE_SIZE // 2):
-                total_of(fresh[at: at + _CACHE_SIZE // 2])
-            found = []
-            for words in texts:
-                if not words:
-                    found.append((UNDETERMINED, 0.0))
-                    continue
-                total = total_of(words)
-                top = int(total.argmax())
-                found.append((model.languages[top], 1 / math.fsum(np.exp(total - total[top]))))
-            yield pd.DataFrame(found, columns=["language", "score"])
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = [words_of(t.as_py()) if model.languages else [] for t in batch.slice(start, _TEXTS_AT_ONCE)]
+                # the new words of many texts are scored together
+                fresh = list({w for words in texts for w in words if w not in row_of and len(w) <= LONGEST_KNOWN})
+                for at in range(0, len(fresh), _CACHE_SIZE // 2):
+                    total_of(fresh[at: at + _CACHE_SIZE // 2])
+                languages, scores = [], []
+                for words in texts:
+                    if words:
+                        total = total_of(words)
+                        top = int(total.argmax())
+                    languages.append(model.languages[top] if words else UNDETERMINED)
+                    scores.append(1 / math.fsum(np.exp(total - total[top])) if words else 0.0)
+                yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+                                                 ["language", "score"])
 
     found = df.withColumn("__found", best(F.col(text)))
     return (found.withColumns({language: F.col("__found.language"), score: F.col("__found.score")})
