@@ -1,13 +1,16 @@
 """Bus ingestion with Structured Streaming: restarts, replays and final state."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, spark_rows
 from tests import plain_model as P
 from usagegauge.config import FACT_TABLES
+from usagegauge.streaming.alerts import CostAlerts
 from usagegauge.streaming.bus import BusWarehouse, bus_stream, decode_payloads
 
 
@@ -100,3 +103,83 @@ def test_replayed_batch_is_not_written_twice(spark, bus_rows, tmp_path):
     n = wh.fact_table("api_requests").count()
     expected = plain_expectations(bus_rows[:200])[0]["api_requests"]
     assert n == len(expected)
+
+
+def land(parts, landing):
+    """Moves on to the next file of messages, by hard links into the landing folder."""
+    os.makedirs(landing, exist_ok=True)
+    for i, folder in parts:
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(landing, f"{i}-{f}"))
+
+
+def test_compaction_between_batches_changes_no_table(spark, bus_rows, tmp_path):
+    landing = str(tmp_path / "landing")
+    parts = list(enumerate(split_into_files(spark, bus_rows, str(tmp_path / "staged"), 3)))
+    wh = BusWarehouse(spark, str(tmp_path / "bus"))
+    land(parts[:2], landing)
+    wh.run_available(bus_stream(spark, landing, max_files_per_trigger=1))
+
+    def state():
+        return [sorted(map(repr, spark_rows(df))) for df in
+                (wh.sessions(), wh.daily_usage(), *(wh.fact_table(t) for t in FACT_TABLES))]
+
+    before = state()
+    wh.compact()
+    assert state() == before
+    assert wh.remove_superseded() == []
+    assert state() == before
+    stored = spark.read.parquet(f"{wh.root}/session_updates")
+    assert stored.count() == wh.sessions().count()
+    commits = {name: wh._batches(name) for name in ("facts", "session_updates", "daily_updates")}
+    wh.compact()
+    assert {name: wh._batches(name) for name in commits} == commits
+
+    # the stream goes on, and another object leaves folders it did not write in place
+    land(parts[2:], landing)
+    wh.run_available(bus_stream(spark, landing, max_files_per_trigger=1))
+    loaded, sessions, daily = plain_expectations(bus_rows)
+    other = BusWarehouse(spark, wh.root)
+    other.compact()
+    assert other.remove_superseded()
+    assert {t: wh.fact_table(t).count() for t in FACT_TABLES} == {t: len(loaded[t]) for t in FACT_TABLES}
+    got = wh.sessions()
+    assert_same_rows(spark_rows(got), [tuple(v[c] for c in got.columns) for v in sessions.values()])
+    assert {r["date"]: r["request_count"] for r in wh.daily_usage().collect()} == {d: v[0] for d, v in daily.items()}
+
+
+def plain_alerts(requests, budget):
+    days = {}
+    for user, time, cost in requests:
+        days.setdefault((user, time.date()), []).append((time, cost))
+    found = []
+    for (user, date), costs in days.items():
+        crossed = [t for t in sorted({t for t, _ in costs}) if round(sum(c for u, c in costs if u <= t), 9) > budget]
+        if crossed:
+            found.append((user, date, crossed[0], sum(c for _, c in costs)))
+    return found
+
+
+def test_late_costs_move_and_withdraw_alerts(spark, tmp_path):
+    day = dt.datetime(2026, 1, 5)
+    batches = [
+        [("a", 10, 0.6), ("a", 12, 0.6), ("b", 9, 2.0), ("c", 1, 0.5), ("c", 2, 0.5)],
+        [("a", 8, 0.5), ("b", 7, -5.0), ("c", 30, 9.0)],  # a crosses earlier, b no more, c on the next day
+        [],
+        [("a", 23, -4.0), ("b", 7, 0.25), ("c", 2, 0.001)],
+    ]
+    alerts, seen = CostAlerts(spark, str(tmp_path / "alerts"), 1.0), []
+    assert alerts.alerts().count() == 0
+    for i, rows in enumerate(batches):
+        rows = [(user, day + dt.timedelta(hours=hour), cost) for user, hour, cost in rows]
+        seen += rows
+        costs = (spark.createDataFrame(rows, "user_id string, timestamp timestamp, cost_usd double")
+                 .withColumn("date", F.to_date("timestamp")))
+        alerts.update(costs, i)
+        alerts.update(costs, i)  # a repeated batch counts once
+        assert_same_rows(spark_rows(alerts.alerts()), plain_alerts(seen, 1.0))
+        if i == 1:
+            alerts.compact()
+            alerts.remove_superseded()
+            assert_same_rows(spark_rows(alerts.alerts()), plain_alerts(seen, 1.0))

@@ -13,7 +13,7 @@ from usagegauge.config import DEFAULT_EVENT_PREFIX
 from usagegauge.functions.dates import utc_date
 from usagegauge.operators.billing import budget_crossings
 from usagegauge.operators.extraction import extract_rows, loadable
-from usagegauge.streaming.bus import BUS_KEYS, BusWarehouse, attempt_id, latest_rows, decode_payloads, passed_events
+from usagegauge.streaming.bus import BUS_KEYS, BusWarehouse, attempt_id, decode_payloads, latest_rows, passed_events
 
 _LOG = "cost_alerts"
 _DAY = ["user_id", "date"]
@@ -43,7 +43,9 @@ class CostAlerts(BusWarehouse):
                   .option("checkpointLocation", f"{self.root}/_checkpoints/{_LOG}"))
         return self._trigger(writer, available_now, processing_time).start()
 
-    def _spending(self, batches: list) -> DataFrame:
+    def _read_batches(self, what: str, batches: list) -> DataFrame | None:
+        if what != "spending":
+            return super()._read_batches(what, batches)
         # a batch without costs has no file to take the columns from
         return (self.spark.read.schema(_SPENDING).option("basePath", f"{self.root}/spending")
                 .parquet(*[self._batch_dir("spending", *b) for b in batches]))
@@ -55,10 +57,10 @@ class CostAlerts(BusWarehouse):
         batch = (batch_id, attempt_id())
         (costs.groupBy(*_DAY, "timestamp").agg(F.sum("cost_usd").alias("cost_usd"))
          .write.partitionBy("date").parquet(self._new_dir("spending", *batch)))
-        touched = self._spending([batch]).select(*_DAY).distinct()
+        touched = self._read_batches("spending", [batch]).select(*_DAY).distinct()
         dates = [r[0] for r in touched.select("date").distinct().collect()]
-        spending = (self._spending([*self._batches(_LOG)[0], batch]).filter(F.col("date").isin(dates))
-                    .join(touched, _DAY, "left_semi"))
+        spending = (self._read_batches("spending", [*self._batches(_LOG)[0], batch])
+                    .filter(F.col("date").isin(dates)).join(touched, _DAY, "left_semi"))
         budget_crossings(spending, self.daily_budget).write.parquet(self._new_dir("alerts", *batch))
         self._commit(_LOG, *batch)
 
@@ -70,5 +72,5 @@ class CostAlerts(BusWarehouse):
         return latest_rows(updates, *_DAY).filter(F.col("crossed_at").isNotNull())
 
     def _stored(self) -> dict:
-        return {_LOG: {"spending": lambda rows: rows.drop("batch_id", "attempt"),
-                       "alerts": lambda rows: latest_rows(rows, *_DAY)}}
+        return {_LOG: {"spending": (lambda rows: rows.drop("batch_id", "attempt"), "date"),
+                       "alerts": (lambda rows: latest_rows(rows, *_DAY), None)}}

@@ -330,10 +330,11 @@ class BusWarehouse:
 
     # -- compaction ----------------------------------------------------------------
     def _stored(self) -> dict:
-        """The folders of each commit log, with what reduces a folder's rows to the current ones."""
-        return {"facts": {what: lambda rows: rows.drop("batch_id", "attempt") for what in _FACT_FOLDERS},
-                "session_updates": {"session_updates": lambda rows: latest_rows(rows, "session_id")},
-                "daily_updates": {"daily_updates": lambda rows: latest_rows(rows, "date", "user_id")}}
+        """The folders of each commit log, with what reduces a folder's rows to the current ones
+        and the column that partitions it, if any."""
+        return {"facts": {what: (lambda rows: rows.drop("batch_id", "attempt"), None) for what in _FACT_FOLDERS},
+                "session_updates": {"session_updates": (lambda rows: latest_rows(rows, "session_id"), None)},
+                "daily_updates": {"daily_updates": (lambda rows: latest_rows(rows, "date", "user_id"), None)}}
 
     def compact(self) -> None:
         """Merges all committed batches into one that holds current rows only.
@@ -349,7 +350,7 @@ class BusWarehouse:
                 continue
             last, attempt = batches[-1][0], f"{_MERGED}{uuid.uuid4().hex}"
             write_all({what: (current(self._read_batches(what, batches)).hint("rebalance"),
-                              self._new_dir(what, last, attempt)) for what, current in tables.items()})
+                              self._new_dir(what, last, attempt), by) for what, (current, by) in tables.items()})
             self._commit(name, last, attempt)
 
     def remove_superseded(self) -> list:
