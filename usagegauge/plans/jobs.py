@@ -644,6 +644,15 @@ def erase_users(spark, source_dir, emails=("build-agent@corp.example",), warehou
                          names=("rows_removed", "row_count"))
 
 
+@job
+def remove_repeated_events(spark, source_dir, warehouse_dir=None):
+    """Keeps one delivery of each event in the loaded tables; rows removed and left per table."""
+    wh = _loaded_warehouse(spark, source_dir, warehouse_dir)
+    rows = list(wh.remove_repeated_events().items())
+    return W.load_counts(spark.createDataFrame(rows, "table_name string, row_count bigint"), wh.table_stats(),
+                         names=("events_removed", "row_count"))
+
+
 @job
 def refresh_dashboard(spark, source_dir, start_date=None, end_date=None, warehouse_dir=None):
     """Stores all dashboard reports, computed from the loaded tables; rows and items per report."""

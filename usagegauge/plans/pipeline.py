@@ -121,13 +121,13 @@ class LogExport:
     def sessions(self, on_invalid: str = "quarantine") -> DataFrame:
         return build_sessions(self.session_info(on_invalid))
 
-    def fact_rows(self, table: str, on_invalid: str = "quarantine") -> DataFrame:
-        """Typed rows (with ``line_id, item_pos``) before the NOT NULL check."""
+    def fact_rows(self, table: str, on_invalid: str = "quarantine", keys: list = FACT_KEYS) -> DataFrame:
+        """Typed rows (with ``line_id, item_pos`` or other columns of the event) before the NOT NULL check."""
         passed = self.passed(on_invalid)
         if "route" in passed.columns:
             # Staged frames are partitioned by route: read only this table's folder.
             passed = passed.filter(F.col("route") == F.lit(table))
-        return extract_rows(passed, table, self.prefix, keys=FACT_KEYS)
+        return extract_rows(passed, table, self.prefix, keys=keys)
 
     def loaded(self, table: str, on_invalid: str = "quarantine") -> DataFrame:
         """Typed rows that satisfy the table's NOT NULL columns (keys dropped)."""

@@ -27,13 +27,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from usagegauge.config import ALL_TABLES, DEFAULT_EVENT_PREFIX, FACT_TABLES
-from usagegauge.operators.extraction import not_loadable_event, required_null, target_table
+from usagegauge.operators.extraction import extract_session_info, not_loadable_event, required_null, target_table
 from usagegauge.operators.validation import enforce
 from usagegauge.operators.sessions import (
     merge_session_states, session_state, sessions_from_state)
-from usagegauge.plans.pipeline import FACT_KEYS, LogExport, TelemetryTables
+from usagegauge.plans.pipeline import LogExport, TelemetryTables
 from usagegauge.schemas import (
-    COLUMN_DEFAULTS, PARSE_ERRORS, QUARANTINE, SESSION_STATE, TABLE_SCHEMAS, TIME_COLUMNS)
+    COLUMN_DEFAULTS, FACT_FILES, OTHER_EVENTS, PARSE_ERRORS, QUARANTINE, SESSION_STATE, TABLE_SCHEMAS, TIME_COLUMNS)
 from usagegauge.session import complete_folders, path_exists, remove_folder
 from usagegauge.sources.log_files import line_counts, read_log_files
 from usagegauge.sources.roster import load_employee_roster, read_staff_roster
@@ -44,6 +44,14 @@ PARTS_SCHEMA = "table_name string, part string, source string, row_count bigint"
 # Rows of the commits that record the loaded batches of the event bus.
 BUS_PROGRESS = "_bus_batches"
 
+EVENT_ID = ["log_event_id", "content_hash"]
+
+
+def content_hash() -> F.Column:
+    """Hash of an event's body and maps, whatever the order of their keys; NULL differs from empty."""
+    maps = [F.array_sort(F.map_entries(c)).alias(c) for c in ("attributes", "scope", "resource")]
+    return F.xxhash64(F.to_json(F.struct("body", *maps), {"ignoreNullFields": "false"}))
+
 
 def new_id() -> str:
     """A sortable, unique load id (UTC time, then random)."""
@@ -249,14 +257,16 @@ class Warehouse:
     def _event_writes(self, staged: LogExport, on_invalid: str) -> dict:
         """Fact rows, session state and quarantine of staged events."""
         writes = {}
+        hashed = LogExport.from_decoded(staged.decoded.withColumn("content_hash", content_hash()), self.prefix)
         for table in FACT_TABLES:
-            rows = staged.fact_rows(table, on_invalid)
-            writes[table] = (with_date_partition(conform(rows.filter(~required_null(table)).drop(*FACT_KEYS), table),
-                                                 table), "event_date")
+            rows = with_date_partition(hashed.fact_rows(table, on_invalid, EVENT_ID).filter(~required_null(table)), table)
+            writes[table] = (rows.select(*[F.col(f.name).cast(f.dataType) for f in FACT_FILES[table].fields]), "event_date")
         passed = F.lit(True) if on_invalid == "keep" else F.col("is_valid")
         held = staged.validated.withColumn("counted", passed).filter(~passed | not_loadable_event(self.prefix))
         writes["session_state"] = (session_state(staged.session_info(on_invalid)), None)
         writes["quarantine"] = (held.select(*QUARANTINE.fieldNames()), None)
+        others = hashed.passed(on_invalid).filter(target_table(self.prefix).isNull() | not_loadable_event(self.prefix))
+        writes["other_events"] = (extract_session_info(others, keys=EVENT_ID).select(*OTHER_EVENTS.fieldNames()), None)
         return writes
 
     def load_export(self, log_lines: DataFrame, roster: DataFrame, on_invalid: str = "quarantine", loaded_at=None,
@@ -372,13 +382,12 @@ class Warehouse:
                 added += self._write({"session_state": (kept, None)}, source, f"{part}-{source}")
             gone |= {("session_state", p["part"]) for p in self.parts() if p["table_name"] == "session_state"}
 
-        facts = T.StructField("event_date", T.DateType())
         of_event = F.coalesce(F.lower(F.col("attributes")["user.email"]).isin(emails), F.lit(False)) | F.coalesce(
             F.col("attributes")["user.id"].isin(ids), F.lit(False))
         in_text = reduce(lambda a, b: a | b, [F.contains(F.lower("raw"), F.lit(x.lower())) for x in [*emails, *ids]], F.lit(False))
-        stored = {t: (T.StructType([*TABLE_SCHEMAS[t].fields, facts]), theirs, "event_date") for t in FACT_TABLES}
+        stored = {t: (FACT_FILES[t], theirs, "event_date") for t in FACT_TABLES}
         stored |= {"employees": (TABLE_SCHEMAS["employees"], F.coalesce(named, F.lit(False)), None),
-                   "quarantine": (QUARANTINE, of_event, None), "parse_errors": (PARSE_ERRORS, in_text, None)}
+                   "other_events": (OTHER_EVENTS, theirs, None), "quarantine": (QUARANTINE, of_event, None), "parse_errors": (PARSE_ERRORS, in_text, None)}
         sources = {(p["table_name"], p["part"]): p["source"] for p in self.parts()}
         for table, (schema, matches, by) in stored.items():
             rows = self._stored(table, schema)
@@ -392,6 +401,45 @@ class Warehouse:
         self.discard(self.superseded())
         return removed
 
+    def remove_repeated_events(self) -> dict:
+        """Keeps one delivery of each event; returns the rows removed per table.
+
+        Events are the same if their log event id, body, attributes, scope and
+        resource are; an event without an id always stays.  For sessions, whose
+        ``event_count`` then counts each event once, the sum of the drops is
+        returned.  Only parts that hold repeated events are written anew.
+        """
+        removed, part, added, gone, surplus = {t: 0 for t in ALL_TABLES}, new_id(), [], set(), []
+        for table, schema in {**FACT_FILES, "other_events": OTHER_EVENTS}.items():
+            rows = self._stored(table, schema, "export")
+            repeated = (rows.filter(F.col("log_event_id").isNotNull()).groupBy(*EVENT_ID)
+                        .agg(F.count(F.lit(1)).alias("n"), F.min("session_id").alias("session_id"),
+                             F.collect_set("part").alias("parts")).filter("n > 1"))
+            touched = [r[0] for r in repeated.select(F.explode("parts")).distinct().collect()]
+            if not touched:
+                continue
+            rows = rows.filter(F.col("part").isin(touched)).drop("part")
+            once = rows.join(repeated, EVENT_ID, "left_semi").dropDuplicates(EVENT_ID)
+            kept = rows.join(repeated, EVENT_ID, "left_anti").unionByName(once)
+            new = self._write({table: (kept, "event_date" if table in FACT_TABLES else None)}, "export", part)
+            before = sum(p["row_count"] for p in self.parts() if p["table_name"] == table and p["part"] in touched)
+            removed[table] = before - new[0][3]
+            added += new
+            gone |= {(table, p) for p in touched}
+            surplus.append(repeated.select("session_id", (F.col("n") - 1).alias("surplus")))
+        if surplus:
+            per_session = reduce(DataFrame.unionByName, surplus).groupBy("session_id").agg(F.sum("surplus").alias("surplus"))
+            state = self.session_state("export")
+            removed["sessions"] = per_session.join(state, "session_id", "left_semi").agg(F.sum("surplus")).first()[0] or 0
+            counted = F.col("event_count") - F.coalesce("surplus", F.lit(0))
+            state = state.join(per_session, "session_id", "left").withColumn("event_count", counted).drop("surplus")
+            added += self._write({"session_state": (state, None)}, "export", part)
+            gone |= {("session_state", p["part"]) for p in self.parts()
+                     if p["table_name"] == "session_state" and p["source"] == "export"}
+            self.commit(added, lambda p: (p["table_name"], p["part"]) in gone)
+            self.discard(self.superseded())
+        return {t: removed[t] for t in ALL_TABLES}
+
     def superseded(self) -> list:
         """Folders of parts that no longer belong to a table."""
         live = {(p["table_name"], p["part"]) for p in self.parts()}
@@ -405,9 +453,9 @@ class Warehouse:
         part, added, gone = new_id(), [], set()
         groups: dict = {}
         for p in self.parts():
-            if p["table_name"] in (*FACT_TABLES, "session_state", "quarantine", "parse_errors", "loaded_files"):
+            if p["table_name"] in (*FACT_TABLES, "session_state", "quarantine", "parse_errors", "other_events", "loaded_files"):
                 groups.setdefault((p["source"], p["table_name"]), []).append(p["part"])
-        schemas = {"quarantine": QUARANTINE, "parse_errors": PARSE_ERRORS}
+        schemas = {"quarantine": QUARANTINE, "parse_errors": PARSE_ERRORS, "other_events": OTHER_EVENTS, **FACT_FILES}
         for (source, table), parts in groups.items():
             if len(parts) < 2:
                 continue
@@ -416,8 +464,8 @@ class Warehouse:
             elif table == "loaded_files":
                 rows, by = self.loaded_files().distinct(), None
             else:
-                rows, by = ((self.read(table, source), "event_date") if table in FACT_TABLES
-                            else (self._stored(table, schemas[table], source).drop("part"), None))
+                rows = self._stored(table, schemas[table], source).drop("part")
+                by = "event_date" if table in FACT_TABLES else None
             added += self._write({table: (rows, by)}, source, f"{part}-{source}")
             gone |= {(table, p) for p in parts}
         if gone:

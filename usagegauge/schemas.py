@@ -63,3 +63,12 @@ QUARANTINE = _schema(
     ("warnings", T.ArrayType(S)), ("is_valid", B), ("event_time", TS), ("counted", B))
 
 PARSE_ERRORS = _schema(("line_id", L), ("item_pos", T.IntegerType()), ("file_path", S), ("stage", S), ("raw", S))
+
+# What tells further deliveries of an event: stored beside the fact rows, but no column of the typed tables.
+_DELIVERY = (("log_event_id", S), ("content_hash", L))
+
+FACT_FILES = {t: T.StructType([*TABLE_SCHEMAS[t].fields, *_schema(*_DELIVERY, ("event_date", T.DateType())).fields])
+              for t in ("api_requests", "tool_decisions", "tool_results", "user_prompts", "api_errors")}
+
+# Events that count in their session but have no fact row.
+OTHER_EVENTS = _schema(("session_id", S), ("user_id", S), ("email", S), *_DELIVERY)
