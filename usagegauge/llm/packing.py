@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import combinations, groupby
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,6 @@ SEPARATOR_ID = 0
 #: part-filled sequence more than packing everything at once would.
 GROUP_PIECES = 60_000
 
-#: Sequences in a row from which nothing can be given away before the search ends.
-PATIENCE = 64
-
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -79,60 +77,114 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def search_swaps(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empties part-filled sequences by moves and exchanges that raise the squared fill."""
+    """Empties part-filled sequences by moves and exchanges that raise the squared fill.
+
+    Every part-filled sequence gives away what it can, the emptiest first.  Passes
+    go on until none of them changes anything, or until all room left together is
+    less than one sequence, so that no packing could do with fewer.
+    """
     lengths = lengths.astype(np.int64)
     fill = np.array([lengths[b].sum() for b in bins], dtype=np.int64)
-    part = [b for b in range(len(bins)) if fill[b] < capacity]
-    place = np.full(len(lengths), -1, dtype=np.int64)
-    for b in part:
-        place[bins[b]] = b
-    items = np.flatnonzero(place >= 0)
-    stuck = 0
-    for source in sorted(part, key=lambda b: fill[b]):
-        if stuck >= PATIENCE or capacity * len(part) - fill[part].sum() < capacity:
-            break
-        moved = True
-        while bins[source] and moved:
-            moved = False
-            own = bins[source]
-            offers = [(i,) for i in own] + [(i, j) for n, i in enumerate(own[:16]) for j in own[n + 1: 16]]
-            others = np.array([b for b in part if b != source and fill[b] >= fill[source]], dtype=np.int64)
-            if not len(others):
-                break
-            at = items[(place[items] != source) & (fill[place[items]] >= fill[source])]
-            room = capacity - fill[place[at]]
-            for offer in sorted(offers, key=lambda o: -lengths[list(o)].sum()):
-                size = int(lengths[list(offer)].sum())
-                free = capacity - fill[others]
-                fits = np.flatnonzero(free >= size)
-                if len(fits):  # a move
-                    target, back = int(others[fits[np.argmin(free[fits])]]), None
-                else:  # an exchange for a shorter piece; the one that fills best
-                    gain = np.where((lengths[at] < size) & (size <= lengths[at] + room), size - lengths[at], 0)
-                    if not len(gain) or not gain.max():
-                        continue
-                    back = int(at[np.argmax(gain)])
-                    target = int(place[back])
-                for i in offer:
-                    bins[source].remove(i)
-                    bins[target].append(i)
-                    place[i] = target
-                if back is not None:
-                    bins[target].remove(back)
-                    bins[source].append(back)
-                    place[back] = source
-                fill[target] = lengths[bins[target]].sum()
-                fill[source] = lengths[bins[source]].sum() if bins[source] else 0
-                moved = True
-                break
-        if bins[source]:
-            stuck += 1
-        else:
-            stuck = 0
-            part.remove(source)
+    place = np.empty(len(lengths), dtype=np.int64)
+    for b, items in enumerate(bins):
+        place[items] = b
+    spare = capacity * len(bins) - int(fill.sum())
+    changed = True
+    while changed and spare >= capacity:
+        changed = False
+        part = np.flatnonzero((fill > 0) & (fill < capacity))
+        items = np.flatnonzero(fill[place] < capacity)
+        for source in _sources(bins, part, lengths, fill, capacity):
+            while fill[source] and (found := _best_exchange(bins[source], source, part, items, lengths, fill, place,
+                                                            capacity)):
+                offer, target, back = found
+                for given, taker, giver in ((offer, target, source), (back, source, target)):
+                    for i in given:
+                        bins[giver].remove(i)
+                        bins[taker].append(i)
+                        place[i] = taker
+                gain = int(lengths[offer].sum() - lengths[back].sum())
+                fill[target] += gain
+                fill[source] -= gain
+                changed = True
+            if not fill[source]:
+                spare -= capacity
+                if spare < capacity:
+                    break
     return [b for b in bins if b]
 
 
+def _offers(own: list[int], lengths: np.ndarray) -> list[list[int]]:
+    """One or two pieces of a sequence, for every size that they can have."""
+    by_length: dict[int, list[int]] = {}
+    for i in own:
+        by_length.setdefault(int(lengths[i]), []).append(i)
+    # equal lengths are interchangeable, and few different ones fit into a sequence
+    return ([same[:1] for same in by_length.values()] + [same[:2] for same in by_length.values() if len(same) > 1]
+            + [[a[0], b[0]] for a, b in combinations(by_length.values(), 2)])
+
+
+def _sources(bins: list[list[int]], part: np.ndarray, lengths: np.ndarray, fill: np.ndarray,
+             capacity: int) -> list[int]:
+    """The sequences that may have something to give to one at least as full, the emptiest first.
+
+    Goes from the fullest down and keeps, for each size of offer, the shortest
+    piece that any sequence met so far would return for it.
+    """
+    least = np.full(capacity + 1, capacity + 1)
+    found = []
+    for _, same in groupby(part[np.argsort(-fill[part], kind="stable")].tolist(), key=fill.__getitem__):
+        same = list(same)
+
+        def meet() -> None:
+            for b in same:
+                room = capacity - int(fill[b])
+                least[: room + 1] = 0
+                for length in {int(lengths[i]) for i in bins[b]}:
+                    np.minimum(least[: length + room + 1], length, out=least[: length + room + 1])
+
+        if len(same) > 1:  # they can also give to each other
+            meet()
+        for b in same:
+            sizes = np.array([sum(int(lengths[i]) for i in o) for o in _offers(bins[b], lengths)])
+            if (sizes > least[sizes]).any():
+                found.append(b)
+        if len(same) == 1:
+            meet()
+    return found[::-1]
+
+
+def _best_exchange(own: list[int], source: int, part: np.ndarray, items: np.ndarray, lengths: np.ndarray,
+                   fill: np.ndarray, place: np.ndarray, capacity: int) -> tuple[list[int], int, list[int]] | None:
+    """One or two pieces of a sequence, who takes them, and the piece given back, if any.
+
+    Takers are at least as full, so the squared fill grows.  The exchange that
+    moves most tokens wins; of equal ones the tightest.
+    """
+    others = part[(part != source) & (fill[part] >= fill[source])]
+    at = items[(place[items] != source) & (fill[place[items]] >= fill[source])]
+    # a taker has room for so much once it has given back nothing or the piece
+    room = np.concatenate([capacity - fill[others], lengths[at] + capacity - fill[place[at]]])
+    returned = np.concatenate([np.zeros(len(others), dtype=np.int64), lengths[at]])
+    least = np.full(capacity + 1, capacity + 1)
+    np.minimum.at(least, room, returned)
+    least = np.minimum.accumulate(least[::-1])[::-1]  # shortest return for each size of offer
+
+    offers = _offers(own, lengths)
+    sizes = np.array([lengths[o].sum() for o in offers])
+    gains = sizes - least[sizes]
+    best = int(gains.argmax())
+    if gains[best] <= 0:
+        return None
+    size = sizes[best]
+    takers = np.flatnonzero((room >= size) & (returned == least[size]))
+    taker = int(takers[room[takers].argmin()])
+    if taker < len(others):
+        return offers[best], int(others[taker]), []
+    back = int(at[taker - len(others)])
+    return offers[best], int(place[back]), [back]
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES,
          key: str = "doc_id") -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
