@@ -43,7 +43,7 @@ _UNKNOWN = 1e-7  # probability of a letter the vocabulary lacks
 _CACHE_SIZE = 200_000
 
 #: Texts whose words a worker holds at one time; words take far more room than their text.
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 1000
 
 #: Values below this are scaled up by its inverse, so that long words do not vanish.
 _TINY = 1e-100
@@ -58,6 +58,30 @@ def vocabulary(tokenizer_dir: str | None = None) -> tuple[dict[str, int], int]:
     return {p: i for i, p in enumerate(kept)}, max(map(len, kept))
 
 
+def _extended(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """64-bit hashes of strings that are one letter longer."""
+    hashes = (hashes + letters) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _letters(words: list[str]) -> np.ndarray:
+    """Code points of words of one length: a row per position, a column per word."""
+    return np.array(words).view(np.uint32).reshape(len(words), -1).T.astype(np.uint64)
+
+
+@lru_cache(maxsize=2)
+def _hashed_vocabulary(tokenizer_dir: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all pieces, their numbers, and which leading 20 bits occur."""
+    number, _ = vocabulary(tokenizer_dir)
+    pieces, hashes = list(number), np.zeros(len(number), dtype=np.uint64)
+    for _, rows in _by_length(pieces):
+        for letters in _letters([pieces[r] for r in rows]):
+            hashes[rows] = _extended(hashes[rows], letters)
+    order, leading = np.argsort(hashes), np.zeros(1 << 20, dtype=bool)
+    leading[hashes >> np.uint64(44)] = True
+    return hashes[order], order, leading
+
+
 def words_of(text: str | None) -> list[str]:
     """The lower-case words of a text (runs of letters), marked at their start."""
     words = WORDS.findall((text or "").lower())
@@ -73,20 +97,32 @@ class Segmentations:
     """
 
     def __init__(self, probabilities: np.ndarray, tokenizer_dir: str | None = None):
-        self.number, self.longest = vocabulary(tokenizer_dir)
+        self.longest = vocabulary(tokenizer_dir)[1]
+        self.hashes, self.numbers, self.leading = _hashed_vocabulary(tokenizer_dir)
         unknown = np.full((1, probabilities.shape[1]), _UNKNOWN)
-        self.p = np.vstack([probabilities, unknown, np.zeros_like(unknown)])
+        self.p = np.vstack([probabilities, unknown])
+
+    def _pieces(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Start and end of each span that is a piece in some of the words, with those rows and their pieces.
 
-    def _pieces(self, words: list[str], length: int) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Start, end and piece numbers of each span that is a piece in some word."""
-        unknown, none = len(self.p) - 2, len(self.p) - 1
-        get = self.number.get
-        for end in range(1, length + 1):
+        The words have one length.  Spans are looked up by their 64-bit hashes.
+        """
+        hashes = np.zeros((self.longest, len(words)), dtype=np.uint64)
+        for end, letters in enumerate(_letters(words), 1):
+            hashes[(end - 1) % self.longest] = 0
+            hashes[:end] = _extended(hashes[:end], letters)
             for start in range(max(0, end - self.longest), end):
-                missing = unknown if end - start == 1 else none
-                found = np.array([get(w[start:end], missing) for w in words])
-                if end - start == 1 or (found != none).any():
-                    yield start, end, found
+                own = hashes[start % self.longest]
+                rows = np.flatnonzero(self.leading[own >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, own[rows]), len(self.hashes) - 1)
+                same = self.hashes[at] == own[rows]
+                rows, found = rows[same], self.numbers[at[same]]
+                if end - start == 1 and len(rows) < len(words):  # other letters are unknown ones
+                    every = np.full(len(words), len(self.p) - 1)
+                    every[rows] = found
+                    rows, found = np.arange(len(words)), every
+                if len(rows):
+                    yield start, end, rows, found
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (row) in each language (column)."""
@@ -95,7 +131,7 @@ class Segmentations:
             # only the last few positions are needed; each language has its own scale
             forward = np.zeros((self.longest + 1, len(rows), self.p.shape[1]))
             forward[0], scale, at = 1, np.zeros(forward.shape[1:]), 0
-            for start, end, found in self._pieces([words[r] for r in rows], length):
+            for start, end, some, found in self._pieces([words[r] for r in rows]):
                 if end != at:
                     small = forward[at % len(forward)] < _TINY
                     if small.any():
@@ -103,7 +139,7 @@ class Segmentations:
                         scale[small] += math.log(_TINY)
                     at = end
                     forward[at % len(forward)] = 0
-                forward[end % len(forward)] += forward[start % len(forward)] * self.p[found]
+                forward[end % len(forward), some] += forward[start % len(forward), some] * self.p[found]
             out[rows] = np.log(forward[length % len(forward)]) + scale
         return out
 
@@ -111,18 +147,18 @@ class Segmentations:
         """Expected uses of each piece; ``weights`` has a word's count per language."""
         counts = np.zeros_like(self.p)
         for length, rows in _by_length(words):
-            spans = list(self._pieces([words[r] for r in rows], length))
+            spans = list(self._pieces([words[r] for r in rows]))
             forward = np.zeros((length + 1, len(rows), self.p.shape[1]))
             backward = np.zeros_like(forward)
             forward[0] = backward[length] = 1
-            for start, end, found in spans:
-                forward[end] += forward[start] * self.p[found]
-            for start, end, found in sorted(spans, key=lambda s: -s[0]):
-                backward[start] += backward[end] * self.p[found]
+            for start, end, some, found in spans:
+                forward[end, some] += forward[start, some] * self.p[found]
+            for start, end, some, found in sorted(spans, key=lambda s: -s[0]):
+                backward[start, some] += backward[end, some] * self.p[found]
             share = weights[rows] / np.maximum(forward[length], 1e-300)
-            for start, end, found in spans:
-                np.add.at(counts, found, forward[start] * self.p[found] * backward[end] * share)
-        return counts[:-2]
+            for start, end, some, found in spans:
+                np.add.at(counts, found, forward[start, some] * self.p[found] * backward[end, some] * share[some])
+        return counts[:-1]
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[int, list[int]]]:
@@ -195,31 +231,49 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
         sums = Segmentations(model.probabilities, tokenizer_dir)
         row_of: dict[str, int] = {}
         table = np.zeros((_CACHE_SIZE, len(model.languages)))
+        texts_with = np.zeros(_CACHE_SIZE, dtype=np.int32)
+
+        def learn(words: set[str]) -> None:
+            """Puts words, at most half a table of them, into the table.
+
+            If it is full, words met in one text only are forgotten first.
+            """
+            new = [w for w in words if w not in row_of]
+            if len(row_of) + len(new) > _CACHE_SIZE:
+                kept = [w for w, row in row_of.items() if texts_with[row] > 1]
+                kept = kept if len(kept) <= _CACHE_SIZE // 2 else []
+                table[:len(kept)] = table[[row_of[w] for w in kept]]
+                texts_with[:] = 0
+                row_of.clear()
+                row_of.update(zip(kept, range(len(kept))))
+                new = [w for w in words if w not in row_of]
+            if new:
+                table[len(row_of): len(row_of) + len(new)] = sums.log_probabilities(new)
+                row_of.update(zip(new, range(len(row_of), len(row_of) + len(new))))
 
         def total_of(words: list[str]) -> np.ndarray:
-            """Log probability of a text; new words are added to the table."""
+            """Log probability of a text in each language."""
             total = 0.0
             for at in range(0, len(words), _CACHE_SIZE // 2):
                 part = words[at: at + _CACHE_SIZE // 2]
-                long = [w for w in part if len(w) > LONGEST_KNOWN]
-                part = [w for w in part if len(w) <= LONGEST_KNOWN] if long else part
-                new = list({w for w in part if w not in row_of})
-                if len(row_of) + len(new) > _CACHE_SIZE:
-                    row_of.clear()
-                    new = list(set(part))
-                if new:
-                    table[len(row_of): len(row_of) + len(new)] = sums.log_probabilities(new)
-                    row_of.update(zip(new, range(len(row_of), len(row_of) + len(new))))
-                total = total + table[[row_of[w] for w in part]].sum(axis=0) + sums.log_probabilities(long).sum(axis=0)
+                rows = [row_of.get(w, -1) for w in part]
+                if min(rows) < 0:
+                    long = [w for w in part if len(w) > LONGEST_KNOWN]
+                    part = [w for w in part if len(w) <= LONGEST_KNOWN]
+                    learn(set(part))
+                    rows = [row_of[w] for w in part]
+                    total = total + sums.log_probabilities(long).sum(axis=0)
+                texts_with[rows] += 1
+                total = total + table[rows].sum(axis=0)
             return total
 
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 texts = [words_of(t.as_py()) if model.languages else [] for t in batch.slice(start, _TEXTS_AT_ONCE)]
                 # the new words of many texts are scored together
-                fresh = list({w for words in texts for w in words if w not in row_of and len(w) <= LONGEST_KNOWN})
-                for at in range(0, len(fresh), _CACHE_SIZE // 2):
-                    total_of(fresh[at: at + _CACHE_SIZE // 2])
+                together = {w for w in set().union(*texts) if len(w) <= LONGEST_KNOWN}
+                if len(together) <= _CACHE_SIZE // 2:
+                    learn(together)
                 languages, scores = [], []
                 for words in texts:
                     if words:
