@@ -4,6 +4,7 @@ pruned partitions, and no Python in any job."""
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from usagegauge.operators import reports as R
 from usagegauge.plans import jobs
@@ -58,6 +59,23 @@ def test_staged_fact_rows_read_only_their_route(spark, export, tmp_path):
     p = plan(staged.fact_rows("tool_results"))
     assert "PartitionFilters: [isnotnull(route" in p and "(route#" in p
     assert "tool_results" in p.split("PartitionFilters:")[1].split("]")[0]
+    assert "held" in plan(staged.held()).split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_staging_keeps_a_file_open_per_folder(export, tmp_path, monkeypatch):
+    # With fewer open files than folders, each task would sort all its rows in memory first.
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def observed(self, *args, **kwargs):
+        seen.append(int(self._spark.conf.get(name)))
+        return write(self, *args, **kwargs)
+
+    before = export.decoded.sparkSession.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", observed)
+    stage(export.decoded, str(tmp_path / "staged"))
+    folders = list((tmp_path / "staged").glob("route=*/held=*"))
+    assert len(folders) > 5 and seen[0] >= len(folders)
+    assert export.decoded.sparkSession.conf.get(name) == before
 
 
 READ_ONLY_JOBS = [

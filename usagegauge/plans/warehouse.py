@@ -34,7 +34,7 @@ from usagegauge.operators.sessions import (
 from usagegauge.plans.pipeline import LogExport, TelemetryTables
 from usagegauge.schemas import (
     COLUMN_DEFAULTS, FACT_FILES, OTHER_EVENTS, PARSE_ERRORS, QUARANTINE, SESSION_STATE, TABLE_SCHEMAS, TIME_COLUMNS)
-from usagegauge.session import complete_folders, path_exists, remove_folder
+from usagegauge.session import complete_folders, path_exists, remove_folder, setting
 from usagegauge.sources.log_files import line_counts, read_log_files
 from usagegauge.sources.roster import load_employee_roster, read_staff_roster
 
@@ -262,10 +262,13 @@ class Warehouse:
             rows = with_date_partition(hashed.fact_rows(table, on_invalid, EVENT_ID).filter(~required_null(table)), table)
             writes[table] = (rows.select(*[F.col(f.name).cast(f.dataType) for f in FACT_FILES[table].fields]), "event_date")
         passed = F.lit(True) if on_invalid == "keep" else F.col("is_valid")
-        held = staged.validated.withColumn("counted", passed).filter(~passed | not_loadable_event(self.prefix))
+        held = staged.held().withColumn("counted", passed).filter(~passed | not_loadable_event(self.prefix))
         writes["session_state"] = (session_state(staged.session_info(on_invalid)), None)
         writes["quarantine"] = (held.select(*QUARANTINE.fieldNames()), None)
-        others = hashed.passed(on_invalid).filter(target_table(self.prefix).isNull() | not_loadable_event(self.prefix))
+        others = hashed.passed(on_invalid)
+        if "held" in others.columns:  # staged: the other folders hold only rows of the fact tables
+            others = others.filter((F.col("route") == OTHER_ROUTE) | F.col("held"))
+        others = others.filter(target_table(self.prefix).isNull() | not_loadable_event(self.prefix))
         writes["other_events"] = (extract_session_info(others, keys=EVENT_ID).select(*OTHER_EVENTS.fieldNames()), None)
         return writes
 
@@ -492,6 +495,9 @@ def _write_counted(df: DataFrame, path: str, partition: str | None = None) -> in
 # Route folder of staged rows that load into no fact table.
 OTHER_ROUTE = "other"
 
+# Bytes a task buffers for each staged file it writes.
+STAGED_ROW_GROUP = 32 << 20
+
 
 # Independent writes of one load that run as concurrent Spark jobs.
 MAX_CONCURRENT_WRITES = 8
@@ -519,11 +525,19 @@ def stage(decoded: DataFrame, path: str, prefix: str = DEFAULT_EVENT_PREFIX) ->
     This cuts the lineage: every later output reads the staged files instead
     of decoding the JSON again, and a lost executor recomputes from them.
     The files are partitioned by ``route``, the fact table of the event's
-    body (``other`` for any other row), so each fact table reads only its
-    own folder rather than every staged attribute map.
+    body (``other`` for any other row), and by ``held``, whether the event is
+    invalid or lacks a value its table requires.  So each fact table, and
+    quarantine, reads only its own folders rather than every staged attribute map.
+
+    Each task keeps a file open per folder.  The alternative, sorting its rows
+    by folder first, takes memory in proportion to the task's whole input.
     """
-    routed = decoded.withColumn("route", F.coalesce(target_table(prefix), F.lit(OTHER_ROUTE)))
-    routed.write.mode("errorifexists").partitionBy("route").parquet(path)
+    held = (F.col("kind") == "event") & (~F.col("is_valid") | not_loadable_event(prefix))
+    routed = decoded.withColumns({"route": F.coalesce(target_table(prefix), F.lit(OTHER_ROUTE)),
+                                  "held": F.coalesce(held, F.lit(False))})
+    with setting(decoded.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 2 * (len(FACT_TABLES) + 1)):
+        (routed.write.mode("errorifexists").option("parquet.block.size", STAGED_ROW_GROUP)
+         .partitionBy("route", "held").parquet(path))
     return decoded.sparkSession.read.schema(routed.schema).parquet(path)
 
 
@@ -571,7 +585,7 @@ def ingest_export_files(spark: SparkSession, folder: str, roster_path: str, root
     def per_file(staged: LogExport) -> dict:
         kind, count = F.col("kind"), lambda what: F.count_if(what).cast("bigint")
         error = kind.isin("line_error", "message_error")
-        loaded = (kind == "event") & F.col("is_valid") & (F.col("route") != OTHER_ROUTE) & ~not_loadable_event(prefix)
+        loaded = (kind == "event") & (F.col("route") != OTHER_ROUTE) & ~F.col("held")
         found = staged.decoded.groupBy("file_path").agg(
             count(F.col("line_head") & (kind != "line_error")).alias("batch_count"),
             count(kind == "event").alias("event_count"), count(error).alias("error_count"),
