@@ -10,6 +10,7 @@ from usagegauge.operators import reports as R
 from usagegauge.plans import jobs
 from usagegauge.plans.pipeline import LogExport
 from usagegauge.plans.warehouse import Warehouse, stage
+from usagegauge.sources.log_files import lines_of_files
 from usagegauge.sources.log_lines import read_log_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -78,6 +79,14 @@ def test_staging_keeps_a_file_open_per_folder(export, tmp_path, monkeypatch):
     assert export.decoded.sparkSession.conf.get(name) == before
 
 
+def test_lines_of_many_files_are_found_without_sorting_them(spark):
+    lines = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("c", 4)], "file_path string, line_id long")
+    files = spark.createDataFrame([("b",), ("c",), ("d",)], "file_path string")
+    found = lines_of_files(lines, files, max_broadcast_rows=2)
+    assert "ShuffledHashJoin" in plan(found) and "Sort" not in plan(found)
+    assert sorted(r["line_id"] for r in found.collect()) == [2, 3, 4]
+
+
 READ_ONLY_JOBS = [
     "scan_log_batches", "explode_log_events", "decode_messages", "parse_event_time",
     "route_events", "event_type_distribution", "parse_report", "parse_error_list",

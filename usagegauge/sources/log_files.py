@@ -15,6 +15,17 @@ def _path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.substr(path, F.instr(path, f"{root}/") + F.lit(len(root) + 1))
 
 
+def _hashed(files: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hints a narrow table of files to be joined to their lines by hash: a sort would hold the lines' texts in memory."""
+    small = files.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    return files.hint("broadcast" if small else "shuffle_hash")
+
+
+def lines_of_files(log_lines: DataFrame, files: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The lines whose ``file_path`` stands in ``files``."""
+    return log_lines.join(_hashed(files.select("file_path"), max_broadcast_rows), "file_path", "left_semi")
+
+
 def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.jsonl") -> DataFrame:
     """All lines of the log files below ``folder``, as rows of the log line table.
 
@@ -31,8 +42,7 @@ def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.jsonl") -
     before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     counts = (lines.groupBy(*splits).agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
               .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    if counts.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
-        counts = F.broadcast(counts)
+    counts = _hashed(counts)
     number = F.col("_before") + F.col("line_id") - F.col("_first") + 1
     return (lines.join(counts, splits).withColumn("line_no", number.cast("int"))
             .withColumn("file_path", _path_below(spark, folder, F.col("file_path"))).select(*LOG_LINE_COLUMNS))
