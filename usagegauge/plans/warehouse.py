@@ -35,7 +35,7 @@ from usagegauge.plans.pipeline import LogExport, TelemetryTables
 from usagegauge.schemas import (
     COLUMN_DEFAULTS, FACT_FILES, OTHER_EVENTS, PARSE_ERRORS, QUARANTINE, SESSION_STATE, TABLE_SCHEMAS, TIME_COLUMNS)
 from usagegauge.session import complete_folders, path_exists, remove_folder, setting
-from usagegauge.sources.log_files import line_counts, read_log_files
+from usagegauge.sources.log_files import line_counts, lines_of_files, read_log_files
 from usagegauge.sources.roster import load_employee_roster, read_staff_roster
 
 WRITE_MODES = ("append", "overwrite", "errorifexists")
@@ -312,7 +312,7 @@ class Warehouse:
         files = self.spark.read.schema("file_path string").parquet(path)
         found = files.count()
         if found:
-            self.load_export(log_lines.join(files, "file_path", "left_semi"), roster, loaded_at=loaded_at, replace=False)
+            self.load_export(lines_of_files(log_lines, files), roster, loaded_at=loaded_at, replace=False)
         self.discard([path])
         return found
 
