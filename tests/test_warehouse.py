@@ -231,6 +231,23 @@ def test_raw_files_give_the_same_tables(spark, raw, full, tmp_path):
     assert all((r["first_error_line"] is None) == (r["error_count"] == 0) for r in report.values())
 
 
+def test_raw_files_are_opened_once(spark, raw, tmp_path, monkeypatch):
+    folder, load, seen = tmp_path / "files", W.Warehouse.load_export, []
+    folder.mkdir()
+    (folder / "a.jsonl").write_text('{"logEvents": []}\n\nno json\n', encoding="utf-8")
+    raw[1].write.option("header", "true").csv(str(tmp_path / "roster.csv"))
+
+    def observed(self, lines, *args, **kwargs):
+        seen.extend(lines.inputFiles())
+        return load(self, lines, *args, **kwargs)
+
+    monkeypatch.setattr(W.Warehouse, "load_export", observed)
+    report, = W.ingest_export_files(spark, str(folder), str(tmp_path / "roster.csv"), str(tmp_path / "w")).collect()
+    assert (report["line_count"], report["batch_count"], report["first_error_line"]) == (3, 1, 3)
+    assert seen and not any(f.endswith(".jsonl") for f in seen)
+    assert not os.listdir(tmp_path / "w" / "_staging")
+
+
 def test_write_table_modes(spark, tmp_path):
     path = str(tmp_path / "api_requests")
     rows = spark.createDataFrame([(10, "m", "s", "u")], "input_tokens bigint, model string, "

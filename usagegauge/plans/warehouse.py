@@ -579,8 +579,13 @@ def ingest_export_files(spark: SparkSession, folder: str, roster_path: str, root
     Returns a report per file: its lines, batches, events, parse errors with the
     number of the first line that has one, and the rows it gave the fact tables.
     """
-    lines = read_log_files(spark, folder)
     wh = Warehouse(spark, root, prefix)
+    kept = f"{wh.root}/_staging/lines-{new_id()}"
+
+    def keep(rows: DataFrame) -> DataFrame:
+        wh._made.add(kept)
+        rows.write.parquet(kept)
+        return spark.read.schema(rows.schema).parquet(kept)
 
     def per_file(staged: LogExport) -> dict:
         kind, count = F.col("kind"), lambda what: F.count_if(what).cast("bigint")
@@ -595,7 +600,11 @@ def ingest_export_files(spark: SparkSession, folder: str, roster_path: str, root
         rows = line_counts(lines).join(found, "file_path", "left").fillna(0, counts)
         return {"file_report": (rows.select(*FILE_REPORT.fieldNames()), None)}
 
-    wh.load_export(lines, read_staff_roster(spark, roster_path), loaded_at=loaded_at, report=per_file)
+    try:
+        lines = read_log_files(spark, folder, keep=keep)
+        wh.load_export(lines, read_staff_roster(spark, roster_path), loaded_at=loaded_at, report=per_file)
+    finally:
+        wh.discard([kept])
     return wh._stored("file_report", FILE_REPORT).drop("part")
 
 

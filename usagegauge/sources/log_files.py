@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from usagegauge.config import MAX_BROADCAST_ROWS
@@ -26,19 +28,22 @@ def lines_of_files(log_lines: DataFrame, files: DataFrame, max_broadcast_rows: i
     return log_lines.join(_hashed(files.select("file_path"), max_broadcast_rows), "file_path", "left_semi")
 
 
-def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.jsonl") -> DataFrame:
+def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.jsonl",
+                   keep: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
     """All lines of the log files below ``folder``, as rows of the log line table.
 
     A line ends at LF, CR or CR LF.  Large files are read by many tasks: every
     split numbers its own lines, and the counts of the splits before it give the
     number within the file.  ``landed_at`` is the file's modification time;
-    ``line_id`` tells the lines of one load apart.
+    ``line_id`` tells the lines of one load apart.  ``keep`` may store the lines
+    and return the stored ones, so that later steps do not open every file again.
     """
     splits = ["file_path", "_split"]
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder)
              .select(F.col("value").alias("line"), F.monotonically_increasing_id().alias("line_id"),
                      F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_split"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
+    lines = keep(lines)
     before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     counts = (lines.groupBy(*splits).agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
               .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
