@@ -31,3 +31,12 @@ def test_recall_against_brute_force(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(df, F.col("id") % 20 == 0).count() == 0
+
+
+def test_vectors_below_a_known_bound_are_not_reported():
+    vectors = np.random.default_rng(3).standard_normal((300, 6))
+    ids = np.arange(300)
+    best = neighbours._best(ids[:5], vectors[:5], ids, vectors, 10)
+    bounds = best["scores"].map(lambda s: s[3]).to_numpy()  # the fourth best of each query
+    found = neighbours._best(ids[:5], vectors[:5], ids, vectors, 10, bounds)
+    assert [f.tolist() for f in found["ids"]] == [b[:4].tolist() for b in best["ids"]]
